@@ -53,7 +53,7 @@ def parse_date_formats(c: ColumnOrName, patterns: Sequence[str] = DATE_PATTERNS)
     """``DateType`` from the first pattern that reads the whole text; null if
     none does or the text is null.  ``'2020-3-9'`` and trailing text fail."""
     text = _col(c)
-    return F.coalesce(*[F.try_to_date(text, F.lit(p)) for p in patterns])
+    return F.coalesce(*[F.try_to_date(text, p) for p in patterns])
 
 
 def normalize_date_text(c: ColumnOrName, patterns: Sequence[str] = SPACED_DATE_PATTERNS) -> Column:

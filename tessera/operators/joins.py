@@ -108,7 +108,12 @@ def join_pairs(
 def join_semi(left: DataFrame, right: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     """Left rows that have at least one match, each once, columns unchanged."""
     keys = [keys] if isinstance(keys, str) else list(keys)
-    return left.join(right.select(*keys), on=keys, how="left_semi")
+    r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys])
+    cond = None
+    for k in keys:
+        eq = F.col(k) == F.col(f"__r_{k}")
+        cond = eq if cond is None else cond & eq
+    return left.join(r, cond, "left_semi")
 
 
 def join_preaggregated(

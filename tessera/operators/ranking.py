@@ -147,4 +147,5 @@ def global_argmax(df: DataFrame, order: Sequence[Column]) -> DataFrame:
 def rows_matching(df: DataFrame, winner: DataFrame, column: str) -> DataFrame:
     """Rows of ``df`` whose ``column`` equals a value in ``winner``, a frame
     of at most a few rows (e.g. the result of :func:`global_argmax`)."""
-    return df.join(F.broadcast(winner.select(column)), on=column, how="left_semi")
+    match = F.broadcast(winner.select(F.col(column).alias("__match")))
+    return df.join(match, F.col(column) == F.col("__match"), "left_semi")

@@ -32,9 +32,12 @@ def constant_columns(df: DataFrame, n: int, value: str = "n/a", prefix: str = "c
     return df.withColumns({f"{prefix}{i}": F.lit(value) for i in range(1, n + 1)})
 
 
-def conform_schema(df: DataFrame, schema: StructType) -> DataFrame:
+def conform_schema(df: DataFrame, schema: StructType | str) -> DataFrame:
     """View a table as a typed record: keep the schema's fields, in its order,
-    each cast to its declared type (text that does not fit gives null)."""
+    each cast to its declared type (text that does not fit gives null).
+    ``schema`` may be a DDL string such as ``"id bigint, name string"``."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
     return df.select(
         *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields]
     )

@@ -196,14 +196,25 @@ def partition_balance(records: DataFrame, n: int) -> DataFrame:
 # Ingest
 
 
-def ingest_log(lines: DataFrame, target: str, column: str = "line", header: str | None = LOG_HEADER) -> tuple[str, str]:
+def ingest_log(
+    lines: DataFrame,
+    target: str,
+    column: str = "line",
+    header: str | None = LOG_HEADER,
+    cluster_by_day: bool = True,
+) -> tuple[str, str]:
     """Load raw log lines into a day-partitioned table of typed records, with
     bad lines kept aside, in one pass over the input.
 
     Everything is written below ``target``, replacing what a previous run
-    left there: records under ``target/records`` partitioned by ``day``
-    (UTC date of ``event_time``), rejected lines unchanged under
-    ``target/quarantine``.  Returns the two folder paths."""
+    left there: records under ``target/output=records`` partitioned by
+    ``day`` (UTC date of ``event_time``), rejected lines unchanged under
+    ``target/output=quarantine``.  Returns the two folder paths.
+
+    With ``cluster_by_day`` the rows are rebalanced on (output, day) before
+    the write: each day ends up in a few evenly sized files whatever the
+    input order, and adaptive execution splits an unusually large day.
+    Input that is already in time order can skip that shuffle."""
     parsed = classify_log_lines(lines, column, header)
     secs = parse_epoch_seconds(F.col("time"))
     event_time = epoch_seconds_to_timestamp(secs)
@@ -214,6 +225,8 @@ def ingest_log(lines: DataFrame, target: str, column: str = "line", header: str
         F.when(~F.col("well_formed"), F.col("line")).alias("line"),
         F.when(F.col("well_formed"), F.to_date(event_time)).alias("day"),
     )
+    if cluster_by_day:
+        staged = staged.hint("rebalance", "output", "day")
     staged.write.mode("overwrite").partitionBy("output", "day").parquet(target)
     return f"{target}/output=records", f"{target}/output=quarantine"
 

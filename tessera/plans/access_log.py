@@ -29,7 +29,8 @@ from tessera.operators.aggregates import (
     numeric_summary,
     parse_outcome_counts,
 )
-from tessera.operators.layout import partition_by_key, partition_profile, rebalance
+from tessera.operators.extend import map_partitions
+from tessera.operators.layout import partition_by_key, partition_profile, rebalance, shrink_partitions
 from tessera.operators.ranking import top_k
 from tessera.sources.files import read_lines, read_table
 
@@ -185,11 +186,34 @@ def host_request_shares(records: DataFrame) -> DataFrame:
 
 def partition_balance(records: DataFrame, n: int) -> DataFrame:
     """Rows per physical partition after spreading the records round-robin
-    (``spread``) and after hash-partitioning them by host (``by_host``);
-    the second shows the skew a hot host causes in a keyed layout."""
-    spread = partition_profile(rebalance(records.select("host"), n), "spread")
-    keyed = partition_profile(partition_by_key(records.select("host"), n, "host"), "by_host")
-    return spread.unionByName(keyed)
+    (``spread``), after hash-partitioning them by host (``by_host``; shows
+    the skew a hot host causes in a keyed layout) and after merging the
+    spread partitions into half as many without a shuffle (``merged``)."""
+    hosts = records.select("host")
+    spread = partition_profile(rebalance(hosts, n), "spread")
+    keyed = partition_profile(partition_by_key(hosts, n, "host"), "by_host")
+    merged = partition_profile(shrink_partitions(rebalance(hosts, n), max(n // 2, 1)), "merged")
+    return spread.unionByName(keyed).unionByName(merged)
+
+
+def bytes_per_partition(records: DataFrame, n: int) -> DataFrame:
+    """Rows and total bytes of each partition after spreading the records
+    over ``n`` partitions, computed by a per-partition Arrow function (one
+    output row per partition).  The totals add up to the log's byte sum."""
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    def summarise(batches):
+        rows, total = 0, 0
+        for batch in batches:
+            rows += batch.num_rows
+            total += pc.sum(batch.column(0)).as_py() or 0
+        yield pa.RecordBatch.from_pydict(
+            {"rows": pa.array([rows], pa.int64()), "bytes_sum": pa.array([total], pa.int64())}
+        )
+
+    spread = rebalance(records.select("bytes"), n)
+    return map_partitions(spread, summarise, "rows bigint, bytes_sum bigint")
 
 
 # --------------------------------------------------------------------------
@@ -323,6 +347,10 @@ def access_log_partition_row_counts(spark: SparkSession, folder: str, n: int = 8
     return partition_balance(_records(spark, folder), n)
 
 
+def access_log_bytes_per_partition(spark: SparkSession, folder: str, n: int = 8) -> DataFrame:
+    return bytes_per_partition(_records(spark, folder), n)
+
+
 def access_log_ingest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Ingest ``access_log`` below ``target`` (default: a folder named for
     the input below the session's shared checkpoint folder) and return the

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.joins import broadcast_if_small, join_sort_merge
+from tessera.operators.joins import broadcast_if_small, join_residual, join_sort_merge
 from tessera.sources.files import read_table
 
 BOOKING_COLUMNS = (
@@ -52,6 +52,16 @@ def booking_mismatches(bookings: DataFrame, codes: DataFrame, broadcast_lookup:
     return joined.where(mismatch_condition()).select(*cols, "is_cancelled", "confirmation").distinct()
 
 
+def booking_mismatches_in_join(bookings: DataFrame, codes: DataFrame) -> DataFrame:
+    """The same result with the mismatch predicates placed inside the join
+    condition instead of a filter after it; the optimizer pushes the
+    single-side parts into the scans either way."""
+    lookup = _codes(codes)
+    key = F.col("is_canceled") == F.col("id")
+    joined = join_residual(bookings, broadcast_if_small(lookup), key, mismatch_condition())
+    return joined.select(*bookings.columns, "is_cancelled", "confirmation").distinct()
+
+
 def mismatch_count(mismatches: DataFrame) -> DataFrame:
     """One row: the number of mismatched bookings."""
     return mismatches.agg(F.count(F.lit(1)).alias("mismatches"))
@@ -96,6 +106,15 @@ def bookings_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     return booking_mismatches(*_inputs(spark, folder))
 
 
+def bookings_mismatches_merge(spark: SparkSession, folder: str) -> DataFrame:
+    b, c = _inputs(spark, folder)
+    return booking_mismatches(b, c, broadcast_lookup=False)
+
+
+def bookings_mismatches_in_join(spark: SparkSession, folder: str) -> DataFrame:
+    return booking_mismatches_in_join(*_inputs(spark, folder))
+
+
 def bookings_mismatch_count(spark: SparkSession, folder: str) -> DataFrame:
     return mismatch_count(booking_mismatches(*_inputs(spark, folder)))
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.aggregates import group_average
 from tessera.operators.filters import filter_keywords
-from tessera.operators.shaping import derive_column
+from tessera.operators.shaping import constant_columns, derive_column
 from tessera.sources.files import read_table
 
 DEFAULT_THRESHOLD = 9.0
@@ -84,6 +84,47 @@ def staff_high_scorers(spark: SparkSession, folder: str) -> DataFrame:
     return high_scorers(read_table(spark, folder, "user_scores"), read_table(spark, folder, "staff"))
 
 
+def staff_high_scorers_join_first(spark: SparkSession, folder: str) -> DataFrame:
+    return high_scorers_join_first(read_table(spark, folder, "user_scores"), read_table(spark, folder, "staff"))
+
+
+def staff_high_scorers_copartitioned(spark: SparkSession, folder: str) -> DataFrame:
+    scores, users = read_table(spark, folder, "user_scores"), read_table(spark, folder, "staff")
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return high_scorers_copartitioned(scores, users, num_partitions=n)
+
+
+def widen_and_join(
+    left: DataFrame, right: DataFrame, key: str, value: str, n: int = 10, widen_first: bool = False
+) -> DataFrame:
+    """Join two keyed value tables on ``key`` and append ``col_1 .. col_n``
+    filled with ``n/a``.  The two values are suffixed ``_left`` and
+    ``_right``.  Widening before or after the join gives the same rows;
+    widening after keeps the shuffled rows narrow."""
+    l = left.select(key, F.col(value).alias(f"{value}_left"))
+    r = right.select(key, F.col(value).alias(f"{value}_right"))
+    if widen_first:
+        l = constant_columns(l, n)
+        return l.join(r, key, "inner").select(key, f"{value}_left", f"{value}_right", *[f"col_{i}" for i in range(1, n + 1)])
+    return constant_columns(l.join(r, key, "inner"), n)
+
+
+def salary_and_best_score(spark: SparkSession, folder: str, widen_first: bool = False) -> DataFrame:
+    """Each staff member's salary next to their best review score, widened
+    with ten filled columns: two keyed tables joined on user id."""
+    salaries = read_table(spark, folder, "staff").select("user_id", F.col("salary").cast("double").alias("value")).dropDuplicates(["user_id"])
+    scores = read_table(spark, folder, "user_scores").groupBy("user_id").agg(F.max("score").alias("value"))
+    return widen_and_join(salaries, scores, "user_id", "value", 10, widen_first)
+
+
+def staff_salary_and_best_score_widened_first(spark: SparkSession, folder: str) -> DataFrame:
+    return salary_and_best_score(spark, folder, widen_first=True)
+
+
+def staff_salary_and_best_score(spark: SparkSession, folder: str) -> DataFrame:
+    return salary_and_best_score(spark, folder, widen_first=False)
+
+
 def staff_department_average_salary(spark: SparkSession, folder: str) -> DataFrame:
     return department_average_salary(read_table(spark, folder, "staff"))
 
@@ -104,6 +145,14 @@ FROM (SELECT user_id, max(score) AS score FROM user_scores GROUP BY user_id HAVI
 JOIN (SELECT DISTINCT user_id, name FROM staff) n ON b.user_id = n.user_id
 """
 
+SALARY_AND_BEST_SCORE_SQL = """
+SELECT s.user_id, s.value AS value_left, b.value AS value_right,
+       'n/a' AS col_1, 'n/a' AS col_2, 'n/a' AS col_3, 'n/a' AS col_4, 'n/a' AS col_5,
+       'n/a' AS col_6, 'n/a' AS col_7, 'n/a' AS col_8, 'n/a' AS col_9, 'n/a' AS col_10
+FROM (SELECT DISTINCT user_id, CAST(salary AS DOUBLE) AS value FROM staff) s
+JOIN (SELECT user_id, max(score) AS value FROM user_scores GROUP BY user_id) b ON s.user_id = b.user_id
+"""
+
 DEPARTMENT_AVERAGE_SALARY_SQL = "SELECT department, avg(salary) AS avg_per_department FROM staff GROUP BY department"
 
 SALARY_DOUBLED_SQL = "SELECT *, CAST(salary AS DOUBLE) * 2 AS salary_doubled FROM staff"

@@ -91,6 +91,11 @@ def cheap_car_pairs(vehicles: DataFrame, bound: int = CHEAP_BOUND) -> DataFrame:
     return join_pairs(vehicles, cheap_cars(vehicles, bound), "id", how="right_outer")
 
 
+def cheap_car_pairs_inner(vehicles: DataFrame, bound: int = CHEAP_BOUND) -> DataFrame:
+    """Inner record join of all vehicles with the cheap ones on id."""
+    return join_pairs(vehicles, cheap_cars(vehicles, bound), "id", how="inner")
+
+
 def cheap_car_semi(vehicles: DataFrame, bound: int = CHEAP_BOUND) -> DataFrame:
     """Vehicle rows whose id belongs to a cheap vehicle, each once."""
     return join_semi(vehicles, cheap_cars(vehicles, bound), "id")
@@ -142,6 +147,10 @@ def fleet_cheap_car_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return cheap_car_pairs(_vehicles(spark, folder))
 
 
+def fleet_cheap_car_pairs_inner(spark: SparkSession, folder: str) -> DataFrame:
+    return cheap_car_pairs_inner(_vehicles(spark, folder))
+
+
 def fleet_cheap_car_semi(spark: SparkSession, folder: str) -> DataFrame:
     return cheap_car_semi(_vehicles(spark, folder))
 
@@ -214,4 +223,12 @@ SELECT CASE WHEN l.id IS NULL THEN NULL ELSE
 FROM vehicles l RIGHT JOIN (SELECT * FROM vehicles WHERE price <= 25000 AND mileage IS NOT NULL) r ON l.id = r.id
 """
 
+CHEAP_CAR_PAIRS_INNER_SQL = """
+SELECT {'id': l.id, 'price': l.price, 'brand': l.brand, 'type': l.type, 'mileage': l.mileage,
+        'color': l.color, 'date_of_purchase': l.date_of_purchase} AS _1,
+       {'id': r.id, 'price': r.price, 'brand': r.brand, 'type': r.type, 'mileage': r.mileage,
+        'color': r.color, 'date_of_purchase': r.date_of_purchase} AS _2
+FROM vehicles l JOIN (SELECT * FROM vehicles WHERE price <= 25000 AND mileage IS NOT NULL) r ON l.id = r.id
+"""
+
 VEHICLES_BY_PRICE_SQL = "SELECT * FROM vehicles ORDER BY price DESC NULLS LAST"

@@ -3,57 +3,84 @@
 Lines are parsed once into Spark's VARIANT type, which keeps the JSON type
 of every value, so a field declared as text only accepts a JSON string and
 an integer field only a JSON integer (or a string of decimal digits).
+
+The work is staged in three projections (parse, inspect each key, decide)
+so that each line is parsed once and each key looked up once; written as
+one nested expression, the optimizer would inline the parse into every
+field.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-def _json_kind(value: Column, path: str) -> Column:
-    """The JSON type name of the value at ``path``: null when the key is
-    missing, ``VOID`` for a JSON null, else ``STRING``, ``BIGINT`` ..."""
-    return F.schema_of_variant(F.try_variant_get(value, path, "variant"))
-
-
-def decode_json_fields(line: Column, fields: Mapping[str, str]) -> tuple[Column, Column]:
+def decode_json_lines(df: DataFrame, column: str, fields: Mapping[str, str], keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode a JSON-lines text column.
 
     ``fields`` maps each known key to ``"string"`` or ``"int"``.  Returns
-    ``(accepted, record)``: ``accepted`` is true when the line is exactly one
-    JSON object (standard JSON, double quotes only) and every known key that
-    is present has an acceptable value; ``record`` is a struct with one field
-    per known key (null when missing or JSON null).  Unknown keys are
-    ignored and ``{}`` is a record of nulls."""
-    v = F.try_parse_json(line)
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    # The parser stops after the first complete value; require the text to
-    # end with that object's closing brace.
-    ends_cleanly = F.coalesce(F.rtrim(line).endswith("}"), F.lit(False))
-    ok = is_object & ends_cleanly
+    ``keep`` columns, ``line`` (the text), ``accepted`` and one column per
+    known key.  ``accepted`` is true when the line is exactly one JSON object
+    (standard JSON, double quotes only) and every known key that is present
+    has an acceptable value; a key's column is null when it is missing or
+    JSON null.  Unknown keys are ignored and ``{}`` is a record of nulls."""
+    for kind in fields.values():
+        if kind not in ("string", "int"):
+            raise ValueError(f"unknown field kind {kind!r}")
+    parsed = df.select(*keep, F.col(column).alias("line"), F.try_parse_json(F.col(column)).alias("__v"))
+
+    inspected = parsed.select(
+        *keep,
+        "line",
+        F.schema_of_variant("__v").alias("__top"),
+        *[
+            F.schema_of_variant(F.try_variant_get("__v", f"$.{k}", "variant")).alias(f"__kind_{k}")
+            for k in fields
+        ],
+        *[F.try_variant_get("__v", f"$.{k}", "string").alias(f"__text_{k}") for k in fields],
+        *[
+            F.try_variant_get("__v", f"$.{k}", "int").alias(f"__int_{k}")
+            for k, kind in fields.items()
+            if kind == "int"
+        ],
+    )
+
+    # The parser stops after the first complete value; also require the
+    # text to end with that object's closing brace.
+    ok = F.coalesce(F.col("__top").startswith("OBJECT"), F.lit(False)) & F.coalesce(
+        F.rtrim(F.col("line")).endswith("}"), F.lit(False)
+    )
     values = []
-    for key, kind in fields.items():
-        path = "$." + key
-        jk = _json_kind(v, path)
+    for k, kind in fields.items():
+        jk = F.col(f"__kind_{k}")
         absent = jk.isNull() | (jk == F.lit("VOID"))
+        text = F.col(f"__text_{k}")
         if kind == "string":
             ok = ok & (absent | (jk == F.lit("STRING")))
-            values.append(F.try_variant_get(v, path, "string").alias(key))
-        elif kind == "int":
+            values.append(F.when(~absent, text).alias(k))
+        else:
             as_number = F.when(
-                jk.isin(*_INTEGER_KINDS) | jk.rlike(r"^DECIMAL\(\d+,0\)$"),
-                F.try_variant_get(v, path, "int"),
+                jk.isin(*_INTEGER_KINDS) | jk.rlike(r"^DECIMAL\(\d+,0\)$"), F.col(f"__int_{k}")
             )
-            text = F.when(jk == F.lit("STRING"), F.try_variant_get(v, path, "string"))
-            as_text = F.when(text.rlike(r"^[0-9]+$"), text.try_cast("int"))
-            parsed = F.coalesce(as_number, as_text)
-            ok = ok & (absent | parsed.isNotNull())
-            values.append(F.when(~absent, parsed).alias(key))
-        else:
-            raise ValueError(f"unknown field kind {kind!r} for {key!r}")
-    return ok, F.struct(*values)
+            as_text = F.when((jk == F.lit("STRING")) & text.rlike(r"^[0-9]+$"), text.try_cast("int"))
+            value = F.coalesce(as_number, as_text)
+            ok = ok & (absent | value.isNotNull())
+            values.append(F.when(~absent, value).alias(k))
+    return inspected.select(*keep, "line", ok.alias("accepted"), *values)
+
+
+def rows_where(df: DataFrame, condition: str, columns) -> DataFrame:
+    """The given columns of the rows where the boolean column ``condition``
+    is true.
+
+    Written as a generator over a one-element (or empty) array instead of a
+    filter: a filter would be pushed below the staged projections of
+    :func:`decode_json_lines`, and rewriting it in terms of the parse would
+    repeat the parse once per key check."""
+    row = F.struct(*[F.col(c) for c in columns])
+    return df.select(F.inline(F.when(F.col(condition), F.array(row)).otherwise(F.array())))

@@ -166,9 +166,18 @@ def is_error(response: Column) -> Column:
 def hourly_traffic(records: DataFrame) -> DataFrame:
     """Per UTC hour of the record's own time: requests, bytes served and
     error responses (400-599).  Late lines land in their own hour."""
+    return hourly_counts(records).select(
+        hour_start(F.col("hour_number") * F.lit(3600)).alias("hour"), "requests", "bytes_sum", "errors"
+    )
+
+
+def hourly_counts(records: DataFrame) -> DataFrame:
+    """Requests, bytes and errors per UTC hour number (epoch seconds div
+    3600).  Grouping on the integer keeps the per-row work to arithmetic;
+    the timestamp is built once per hour afterwards."""
     secs = parse_epoch_seconds(F.col("time"))
-    timed = records.select(secs.alias("s"), "bytes", "response").where(F.col("s").isNotNull())
-    return timed.groupBy(hour_start("s").alias("hour")).agg(
+    timed = records.select(F.floor(secs / F.lit(3600)).alias("hour_number"), "bytes", "response")
+    return timed.where(F.col("hour_number").isNotNull()).groupBy("hour_number").agg(
         F.count(F.lit(1)).alias("requests"),
         F.sum("bytes").alias("bytes_sum"),
         F.count_if(F.coalesce(is_error(F.col("response")), F.lit(False))).alias("errors"),

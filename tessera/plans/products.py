@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.json import decode_json_fields
+from tessera.functions.json import decode_json_lines, rows_where
 from tessera.functions.text import non_blank_words
 from tessera.sources.files import read_json_inferred, read_table
 
@@ -26,21 +26,19 @@ PRODUCT_FIELDS = {
 
 
 def decode_products(lines: DataFrame, column: str = "line") -> DataFrame:
-    """Adds ``accepted`` and the decoded fields to each line."""
-    ok, record = decode_json_fields(F.col(column), PRODUCT_FIELDS)
-    return lines.select(F.col(column).alias("line"), ok.alias("accepted"), record.alias("r")).select(
-        "line", "accepted", *[F.col(f"r.{k}").alias(k) for k in PRODUCT_FIELDS]
-    )
+    """Each line with ``accepted`` and the decoded fields."""
+    return decode_json_lines(lines, column, PRODUCT_FIELDS)
 
 
 def product_records(lines: DataFrame, column: str = "line") -> DataFrame:
     """One record per accepted line; failed lines are dropped."""
-    return decode_products(lines, column).where(F.col("accepted")).select(*PRODUCT_FIELDS)
+    return rows_where(decode_products(lines, column), "accepted", list(PRODUCT_FIELDS))
 
 
 def product_rejects(lines: DataFrame, column: str = "line") -> DataFrame:
     """The lines that fail to decode, unchanged."""
-    return decode_products(lines, column).where(~F.col("accepted")).select("line")
+    decoded = decode_products(lines, column).withColumn("rejected", ~F.col("accepted"))
+    return rows_where(decoded, "rejected", ["line"])
 
 
 def name_word_counts(records: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from tessera.functions.dates import (
     parse_epoch_seconds,
     weekday_name,
 )
-from tessera.functions.json import decode_json_fields
+from tessera.functions.json import decode_json_lines
 from tessera.functions.text import array_slice, digits_to_int, lower_contains, non_blank_words, split_token, substring_java
 
 
@@ -103,8 +103,7 @@ def test_json_decoding_is_strict(spark):
         '{"name": "\\u00e9\\"q", "n": " 12"}',
         "[1, 2]",
     ]
-    df = spark.createDataFrame([(l,) for l in lines], "line string")
-    ok, rec = decode_json_fields(F.col("line"), {"name": "string", "n": "int"})
-    out = df.select(ok.alias("ok"), rec.alias("r")).collect()
-    assert [r.ok for r in out] == [True, True, True, False, False, False, False, False, False, True, False, False]
-    assert out[0].r.n == 12 and out[1].r.n == 12 and out[2].r.name is None
+    df = spark.createDataFrame([(i, l) for i, l in enumerate(lines)], "i int, line string")
+    out = decode_json_lines(df, "line", {"name": "string", "n": "int"}, keep=("i",)).orderBy("i").collect()
+    assert [r.accepted for r in out] == [True, True, True, False, False, False, False, False, False, True, False, False]
+    assert out[0].n == 12 and out[1].n == 12 and out[2].name is None and out[9].name is None

@@ -107,3 +107,16 @@ def test_json_decoding_is_strict(spark):
     out = decode_json_lines(df, "line", {"name": "string", "n": "int"}, keep=("i",)).orderBy("i").collect()
     assert [r.accepted for r in out] == [True, True, True, False, False, False, False, False, False, True, False, False]
     assert out[0].n == 12 and out[1].n == 12 and out[2].name is None and out[9].name is None
+
+
+def test_case_when_safe_cast_and_date_parts(spark):
+    from tessera.functions.dates import date_parts
+    from tessera.functions.text import case_when, safe_cast
+
+    df = spark.createDataFrame([("12",), ("x",), (None,)], "s string")
+    label = case_when([(F.col("s").isNull(), "missing"), (safe_cast("s", "int").isNull(), "bad")], "ok")
+    assert [r[0] for r in df.select(label).collect()] == ["ok", "bad", "missing"]
+    assert [r[0] for r in df.select(safe_cast("s", "int", -1)).collect()] == [12, -1, -1]
+    parts = date_parts(F.lit("2017-08-13").cast("date"))
+    row = spark.range(1).select(parts["year"], parts["month"], parts["iso"]).first()
+    assert tuple(row) == (2017, "08", "2017-08-13")

@@ -10,7 +10,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType, Ti
 from tessera.functions.dates import hour_start, parse_epoch_seconds
 from tessera.plans.access_log import classify_log_lines, is_error
 from tessera.session import path_token, work_path
-from tessera.streaming.publish import await_all, current_view, publisher, with_trigger
+from tessera.streaming.publish import DEFAULT_SNAPSHOT_EVERY, STATE_LAYOUT, await_all, current_view, publisher, with_trigger
 from tessera.streaming.sources import line_stream
 
 RESPONSE_COUNT_SCHEMA = StructType(
@@ -27,7 +27,12 @@ HOURLY_SCHEMA = StructType(
 
 
 def start_response_counts(
-    lines: DataFrame, state_dir: str, target: str, quarantine: str, trigger: dict | None = None
+    lines: DataFrame,
+    state_dir: str,
+    target: str,
+    quarantine: str,
+    trigger: dict | None = None,
+    snapshot_every: int = DEFAULT_SNAPSHOT_EVERY,
 ) -> list[StreamingQuery]:
     """Start two queries over a stream of log lines: per-response counts
     (unparsed codes under -1) published into ``target``, and rejected lines
@@ -41,7 +46,7 @@ def start_response_counts(
     )
     q_counts = with_trigger(
         counts.writeStream.outputMode("update")
-        .foreachBatch(publisher(target))
+        .foreachBatch(publisher(target, keys=["response"], schema=RESPONSE_COUNT_SCHEMA, snapshot_every=snapshot_every))
         .option("checkpointLocation", f"{state_dir}/counts"),
         trigger,
     ).start()
@@ -56,7 +61,13 @@ def start_response_counts(
     return [q_counts, q_rejects]
 
 
-def start_hourly(lines: DataFrame, state_dir: str, target: str, trigger: dict | None = None) -> StreamingQuery:
+def start_hourly(
+    lines: DataFrame,
+    state_dir: str,
+    target: str,
+    trigger: dict | None = None,
+    snapshot_every: int = DEFAULT_SNAPSHOT_EVERY,
+) -> StreamingQuery:
     """Start a query keeping requests, bytes and errors per UTC hour of each
     line's own time, published into ``target``.  No watermark: a line is
     never dropped as late."""
@@ -71,7 +82,7 @@ def start_hourly(lines: DataFrame, state_dir: str, target: str, trigger: dict |
     )
     return with_trigger(
         hourly.writeStream.outputMode("update")
-        .foreachBatch(publisher(target))
+        .foreachBatch(publisher(target, keys=["hour"], schema=HOURLY_SCHEMA, snapshot_every=snapshot_every))
         .option("checkpointLocation", f"{state_dir}/hourly"),
         trigger,
     ).start()
@@ -94,14 +105,14 @@ def quarantine_view(spark: SparkSession, quarantine: str) -> DataFrame:
 
 
 def access_log_stream_response_counts(spark: SparkSession, folder: str) -> DataFrame:
-    base = work_path(spark, "streams", "access_log_response_counts", path_token(folder))
+    base = work_path(spark, "streams", STATE_LAYOUT, "access_log_response_counts", path_token(folder))
     lines = line_stream(spark, folder, glob="access_log.parquet", max_files_per_trigger=1)
     await_all(start_response_counts(lines, f"{base}/state", f"{base}/counts", f"{base}/quarantine"))
     return response_counts_view(spark, f"{base}/counts")
 
 
 def access_log_stream_hourly(spark: SparkSession, folder: str) -> DataFrame:
-    base = work_path(spark, "streams", "access_log_hourly", path_token(folder))
+    base = work_path(spark, "streams", STATE_LAYOUT, "access_log_hourly", path_token(folder))
     lines = line_stream(spark, folder, glob="access_log.parquet", max_files_per_trigger=1)
     await_all([start_hourly(lines, f"{base}/state", f"{base}/hourly")])
     return hourly_view(spark, f"{base}/hourly")

@@ -9,7 +9,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tessera.plans.pizza import pair_counts, type_stats
 from tessera.session import path_token, work_path
-from tessera.streaming.publish import await_all, current_view, publisher, with_trigger
+from tessera.streaming.publish import DEFAULT_SNAPSHOT_EVERY, STATE_LAYOUT, await_all, current_view, publisher, with_trigger
 from tessera.streaming.sources import file_stream
 
 PAIR_SCHEMA = StructType(
@@ -21,13 +21,19 @@ PAIR_SCHEMA = StructType(
 )
 
 
-def start_order_counts(orders: DataFrame, state_dir: str, target: str, trigger: dict | None = None) -> StreamingQuery:
+def start_order_counts(
+    orders: DataFrame,
+    state_dir: str,
+    target: str,
+    trigger: dict | None = None,
+    snapshot_every: int = DEFAULT_SNAPSHOT_EVERY,
+) -> StreamingQuery:
     """Start a query keeping ``orders_cnt`` per (order_type, address_id)
     over a stream of orders, publishing updated pairs into ``target``."""
     return with_trigger(
         pair_counts(orders)
         .writeStream.outputMode("update")
-        .foreachBatch(publisher(target))
+        .foreachBatch(publisher(target, keys=["order_type", "address_id"], schema=PAIR_SCHEMA, snapshot_every=snapshot_every))
         .option("checkpointLocation", f"{state_dir}/pairs"),
         trigger,
     ).start()
@@ -43,7 +49,7 @@ def order_counts_view(spark: SparkSession, target: str) -> DataFrame:
 
 
 def pizza_order_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
-    base = work_path(spark, "streams", "pizza_order_counts", path_token(folder))
+    base = work_path(spark, "streams", STATE_LAYOUT, "pizza_order_counts", path_token(folder))
     schema = spark.read.parquet(f"{folder.rstrip('/')}/pizza_orders.parquet").schema
     orders = file_stream(spark, folder, schema, glob="pizza_orders.parquet", max_files_per_trigger=1)
     await_all([start_order_counts(orders, f"{base}/state", f"{base}/pairs")])

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tessera.plans.products import PRODUCT_FIELDS, decode_products
 from tessera.session import path_token, work_path
-from tessera.streaming.publish import await_all, publisher, with_trigger
+from tessera.streaming.publish import STATE_LAYOUT, await_all, publisher, read_published, with_trigger
 from tessera.streaming.sources import line_stream
 
 OUTPUT = "output"
@@ -34,15 +35,8 @@ def start_product_ingest(lines: DataFrame, state_dir: str, target: str, trigger:
 
 
 def _published(spark: SparkSession, target: str) -> DataFrame:
-    from pyspark.errors import AnalysisException
-
-    try:
-        df = spark.read.parquet(target)
-        df.schema
-        return df
-    except AnalysisException:
-        cols = ", ".join(f"{k} {'int' if t == 'int' else 'string'}" for k, t in PRODUCT_FIELDS.items())
-        return spark.createDataFrame([], f"{cols}, line string, batch bigint, {OUTPUT} string")
+    cols = ", ".join(f"{k} {'int' if t == 'int' else 'string'}" for k, t in PRODUCT_FIELDS.items())
+    return read_published(spark, target, StructType.fromDDL(f"{cols}, line string, {OUTPUT} string"))
 
 
 def records_view(spark: SparkSession, target: str) -> DataFrame:
@@ -56,7 +50,7 @@ def quarantine_view(spark: SparkSession, target: str) -> DataFrame:
 
 
 def product_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    base = work_path(spark, "streams", "product_ingest", path_token(folder))
+    base = work_path(spark, "streams", STATE_LAYOUT, "product_ingest", path_token(folder))
     lines = line_stream(spark, folder, glob="product_feed.parquet", max_files_per_trigger=1)
     await_all([start_product_ingest(lines, f"{base}/state", f"{base}/tables")])
     return records_view(spark, f"{base}/tables")

@@ -43,9 +43,10 @@ def test_log_streams_survive_restart(spark, tables, scratch, log_files):
     state, counts, quarantine, hourly = (f"{scratch}/{n}" for n in ("state", "counts", "quarantine", "hourly"))
     for _ in range(2):
         lines = line_stream(spark, live, max_files_per_trigger=1)
-        for q in stream_log.start_response_counts(lines, state, counts, quarantine):
+        for q in stream_log.start_response_counts(lines, state, counts, quarantine, snapshot_every=2):
             q.awaitTermination()
-        stream_log.start_hourly(line_stream(spark, live, max_files_per_trigger=1), state, hourly).awaitTermination()
+        hourly_lines = line_stream(spark, live, max_files_per_trigger=1)
+        stream_log.start_hourly(hourly_lines, state, hourly, snapshot_every=4).awaitTermination()
         move_files(later, live)  # more files arrive after the stop
     lines = spark.read.parquet(f"{tables}/access_log.parquet")
     records = access_log.log_records(lines)
@@ -59,7 +60,7 @@ def test_order_counts_stream_matches_batch(spark, tables, scratch):
     schema = spark.read.parquet(f"{tables}/pizza_orders.parquet").schema
     for _ in range(2):
         orders = file_stream(spark, live, schema, max_files_per_trigger=1)
-        stream_pizza.start_order_counts(orders, f"{scratch}/state", f"{scratch}/pairs").awaitTermination()
+        stream_pizza.start_order_counts(orders, f"{scratch}/state", f"{scratch}/pairs", snapshot_every=2).awaitTermination()
         move_files(later, live)
     want = pizza.address_order_counts(spark.read.parquet(f"{tables}/pizza_orders.parquet"))
     assert rows_of(stream_pizza.order_counts_view(spark, f"{scratch}/pairs").collect()) == rows_of(want.collect())
@@ -79,13 +80,19 @@ def test_product_stream_matches_batch(spark, tables, scratch):
 
 
 def test_replayed_batch_is_not_published_twice(spark, scratch):
-    from tessera.streaming.publish import current_view, publish_batch
-
-    schema = "k string, n long"
-    publish_batch(spark.createDataFrame([("a", 1), (None, 2)], schema), 0, f"{scratch}/t")
-    publish_batch(spark.createDataFrame([("a", 5)], schema), 1, f"{scratch}/t")
-    publish_batch(spark.createDataFrame([("a", 5)], schema), 1, f"{scratch}/t")  # replay of batch 1
     from pyspark.sql.types import StructType
 
-    view = current_view(spark, f"{scratch}/t", StructType.fromDDL(schema), ["k"])
-    assert sorted(view.collect(), key=repr) == sorted([("a", 5), (None, 2)], key=repr)
+    from tessera.streaming.publish import current_view, latest_snapshot, publisher
+
+    ddl = "k string, n long"
+    schema = StructType.fromDDL(ddl)
+    publish = publisher(f"{scratch}/t", keys=["k"], schema=schema, snapshot_every=2)
+    publish(spark.createDataFrame([("a", 1), (None, 2)], ddl), 0)
+    publish(spark.createDataFrame([("a", 5)], ddl), 1)
+    publish(spark.createDataFrame([("a", 5)], ddl), 1)  # replay of batch 1 (also rewrites its snapshot)
+    publish(spark.createDataFrame([("b", 7)], ddl), 2)
+    assert latest_snapshot(spark, f"{scratch}/t") == 1
+    view = current_view(spark, f"{scratch}/t", schema, ["k"])
+    assert sorted(map(tuple, view.collect()), key=repr) == sorted([("a", 5), (None, 2), ("b", 7)], key=repr)
+    as_of_0 = current_view(spark, f"{scratch}/t", schema, ["k"], through=0)
+    assert sorted(map(tuple, as_of_0.collect()), key=repr) == sorted([("a", 1), (None, 2)], key=repr)

@@ -48,10 +48,13 @@ def join_lookup(
     return fact.join(broadcast_if_small(lookup, max_lookup_rows), on=condition, how=how)
 
 
-def join_broadcast(fact: DataFrame, lookup: DataFrame, condition, how: str = "inner") -> DataFrame:
-    """Join to a lookup that the caller knows to be small (a broadcast hash
-    join)."""
-    return fact.join(F.broadcast(lookup), on=condition, how=how)
+def join_broadcast(
+    fact: DataFrame, lookup: DataFrame, condition, how: str = "inner", max_lookup_rows: int = LOOKUP_BROADCAST_ROWS
+) -> DataFrame:
+    """Join to a lookup table as a broadcast hash join.  The lookup's row
+    count is checked first; above ``max_lookup_rows`` both sides are
+    shuffled instead of shipping a large table to every executor."""
+    return join_lookup(fact, lookup, condition, how, max_lookup_rows)
 
 
 def join_sort_merge(left: DataFrame, right: DataFrame, condition, how: str = "inner") -> DataFrame:

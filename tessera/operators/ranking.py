@@ -144,8 +144,11 @@ def global_argmax(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     return df.orderBy(*order).limit(1)
 
 
-def rows_matching(df: DataFrame, winner: DataFrame, column: str) -> DataFrame:
-    """Rows of ``df`` whose ``column`` equals a value in ``winner``, a frame
-    of at most a few rows (e.g. the result of :func:`global_argmax`)."""
-    match = F.broadcast(winner.select(F.col(column).alias("__match")))
-    return df.join(match, F.col(column) == F.col("__match"), "left_semi")
+def rows_matching_argmax(df: DataFrame, candidates: DataFrame, order: Sequence[Column], column: str) -> DataFrame:
+    """Rows of ``df`` whose ``column`` equals the value that wins among
+    ``candidates`` under ``order`` (see :func:`global_argmax`).
+
+    The winner is a single row by construction, so broadcasting it into the
+    semi join is safe whatever the size of the inputs."""
+    winner = global_argmax(candidates, order).select(F.col(column).alias("__match"))
+    return df.join(F.broadcast(winner), F.col(column) == F.col("__match"), "left_semi")

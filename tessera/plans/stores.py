@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.aggregates import distinct_values
-from tessera.operators.ranking import global_argmax, rows_matching
+from tessera.operators.ranking import global_argmax, rows_matching_argmax
 from tessera.sources.files import read_table
 
 DEFAULT_STATE = "Alabama"
@@ -28,18 +28,23 @@ def distinct_locations(sites: DataFrame) -> DataFrame:
     return distinct_values(sites, "location")
 
 
+def _longest_first():
+    return [F.col("length").desc(), F.col("location").asc()]
+
+
+def _named(sites: DataFrame) -> DataFrame:
+    return sites.where(F.col("location").isNotNull()).select("location", F.length("location").alias("length"))
+
+
 def longest_location(sites: DataFrame) -> DataFrame:
     """One row: the location with the most characters, ties to the smaller
     name in code-point order; no row when every location is null."""
-    named = sites.where(F.col("location").isNotNull()).select(
-        "location", F.length("location").alias("length")
-    )
-    return global_argmax(named, [F.col("length").desc(), F.col("location").asc()])
+    return global_argmax(_named(sites), _longest_first())
 
 
 def longest_location_sites(sites: DataFrame) -> DataFrame:
     """All sites whose location is the longest name."""
-    return rows_matching(sites, longest_location(sites), "location")
+    return rows_matching_argmax(sites, _named(sites), _longest_first(), "location")
 
 
 def store_report(sites: DataFrame, state: str = DEFAULT_STATE) -> dict[str, DataFrame]:

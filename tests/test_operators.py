@@ -175,8 +175,8 @@ def test_ranking(spark):
     assert [x.id for x in ranking.preview_rows(df, 2, [F.col("id")]).collect()] == [1, 2]
     w = ranking.window_counts(df, "id", ["t", "y"], ["t"])
     assert {x.id: (x.cnt_fine, x.cnt_coarse) for x in w.collect()}[1] == (3, 4)
-    winner = ranking.global_argmax(df, [F.col("v").desc()])
-    assert [x.id for x in ranking.rows_matching(df, winner, "t").collect()] == [5]
+    assert [x.id for x in ranking.rows_matching_argmax(df, df, [F.col("v").desc()], "t").collect()] == [5]
+    assert sorted(x.id for x in ranking.rows_matching_argmax(df, df, [F.col("v")], "t").collect()) == [1, 2, 3, 4]
 
 
 def test_extend(spark):

@@ -24,8 +24,9 @@ DEFAULT_KEYWORDS = ("data", "engineer")
 
 
 def user_names(staff: DataFrame) -> DataFrame:
-    """One name per user id (rows sharing a user id are identical)."""
-    return staff.select("user_id", "name").dropDuplicates(["user_id"])
+    """One name per user id.  Staff rows sharing a user id are copies of
+    each other, so a key-only distinct (a hash aggregate) suffices."""
+    return staff.select("user_id", "name").distinct()
 
 
 def high_scorers(scores: DataFrame, staff: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:

@@ -27,7 +27,7 @@ from tessera.functions.text import (
     non_blank_words,
     safe_cast,
     split_token,
-    substring_java,
+    substring_between,
 )
 
 __all__ = [
@@ -49,7 +49,7 @@ __all__ = [
     "parse_epoch_seconds",
     "safe_cast",
     "split_token",
-    "substring_java",
+    "substring_between",
     "weekday_name",
     "weekday_number",
 ]

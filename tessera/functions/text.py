@@ -42,7 +42,7 @@ def split_token(c: ColumnOrName, sep: str = "_", index: int = 1) -> Column:
     """The ``index``-th (0-based) token of ``c`` split on the literal ``sep``,
     read as an int: ``'3_9'`` gives 9.  Null when the token is missing or is
     not only decimal digits."""
-    parts = F.split(_col(c), _regex_literal(sep), -1)
+    parts = F.split(_col(c), regex_literal(sep), -1)
     return digits_to_int(F.get(parts, index), trim=False)
 
 
@@ -51,8 +51,9 @@ def lower_contains(c: ColumnOrName, keyword: str) -> Column:
     return F.coalesce(F.lower(_col(c)).contains(keyword.lower()), F.lit(False))
 
 
-def substring_java(c: ColumnOrName, begin: int, end: int | None = None) -> Column:
-    """Java-style ``substring(begin, end)``: 0-based, ``end`` exclusive."""
+def substring_between(c: ColumnOrName, begin: int, end: int | None = None) -> Column:
+    """Characters ``begin`` up to ``end`` (0-based, ``end`` exclusive), like
+    ``text[begin:end]`` in Python; without ``end``, to the end of the text."""
     if end is None:
         return F.substring(_col(c), begin + 1, 1 << 30)
     return F.substring(_col(c), begin + 1, max(end - begin, 0))
@@ -84,6 +85,6 @@ def non_blank_words(c: ColumnOrName) -> Column:
     return F.filter(words, lambda w: w != F.lit(""))
 
 
-def _regex_literal(text: str) -> str:
+def regex_literal(text: str) -> str:
     """Quote ``text`` for use as a literal in a Java regular expression."""
     return "\\Q" + text + "\\E" if text else text

@@ -184,6 +184,26 @@ def hourly_counts(records: DataFrame) -> DataFrame:
     )
 
 
+def daily_traffic(records: DataFrame) -> DataFrame:
+    """Per UTC day of the record's own time: requests, distinct hosts
+    (exact) and error responses (400-599)."""
+    secs = parse_epoch_seconds(F.col("time"))
+    timed = records.select(F.floor(secs / F.lit(86400)).alias("day_number"), "host", "response")
+    # Two plain aggregations instead of one with a distinct count: the first
+    # collapses each (day, host) pair, hot hosts included, before the second.
+    per_host = timed.where(F.col("day_number").isNotNull()).groupBy("day_number", "host").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.coalesce(is_error(F.col("response")), F.lit(False))).alias("errors"),
+    )
+    daily = per_host.groupBy("day_number").agg(
+        F.sum("requests").alias("requests"),
+        F.count(F.lit(1)).alias("distinct_hosts"),
+        F.sum("errors").alias("errors"),
+    )
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.col("day_number").cast("int"))
+    return daily.select(day.alias("day"), "requests", "distinct_hosts", "errors")
+
+
 def host_request_shares(records: DataFrame) -> DataFrame:
     """Requests per host and their share of all records."""
     per_host = host_requests(records)
@@ -348,6 +368,10 @@ def access_log_hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
     return hourly_traffic(_records(spark, folder))
 
 
+def access_log_daily_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    return daily_traffic(_records(spark, folder))
+
+
 def access_log_host_request_shares(spark: SparkSession, folder: str) -> DataFrame:
     return host_request_shares(_records(spark, folder))
 
@@ -441,6 +465,13 @@ SELECT make_timestamp((secs - secs % 3600) * 1000000) AS hour, count(*) AS reque
 FROM records WHERE secs IS NOT NULL GROUP BY 1
 """
 
+ACCESS_LOG_DAILY_TRAFFIC_SQL = LOG_RECORDS_SQL + """
+SELECT CAST(make_timestamp(secs * 1000000) AS DATE) AS day, count(*) AS requests,
+       count(DISTINCT host) AS distinct_hosts,
+       count(*) FILTER (WHERE response BETWEEN 400 AND 599) AS errors
+FROM records WHERE secs IS NOT NULL AND secs <= 253402300799 GROUP BY 1
+"""
+
 ACCESS_LOG_HOST_REQUEST_SHARES_SQL = LOG_RECORDS_SQL + """
 SELECT host, count(*) AS requests, count(*) / sum(count(*)) OVER () AS share
 FROM records GROUP BY host

@@ -86,6 +86,20 @@ def cancellation_by_month(bookings: DataFrame, codes: DataFrame) -> DataFrame:
     return grouped.withColumn("cancel_rate", F.col("cancelled") / F.col("bookings"))
 
 
+def lead_time_by_segment(bookings: DataFrame, codes: DataFrame) -> DataFrame:
+    """Per hotel and market segment: bookings, mean, shortest and longest
+    lead time, and bookings whose code says they were cancelled."""
+    yes = codes.where(F.col("is_cancelled") == "yes").select(F.col("id").alias("yes_id")).distinct()
+    flagged = bookings.join(broadcast_if_small(yes), F.col("is_canceled") == F.col("yes_id"), "left")
+    return flagged.groupBy("hotel", "market_segment").agg(
+        F.count(F.lit(1)).alias("bookings"),
+        F.avg("lead_time").alias("avg_lead_time"),
+        F.min("lead_time").alias("min_lead_time"),
+        F.max("lead_time").alias("max_lead_time"),
+        F.count("yes_id").alias("cancelled"),
+    )
+
+
 # --------------------------------------------------------------------------
 # Job entry point and table-level jobs.
 
@@ -123,6 +137,10 @@ def bookings_unknown_codes(spark: SparkSession, folder: str) -> DataFrame:
     return unknown_codes(*_inputs(spark, folder))
 
 
+def bookings_lead_time_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    return lead_time_by_segment(*_inputs(spark, folder))
+
+
 def bookings_cancellation_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return cancellation_by_month(*_inputs(spark, folder))
 
@@ -151,3 +169,10 @@ SELECT hotel, arrival_date_year, arrival_date_month, count(*) AS bookings,
        count(*) FILTER (WHERE is_canceled IN (SELECT id FROM cancel_codes WHERE is_cancelled = 'yes')) / count(*) AS cancel_rate
 FROM hotel_bookings GROUP BY 1, 2, 3
 """
+
+BOOKING_LEAD_TIME_BY_SEGMENT_SQL = """
+SELECT hotel, market_segment, count(*) AS bookings, avg(lead_time) AS avg_lead_time,
+       min(lead_time) AS min_lead_time, max(lead_time) AS max_lead_time,
+       count(*) FILTER (WHERE is_canceled IN (SELECT id FROM cancel_codes WHERE is_cancelled = 'yes')) AS cancelled
+FROM hotel_bookings GROUP BY 1, 2
+"""

@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.text import substring_java
+from tessera.functions.text import substring_between
 from tessera.operators.aggregates import count_distinct, global_min_max, group_sum_count_mean
 from tessera.operators.filters import filter_after_date, present_text
 from tessera.operators.ranking import most_frequent
@@ -40,7 +40,7 @@ def sales_after(prices: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
 def top_month(prices: DataFrame) -> DataFrame:
     """The month text (characters 6-7 of the date) with the most dated
     rows, pooled across years; ties go to the smaller month."""
-    return most_frequent(dated(prices), substring_java(F.col("date"), 5, 7), "month", "rows", 1)
+    return most_frequent(dated(prices), substring_between(F.col("date"), 5, 7), "month", "rows", 1)
 
 
 def price_range(prices: DataFrame) -> DataFrame:

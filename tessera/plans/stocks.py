@@ -40,6 +40,24 @@ def yearly_low(quotes: DataFrame) -> DataFrame:
     )
 
 
+def monthly_close_range(quotes: DataFrame) -> DataFrame:
+    """Per ticker and calendar month: lowest and highest close, each with
+    the earliest date it occurred on; quotes without a close are left out."""
+    known = quotes.where(F.col("close").isNotNull()).withColumns(
+        {"year": F.year("date"), "month": F.month("date")}
+    )
+    return known.groupBy("ticker", "year", "month").agg(
+        F.min("close").alias("low_close"),
+        F.min_by("date", F.struct(F.col("close"), F.col("date"))).alias("low_date"),
+        F.max("close").alias("high_close"),
+        F.min_by("date", F.struct(-F.col("close"), F.col("date"))).alias("high_date"),
+    )
+
+
+def stock_monthly_close_range(spark: SparkSession, folder: str) -> DataFrame:
+    return monthly_close_range(read_table(spark, folder, "stock_prices"))
+
+
 def stock_yearly_low(spark: SparkSession, folder: str) -> DataFrame:
     return yearly_low(read_table(spark, folder, "stock_prices"))
 
@@ -62,3 +80,10 @@ SELECT *, CAST(year(date) AS INTEGER) AS year,
        CAST(rank() OVER (PARTITION BY ticker, year(date) ORDER BY close) AS INTEGER) AS rank
 FROM stock_prices WHERE close IS NOT NULL
 """
+
+MONTHLY_CLOSE_RANGE_SQL = """
+SELECT ticker, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       min(close) AS low_close, arg_min(date, (close, date)) AS low_date,
+       max(close) AS high_close, arg_min(date, (-close, date)) AS high_date
+FROM stock_prices WHERE close IS NOT NULL GROUP BY 1, 2, 3
+"""

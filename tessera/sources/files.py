@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tessera.functions.text import _regex_literal
+from tessera.functions.text import regex_literal
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,7 +65,7 @@ def read_text_records(
 
 def split_records(df: DataFrame, column: str, sep: str, fields: Iterable[tuple[int, str, str]]) -> DataFrame:
     """Typed fields picked by position from delimited text."""
-    parts = F.split(F.col(column), _regex_literal(sep), -1)
+    parts = F.split(F.col(column), regex_literal(sep), -1)
     return df.select(*[F.get(parts, i).try_cast(t).alias(name) for i, name, t in fields])
 
 

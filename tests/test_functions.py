@@ -18,7 +18,7 @@ from tessera.functions.dates import (
     weekday_name,
 )
 from tessera.functions.json import decode_json_lines
-from tessera.functions.text import array_slice, digits_to_int, lower_contains, non_blank_words, split_token, substring_java
+from tessera.functions.text import array_slice, digits_to_int, lower_contains, non_blank_words, split_token, substring_between
 
 
 def one_col(spark, values, type_="string"):
@@ -80,7 +80,7 @@ def test_split_token_and_text_helpers(spark):
     df = one_col(spark, ["Sr. Data Engineer", None, "DATABASE admin"])
     assert [r[0] for r in df.select(lower_contains("c", "data")).collect()] == [True, False, True]
     df = one_col(spark, ["2017-08-13"])
-    assert df.select(substring_java("c", 5, 7)).first()[0] == "08"
+    assert df.select(substring_between("c", 5, 7)).first()[0] == "08"
     df = one_col(spark, ['  Set of 2 "Deluxe"\tedition ', None, ""])
     assert [r[0] for r in df.select(non_blank_words("c")).collect()] == [["set", "of", "2", '"deluxe"', "edition"], None, []]
     arr = spark.createDataFrame([([1, 2, 3, 4],), ([1],)], "a array<int>")

@@ -23,6 +23,7 @@ CASES = [
     (access_log.access_log_404_weekdays, access_log.ACCESS_LOG_404_WEEKDAYS_SQL),
     (access_log.access_log_hourly_traffic, access_log.ACCESS_LOG_HOURLY_TRAFFIC_SQL),
     (access_log.access_log_host_request_shares, access_log.ACCESS_LOG_HOST_REQUEST_SHARES_SQL),
+    (access_log.access_log_daily_traffic, access_log.ACCESS_LOG_DAILY_TRAFFIC_SQL),
     (pizza.pizza_top_addresses, pizza.TOP_ADDRESSES_SQL),
     (pizza.pizza_top_address_single, pizza.TOP_ADDRESS_SINGLE_SQL),
     (pizza.pizza_address_order_counts, pizza.ADDRESS_ORDER_COUNTS_SQL),
@@ -32,6 +33,9 @@ CASES = [
     (bookings.bookings_mismatch_count, bookings.BOOKING_MISMATCH_COUNT_SQL),
     (bookings.bookings_unknown_codes, bookings.BOOKING_UNKNOWN_CODES_SQL),
     (bookings.bookings_cancellation_by_month, bookings.BOOKING_CANCELLATION_BY_MONTH_SQL),
+    (bookings.bookings_lead_time_by_segment, bookings.BOOKING_LEAD_TIME_BY_SEGMENT_SQL),
+    (bookings.bookings_mismatches_in_join, bookings.BOOKING_MISMATCHES_SQL),
+    (bookings.bookings_mismatches_merge, bookings.BOOKING_MISMATCHES_SQL),
     (produce.produce_region_count, produce.PRODUCE_REGION_COUNT_SQL),
     (produce.produce_sales_after_cutoff, produce.PRODUCE_SALES_AFTER_CUTOFF_SQL),
     (produce.produce_top_month, produce.PRODUCE_TOP_MONTH_SQL),
@@ -39,7 +43,12 @@ CASES = [
     (produce.produce_mean_volume_per_region, produce.PRODUCE_MEAN_VOLUME_PER_REGION_SQL),
     (stocks.stock_yearly_low, stocks.YEARLY_LOW_SQL),
     (stocks.stock_close_rank_by_year, stocks.STOCK_CLOSE_RANK_BY_YEAR_SQL),
+    (stocks.stock_monthly_close_range, stocks.MONTHLY_CLOSE_RANGE_SQL),
     (staff.staff_high_scorers, staff.HIGH_SCORERS_SQL),
+    (staff.staff_high_scorers_join_first, staff.HIGH_SCORERS_SQL),
+    (staff.staff_high_scorers_copartitioned, staff.HIGH_SCORERS_SQL),
+    (staff.staff_salary_and_best_score, staff.SALARY_AND_BEST_SCORE_SQL),
+    (staff.staff_salary_and_best_score_widened_first, staff.SALARY_AND_BEST_SCORE_SQL),
     (staff.staff_department_average_salary, staff.DEPARTMENT_AVERAGE_SALARY_SQL),
     (staff.staff_salary_doubled, staff.SALARY_DOUBLED_SQL),
     (staff.staff_position_search, staff.POSITION_SEARCH_SQL),
@@ -58,6 +67,7 @@ CASES = [
     (vehicles.fleet_cheap_cars, vehicles.CHEAP_CARS_SQL),
     (vehicles.fleet_cheap_car_pairs, vehicles.CHEAP_CAR_PAIRS_SQL),
     (vehicles.fleet_cheap_car_semi, vehicles.CHEAP_CAR_SEMI_SQL),
+    (vehicles.fleet_cheap_car_pairs_inner, vehicles.CHEAP_CAR_PAIRS_INNER_SQL),
     (vehicles.fleet_by_price, vehicles.VEHICLES_BY_PRICE_SQL),
 ]
 

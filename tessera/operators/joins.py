@@ -15,8 +15,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Default row limit for lookups that may be broadcast after a size check.
-LOOKUP_BROADCAST_ROWS = 1_000_000
+# Default row limit for lookups that may be broadcast after a size check;
+# about the size Spark broadcasts on its own (10 MB) for rows of ~100 bytes.
+LOOKUP_BROADCAST_ROWS = 100_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS) -> DataFrame:

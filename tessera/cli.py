@@ -65,6 +65,14 @@ def run(argv: list[str], spark: SparkSession | None = None) -> None:
     cmd("catalog-cleaning", ("--input", req), ("--output", req), ("--format", fmt))
     cmd("store-report", ("--input", req), ("--output", req), ("--state", {"default": stores.DEFAULT_STATE}))
     cmd("product-ingest", ("--input", req), ("--output", req), ("--format", {"default": "text", "choices": ["text", "parquet"]}))
+    stream_args = (
+        ("--source", req), ("--state", req), ("--target", req),
+        ("--format", {"default": "text", "choices": ["text", "parquet"]}),
+        ("--every", {"default": None, "help": "trigger interval such as '1 minute'; default: process what is there and stop"}),
+    )
+    cmd("log-stream", *stream_args)
+    cmd("order-stream", *stream_args)
+    cmd("product-stream", *stream_args)
     args = parser.parse_args(argv)
 
     spark = spark or SparkSession.builder.appName(f"tessera {args.command}").getOrCreate()
@@ -110,6 +118,34 @@ def run(argv: list[str], spark: SparkSession | None = None) -> None:
     elif c == "product-ingest":
         lines = _read(spark, args.input, args.format).select("line")
         _write_all({"records": products.product_records(lines), "quarantine": products.product_rejects(lines)}, args.output)
+    elif c in ("log-stream", "order-stream", "product-stream"):
+        _run_stream(spark, c, args)
+
+
+def _run_stream(spark: SparkSession, command: str, args) -> None:
+    """Start a stream over files arriving in ``--source`` and wait for it."""
+    from tessera.streaming import access_log as s_log
+    from tessera.streaming import pizza as s_pizza
+    from tessera.streaming import products as s_products
+    from tessera.streaming.publish import await_all
+    from tessera.streaming.sources import file_stream, line_stream
+
+    trigger = {"processingTime": args.every} if args.every else None
+    target = args.target.rstrip("/")
+    if command == "log-stream":
+        lines = line_stream(spark, args.source, args.format)
+        queries = s_log.start_response_counts(
+            lines, f"{args.state}/log", f"{target}/response_counts", f"{target}/quarantine", trigger
+        )
+        queries.append(s_log.start_hourly(line_stream(spark, args.source, args.format), f"{args.state}/log", f"{target}/hourly", trigger))
+    elif command == "order-stream":
+        schema = "order_id bigint, order_type string, address_id bigint, order_ts timestamp_ntz"
+        orders = file_stream(spark, args.source, schema, args.format if args.format != "text" else "parquet")
+        queries = [s_pizza.start_order_counts(orders, f"{args.state}/orders", f"{target}/pairs", trigger)]
+    else:
+        lines = line_stream(spark, args.source, args.format)
+        queries = [s_products.start_product_ingest(lines, f"{args.state}/products", f"{target}/tables", trigger)]
+    await_all(queries)
 
 
 if __name__ == "__main__":

@@ -1,8 +1,8 @@
 """Restaurant site reports: sites in a state, distinct locations, the
 longest location name and its sites.
 
-The longest name is found with a top-1 (per-partition candidates merged on
-the driver side of the plan, never a full sort); the winning row is then
+The longest name is found with a top-1 (one candidate per partition, then
+a merge of those candidates, never a full sort); the winning row is then
 broadcast into a semi join, which is safe because it is a single row.
 """
 

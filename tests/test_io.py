@@ -74,3 +74,15 @@ def test_command_line_jobs(spark, tables, scratch):
     assert n == spark.read.parquet(f"{tables}/product_feed.parquet").count()
     cli.run(["position-search", "--input", f"{tables}/staff.parquet", "--output", f"{scratch}/pos", "--keywords", "data"], spark)
     assert spark.read.parquet(f"{scratch}/pos").count() > 0
+
+
+def test_command_line_stream(spark, tables, scratch):
+    src = f"{scratch}/incoming"
+    spark.read.parquet(f"{tables}/product_feed.parquet").select("line").repartition(3).write.text(src)
+    cli.run(["product-stream", "--source", src, "--state", f"{scratch}/state", "--target", f"{scratch}/out"], spark)
+    from tessera.streaming.products import records_view
+
+    feed = spark.read.parquet(f"{tables}/product_feed.parquet")
+    from tessera.plans.products import product_records
+
+    assert rows_of(records_view(spark, f"{scratch}/out/tables").collect()) == rows_of(product_records(feed).collect())

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -174,3 +174,35 @@ def approx_percentiles(
     return df.agg(arr).select(
         *[F.get(F.col("__q"), i).alias(name) for i, name in enumerate(quantiles)]
     )
+
+
+def count_sessions(
+    df: DataFrame,
+    keys: str | Sequence[str],
+    time: str | Column,
+    gap: int,
+    names: tuple[str, str] = ("requests", "sessions"),
+) -> DataFrame:
+    """Per key: rows with a known time and sessions, a session ending once
+    more than ``gap`` time units pass without a row of that key.
+
+    Exact, and no task ever holds the rows of one key.  Times are first cut
+    into buckets ``gap`` wide and each (key, bucket) is reduced to its row
+    count and first and last time, combined on the map side.  Two rows of a
+    bucket are less than ``gap`` apart, so only the first row of a bucket can
+    start a session, and it does when the last time of the key's previous
+    non-empty bucket is more than ``gap`` earlier.  That look-back is a window
+    over the bucket rows of a key, which number at most the key's time span
+    divided by ``gap`` (about 35,000 for two years at 30 minutes) however
+    many rows the key has; the final aggregation reuses its partitioning."""
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    t = F.col(time) if isinstance(time, str) else time
+    timed = df.select(*[F.col(k) for k in keys], t.alias("__t")).where(F.col("__t").isNotNull())
+    buckets = timed.groupBy(*keys, F.floor(F.col("__t") / F.lit(gap)).alias("__b")).agg(
+        F.count(F.lit(1)).alias("__n"), F.min("__t").alias("__first"), F.max("__t").alias("__last")
+    )
+    previous_last = F.lag("__last").over(Window.partitionBy(*keys).orderBy("__b"))
+    starts = buckets.select(
+        *keys, "__n", (previous_last.isNull() | (F.col("__first") - previous_last > F.lit(gap))).alias("__start")
+    )
+    return starts.groupBy(*keys).agg(F.sum("__n").alias(names[0]), F.count_if("__start").alias(names[1]))

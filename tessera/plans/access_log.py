@@ -26,6 +26,7 @@ from tessera.operators.aggregates import (
     approx_distinct,
     approx_percentiles,
     count_by_key,
+    count_sessions,
     numeric_summary,
     parse_outcome_counts,
 )
@@ -213,6 +214,19 @@ def host_request_shares(records: DataFrame) -> DataFrame:
     )
 
 
+VISIT_GAP_SECONDS = 1800
+
+
+def host_visits(records: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
+    """Per host: timed requests and visits, a visit ending once more than
+    ``gap_seconds`` (30 minutes by default) pass without a request from the
+    host.  Records whose time is not epoch seconds are left out.  Sizes the
+    sessions of crawler hosts; the hot crawler is reduced to one row per
+    30-minute bucket before any per-host step (see :func:`count_sessions`)."""
+    secs = parse_epoch_seconds(F.col("time"))
+    return count_sessions(records, "host", secs, gap_seconds, names=("requests", "visits"))
+
+
 def partition_balance(records: DataFrame, n: int) -> DataFrame:
     """Rows per physical partition after spreading the records round-robin
     (``spread``), after hash-partitioning them by host (``by_host``; shows
@@ -376,6 +390,10 @@ def access_log_host_request_shares(spark: SparkSession, folder: str) -> DataFram
     return host_request_shares(_records(spark, folder))
 
 
+def access_log_session_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return host_visits(_records(spark, folder))
+
+
 def access_log_partition_row_counts(spark: SparkSession, folder: str, n: int = 8) -> DataFrame:
     return partition_balance(_records(spark, folder), n)
 
@@ -477,6 +495,15 @@ SELECT host, count(*) AS requests, count(*) / sum(count(*)) OVER () AS share
 FROM records GROUP BY host
 """
 
+ACCESS_LOG_SESSION_COUNTS_SQL = LOG_RECORDS_SQL + """,
+gaps AS (
+  SELECT host, secs - lag(secs) OVER (PARTITION BY host ORDER BY secs) AS gap
+  FROM records WHERE secs IS NOT NULL AND secs <= 253402300799
+)
+SELECT host, count(*) AS requests, count(*) FILTER (WHERE gap IS NULL OR gap > 1800) AS visits
+FROM gaps GROUP BY host
+"""
+
 ACCESS_LOG_INGEST_SQL = LOG_RECORDS_SQL + """
 SELECT host, time, method, url, response, bytes,
        CASE WHEN secs <= 253402300799 THEN make_timestamp(secs * 1000000) END AS event_time,

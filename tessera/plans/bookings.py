@@ -100,6 +100,19 @@ def lead_time_by_segment(bookings: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
+def cancellation_by_country(bookings: DataFrame, codes: DataFrame) -> DataFrame:
+    """Per guest country (null is a country of its own): bookings whose code
+    says ``yes`` or ``no``, how many of them say ``yes``, and that share.
+    Bookings with a null code, a code missing from the lookup or a code
+    saying ``n/a`` have no known outcome and are left out."""
+    decided = codes.where(F.col("is_cancelled").isin("yes", "no")).select(
+        F.col("id").alias("code_id"), (F.col("is_cancelled") == "yes").alias("yes")
+    )
+    known = bookings.join(broadcast_if_small(decided), F.col("is_canceled") == F.col("code_id"), "inner")
+    grouped = known.groupBy("country").agg(F.count(F.lit(1)).alias("bookings"), F.count_if("yes").alias("cancelled"))
+    return grouped.withColumn("cancel_rate", F.col("cancelled") / F.col("bookings"))
+
+
 # --------------------------------------------------------------------------
 # Job entry point and table-level jobs.
 
@@ -141,6 +154,10 @@ def bookings_lead_time_by_segment(spark: SparkSession, folder: str) -> DataFrame
     return lead_time_by_segment(*_inputs(spark, folder))
 
 
+def bookings_cancellation_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    return cancellation_by_country(*_inputs(spark, folder))
+
+
 def bookings_cancellation_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return cancellation_by_month(*_inputs(spark, folder))
 
@@ -176,3 +193,12 @@ SELECT hotel, market_segment, count(*) AS bookings, avg(lead_time) AS avg_lead_t
        count(*) FILTER (WHERE is_canceled IN (SELECT id FROM cancel_codes WHERE is_cancelled = 'yes')) AS cancelled
 FROM hotel_bookings GROUP BY 1, 2
 """
+
+BOOKING_CANCELLATION_BY_COUNTRY_SQL = """
+SELECT b.country, count(*) AS bookings,
+       count(*) FILTER (WHERE c.is_cancelled = 'yes') AS cancelled,
+       count(*) FILTER (WHERE c.is_cancelled = 'yes') / count(*) AS cancel_rate
+FROM hotel_bookings b JOIN cancel_codes c ON b.is_canceled = c.id
+WHERE c.is_cancelled IN ('yes', 'no')
+GROUP BY b.country
+"""

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import parse_date_formats
+from tessera.operators.aggregates import count_sessions
 from tessera.plans import products
 
 PRODUCT_KEYS = ("uniq_id", "product_name", "manufacturer", "price", "number_available")
@@ -74,3 +75,44 @@ def test_date_parsing_round_trips(spark, values):
     df = spark.createDataFrame(rows, "text string, want date")
     bad = df.where(~parse_date_formats(F.col("text")).eqNullSafe(F.col("want")))
     assert bad.count() == 0
+
+
+def python_sessions(rows, gap):
+    """Per key: rows with a time, and sessions from the sorted times of the
+    key, a new one starting after a pause longer than ``gap``."""
+    times = {}
+    for key, t in rows:
+        if t is not None:
+            times.setdefault(key, []).append(t)
+    out = []
+    for key, ts in times.items():
+        ts.sort()
+        starts = 1 + sum(1 for a, b in zip(ts, ts[1:]) if b - a > gap)
+        out.append((key, len(ts), starts))
+    return sorted(out, key=repr)
+
+
+def test_sessions_on_edge_rows(spark):
+    # pauses of exactly the gap, one more than the gap, repeated times, a null
+    # key, a key with no timed row and a pause spanning several empty buckets
+    rows = [
+        ("a", 0), ("a", 1800), ("a", 3601), ("a", 3601), ("a", 3599 + 1800),
+        ("b", 100), ("b", 1899), ("b", 1901), ("b", 50_000),
+        (None, 10), (None, 2000),
+        ("c", None),
+    ]
+    df = spark.createDataFrame(rows, "k string, t bigint")
+    got = sorted((tuple(r) for r in count_sessions(df, "k", "t", 1800).collect()), key=repr)
+    assert got == python_sessions(rows, 1800)
+    assert ("a", 5, 2) in got and ("b", 4, 2) in got and (None, 2, 2) in got
+
+
+@settings(max_examples=20, deadline=None)
+@given(
+    st.lists(st.tuples(st.sampled_from(["x", "y", "z"]), st.one_of(st.none(), st.integers(0, 20_000))), max_size=60),
+    st.sampled_from([1, 7, 300, 1800]),
+)
+def test_sessions_match_python(spark, rows, gap):
+    df = spark.createDataFrame(rows, "k string, t bigint")
+    got = sorted((tuple(r) for r in count_sessions(df, "k", "t", gap).collect()), key=repr)
+    assert got == python_sessions(rows, gap)

@@ -24,6 +24,7 @@ CASES = [
     (access_log.access_log_hourly_traffic, access_log.ACCESS_LOG_HOURLY_TRAFFIC_SQL),
     (access_log.access_log_host_request_shares, access_log.ACCESS_LOG_HOST_REQUEST_SHARES_SQL),
     (access_log.access_log_daily_traffic, access_log.ACCESS_LOG_DAILY_TRAFFIC_SQL),
+    (access_log.access_log_session_counts, access_log.ACCESS_LOG_SESSION_COUNTS_SQL),
     (pizza.pizza_top_addresses, pizza.TOP_ADDRESSES_SQL),
     (pizza.pizza_top_address_single, pizza.TOP_ADDRESS_SINGLE_SQL),
     (pizza.pizza_address_order_counts, pizza.ADDRESS_ORDER_COUNTS_SQL),
@@ -34,6 +35,7 @@ CASES = [
     (bookings.bookings_unknown_codes, bookings.BOOKING_UNKNOWN_CODES_SQL),
     (bookings.bookings_cancellation_by_month, bookings.BOOKING_CANCELLATION_BY_MONTH_SQL),
     (bookings.bookings_lead_time_by_segment, bookings.BOOKING_LEAD_TIME_BY_SEGMENT_SQL),
+    (bookings.bookings_cancellation_by_country, bookings.BOOKING_CANCELLATION_BY_COUNTRY_SQL),
     (bookings.bookings_mismatches_in_join, bookings.BOOKING_MISMATCHES_SQL),
     (bookings.bookings_mismatches_merge, bookings.BOOKING_MISMATCHES_SQL),
     (produce.produce_region_count, produce.PRODUCE_REGION_COUNT_SQL),

@@ -32,28 +32,35 @@ def decode_json_lines(df: DataFrame, column: str, fields: Mapping[str, str], kee
     for kind in fields.values():
         if kind not in ("string", "int"):
             raise ValueError(f"unknown field kind {kind!r}")
-    parsed = df.select(*keep, F.col(column).alias("line"), F.try_parse_json(F.col(column)).alias("__v"))
+    # The parser stops after the first complete value and ignores what
+    # follows, so the line is parsed inside brackets: text after the object
+    # then either breaks the array or becomes a second element.
+    wrapped = F.concat(F.lit("["), F.col(column), F.lit("]"))
+    parsed = df.select(*keep, F.col(column).alias("line"), F.try_parse_json(wrapped).alias("__v"))
 
     inspected = parsed.select(
         *keep,
         "line",
-        F.schema_of_variant("__v").alias("__top"),
+        F.schema_of_variant(F.try_variant_get("__v", "$[0]", "variant")).alias("__top"),
+        F.schema_of_variant(F.try_variant_get("__v", "$[1]", "variant")).alias("__more"),
         *[
-            F.schema_of_variant(F.try_variant_get("__v", f"$.{k}", "variant")).alias(f"__kind_{k}")
+            F.schema_of_variant(F.try_variant_get("__v", f"$[0].{k}", "variant")).alias(f"__kind_{k}")
             for k in fields
         ],
-        *[F.try_variant_get("__v", f"$.{k}", "string").alias(f"__text_{k}") for k in fields],
+        *[F.try_variant_get("__v", f"$[0].{k}", "string").alias(f"__text_{k}") for k in fields],
         *[
-            F.try_variant_get("__v", f"$.{k}", "int").alias(f"__int_{k}")
+            F.try_variant_get("__v", f"$[0].{k}", "int").alias(f"__int_{k}")
             for k, kind in fields.items()
             if kind == "int"
         ],
     )
 
-    # The parser stops after the first complete value; also require the
-    # text to end with that object's closing brace.
-    ok = F.coalesce(F.col("__top").startswith("OBJECT"), F.lit(False)) & F.coalesce(
-        F.rtrim(F.col("line")).endswith("}"), F.lit(False)
+    # One object and nothing after it; the text must also end with that
+    # object's closing brace.
+    ok = (
+        F.coalesce(F.col("__top").startswith("OBJECT"), F.lit(False))
+        & F.col("__more").isNull()
+        & F.coalesce(F.rtrim(F.col("line")).endswith("}"), F.lit(False))
     )
     values = []
     for k, kind in fields.items():

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.aggregates import group_argmin
-from tessera.operators.ranking import window_rank
+from tessera.operators.ranking import window_dense_rank, window_last_value, window_rank, window_row_number
 from tessera.sources.files import read_table
 
 QUOTE_COLUMNS = ("ticker", "date", "open", "high", "low", "close", "adj_close", "volume")
@@ -26,6 +26,39 @@ def close_rank_by_year(quotes: DataFrame, ascending: bool = True) -> DataFrame:
     return window_rank(with_year, ["ticker", "year"], [order], "rank")
 
 
+def _known_closes(quotes: DataFrame) -> DataFrame:
+    return quotes.where(F.col("close").isNotNull()).withColumn("year", F.year("date"))
+
+
+def close_row_number_by_year(quotes: DataFrame) -> DataFrame:
+    """Each quote with a known close, numbered 1, 2, ... within its ticker
+    and calendar year by close, lowest first, the earlier date first among
+    equal closes.  Repeated quotes get consecutive numbers."""
+    order = [F.col("close").asc(), F.col("date").asc()]
+    return window_row_number(_known_closes(quotes), ["ticker", "year"], order, "row_number")
+
+
+def close_dense_rank_by_year(quotes: DataFrame) -> DataFrame:
+    """Each quote with a known close and the dense rank of its close within
+    its ticker and calendar year, highest first; equal closes share a rank
+    and the next close takes the next rank."""
+    return window_dense_rank(_known_closes(quotes), ["ticker", "year"], [F.col("close").desc()], "dense_rank")
+
+
+def year_end_close(quotes: DataFrame) -> DataFrame:
+    """Each quote with a known close, the last known close of its ticker in
+    that calendar year (the last value of a frame running from the quote's
+    date to the end of the year), and the return from the quote's close to
+    it (null when the close is 0)."""
+    ended = window_last_value(
+        _known_closes(quotes), ["ticker", "year"], [F.col("date").asc()], "close", "year_end_close"
+    )
+    return ended.withColumn(
+        "return_to_year_end",
+        F.when(F.col("close") != 0, F.col("year_end_close") / F.col("close") - F.lit(1.0)),
+    )
+
+
 def yearly_low(quotes: DataFrame) -> DataFrame:
     """Per ticker and calendar year, the quote with the lowest close (the
     earliest date among equal closes), ordered by close descending."""
@@ -62,6 +95,18 @@ def stock_yearly_low(spark: SparkSession, folder: str) -> DataFrame:
     return yearly_low(read_table(spark, folder, "stock_prices"))
 
 
+def stock_close_row_number(spark: SparkSession, folder: str) -> DataFrame:
+    return close_row_number_by_year(read_table(spark, folder, "stock_prices"))
+
+
+def stock_close_dense_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return close_dense_rank_by_year(read_table(spark, folder, "stock_prices"))
+
+
+def stock_year_end_close(spark: SparkSession, folder: str) -> DataFrame:
+    return year_end_close(read_table(spark, folder, "stock_prices"))
+
+
 def stock_close_rank_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return close_rank_by_year(read_table(spark, folder, "stock_prices"))
 
@@ -87,3 +132,25 @@ SELECT ticker, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER)
        max(close) AS high_close, arg_min(date, (-close, date)) AS high_date
 FROM stock_prices WHERE close IS NOT NULL GROUP BY 1, 2, 3
 """
+
+CLOSE_ROW_NUMBER_SQL = """
+SELECT *, CAST(year(date) AS INTEGER) AS year,
+       CAST(row_number() OVER (PARTITION BY ticker, year(date) ORDER BY close, date) AS INTEGER) AS row_number
+FROM stock_prices WHERE close IS NOT NULL
+"""
+
+CLOSE_DENSE_RANK_SQL = """
+SELECT *, CAST(year(date) AS INTEGER) AS year,
+       CAST(dense_rank() OVER (PARTITION BY ticker, year(date) ORDER BY close DESC) AS INTEGER) AS dense_rank
+FROM stock_prices WHERE close IS NOT NULL
+"""
+
+YEAR_END_CLOSE_SQL = """
+WITH q AS (
+  SELECT *, CAST(year(date) AS INTEGER) AS year,
+         last_value(close) OVER (PARTITION BY ticker, year(date) ORDER BY date
+                                 RANGE BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS year_end_close
+  FROM stock_prices WHERE close IS NOT NULL
+)
+SELECT *, CASE WHEN close <> 0 THEN year_end_close / close - 1.0 END AS return_to_year_end FROM q
+"""

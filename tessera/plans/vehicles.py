@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import (
+    DATE_PATTERNS,
     age_365_day_years,
     age_calendar_years,
     date_to_epoch_millis,
     parse_date_formats,
 )
+from tessera.functions.text import case_when
 from tessera.operators.aggregates import mean_null_as_zero
 from tessera.operators.filters import filter_bound_not_null
 from tessera.operators.joins import join_pairs, join_semi
@@ -26,6 +28,7 @@ from tessera.operators.ranking import sort_descending
 from tessera.sources.files import read_table
 
 VEHICLE_COLUMNS = ("id", "price", "brand", "type", "mileage", "color", "date_of_purchase")
+UNKNOWN_FORM = "Unknown Format"
 DEFAULT_AS_OF = _dt.date(2024, 3, 30)
 CHEAP_BOUND = 25000
 
@@ -81,6 +84,15 @@ def unparsed_dates(vehicles: DataFrame) -> DataFrame:
     return vehicles.agg(F.count(F.lit(1)).alias("rows"), F.count_if(parsed.isNull()).alias("unparsed"))
 
 
+def purchase_date_forms(vehicles: DataFrame) -> DataFrame:
+    """Vehicles per purchase-date form: the first accepted pattern that reads
+    the whole text, or ``Unknown Format`` for text none reads (null
+    included).  Shows which forms a feed uses and how much is unreadable."""
+    text = F.col("date_of_purchase")
+    form = case_when([(F.try_to_date(text, p).isNotNull(), p) for p in DATE_PATTERNS], otherwise=UNKNOWN_FORM)
+    return vehicles.groupBy(form.alias("date_form")).agg(F.count(F.lit(1)).alias("vehicles"))
+
+
 def cheap_cars(vehicles: DataFrame, bound: int = CHEAP_BOUND) -> DataFrame:
     """Vehicles priced at most ``bound`` whose mileage is known."""
     return filter_bound_not_null(vehicles, "price", bound, "mileage")
@@ -135,6 +147,10 @@ def fleet_unparsed_dates(spark: SparkSession, folder: str) -> DataFrame:
     return unparsed_dates(_vehicles(spark, folder))
 
 
+def fleet_purchase_date_forms(spark: SparkSession, folder: str) -> DataFrame:
+    return purchase_date_forms(_vehicles(spark, folder))
+
+
 def fleet_mean_mileage(spark: SparkSession, folder: str) -> DataFrame:
     return fleet_mean(_vehicles(spark, folder))
 
@@ -173,6 +189,24 @@ coalesce(
 )::DATE
 """
 
+PURCHASE_DATE_FORMS_SQL = r"""
+SELECT CASE
+         WHEN regexp_full_match(date_of_purchase, '\d{4}-\d{2}-\d{2}')
+              AND try_strptime(date_of_purchase, '%Y-%m-%d') IS NOT NULL THEN 'yyyy-MM-dd'
+         WHEN regexp_full_match(date_of_purchase, '\d{2}/\d{2}/\d{4}')
+              AND try_strptime(date_of_purchase, '%m/%d/%Y') IS NOT NULL THEN 'MM/dd/yyyy'
+         WHEN regexp_full_match(date_of_purchase, '\d{4} [A-Za-z]{3,} \d{2}')
+              AND try_strptime(date_of_purchase, '%Y %B %d') IS NOT NULL THEN 'yyyy MMMM dd'
+         WHEN regexp_full_match(date_of_purchase, '\d{4} [A-Za-z]{3} \d{2}')
+              AND try_strptime(date_of_purchase, '%Y %b %d') IS NOT NULL THEN 'yyyy MMM dd'
+         WHEN regexp_full_match(date_of_purchase, '\d{4} \d{2} \d{2}')
+              AND try_strptime(date_of_purchase, '%Y %m %d') IS NOT NULL THEN 'yyyy MM dd'
+         ELSE 'Unknown Format'
+       END AS date_form,
+       count(*) AS vehicles
+FROM vehicles GROUP BY 1
+"""
+
 FLEET_MEAN_MILEAGE_SQL = """
 SELECT avg(coalesce(mileage, 0.0)) AS mean_mileage, avg(mileage) AS mean_known_mileage FROM vehicles
 """

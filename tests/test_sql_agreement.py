@@ -46,6 +46,9 @@ CASES = [
     (stocks.stock_yearly_low, stocks.YEARLY_LOW_SQL),
     (stocks.stock_close_rank_by_year, stocks.STOCK_CLOSE_RANK_BY_YEAR_SQL),
     (stocks.stock_monthly_close_range, stocks.MONTHLY_CLOSE_RANGE_SQL),
+    (stocks.stock_close_row_number, stocks.CLOSE_ROW_NUMBER_SQL),
+    (stocks.stock_close_dense_rank, stocks.CLOSE_DENSE_RANK_SQL),
+    (stocks.stock_year_end_close, stocks.YEAR_END_CLOSE_SQL),
     (staff.staff_high_scorers, staff.HIGH_SCORERS_SQL),
     (staff.staff_high_scorers_join_first, staff.HIGH_SCORERS_SQL),
     (staff.staff_high_scorers_copartitioned, staff.HIGH_SCORERS_SQL),
@@ -65,6 +68,7 @@ CASES = [
     (vehicles.fleet_vehicle_pairs, vehicles.VEHICLE_PAIRS_SQL),
     (vehicles.fleet_purchase_dates, vehicles.VEHICLE_PURCHASE_DATES_SQL),
     (vehicles.fleet_unparsed_dates, vehicles.VEHICLE_UNPARSED_DATES_SQL),
+    (vehicles.fleet_purchase_date_forms, vehicles.PURCHASE_DATE_FORMS_SQL),
     (vehicles.fleet_mean_mileage, vehicles.FLEET_MEAN_MILEAGE_SQL),
     (vehicles.fleet_cheap_cars, vehicles.CHEAP_CARS_SQL),
     (vehicles.fleet_cheap_car_pairs, vehicles.CHEAP_CAR_PAIRS_SQL),

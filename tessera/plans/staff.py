@@ -51,7 +51,7 @@ def high_scorers_copartitioned(
     """The same result with both sides hash-partitioned alike by user id;
     the reduction and the join then reuse that partitioning."""
     s = scores.repartition(num_partitions, "user_id")
-    u = user_names(staff).repartition(num_partitions, "user_id")
+    u = user_names(staff.repartition(num_partitions, "user_id"))
     best = s.groupBy("user_id").agg(F.max("score").alias("score")).where(F.col("score") >= F.lit(threshold))
     return best.join(u, "user_id", "inner").select("user_id", "score", "name")
 

@@ -27,6 +27,7 @@ from tessera.operators.aggregates import (
     approx_percentiles,
     count_by_key,
     count_sessions,
+    custom_aggregate,
     numeric_summary,
     parse_outcome_counts,
 )
@@ -133,6 +134,22 @@ def bytes_percentiles(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
     return approx_percentiles(records, "bytes", {"p50": 0.5, "p90": 0.9, "p99": 0.99}, accuracy)
 
 
+# Per-method traffic figures: name -> aggregate over the bytes column.
+METHOD_REDUCERS = {
+    "requests": lambda c: F.count(F.lit(1)),
+    "min_bytes": F.min,
+    "max_bytes": F.max,
+    "sum_bytes": F.sum,
+}
+
+
+def method_bytes(records: DataFrame, reducers=METHOD_REDUCERS) -> DataFrame:
+    """Per request method as written (case kept): the figures given by
+    ``reducers``, by default requests and the smallest, largest and total
+    known response size."""
+    return custom_aggregate(records, ["method"], reducers, "bytes")
+
+
 def host_requests(records: DataFrame) -> DataFrame:
     """Records per host."""
     return records.groupBy("host").agg(F.count(F.lit(1)).alias("requests"))
@@ -390,6 +407,10 @@ def access_log_host_request_shares(spark: SparkSession, folder: str) -> DataFram
     return host_request_shares(_records(spark, folder))
 
 
+def access_log_method_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    return method_bytes(_records(spark, folder))
+
+
 def access_log_session_counts(spark: SparkSession, folder: str) -> DataFrame:
     return host_visits(_records(spark, folder))
 
@@ -495,6 +516,12 @@ SELECT host, count(*) AS requests, count(*) / sum(count(*)) OVER () AS share
 FROM records GROUP BY host
 """
 
+ACCESS_LOG_METHOD_BYTES_SQL = LOG_RECORDS_SQL + """
+SELECT method, count(*) AS requests, min(bytes) AS min_bytes, max(bytes) AS max_bytes,
+       CAST(sum(bytes) AS BIGINT) AS sum_bytes
+FROM records GROUP BY method
+"""
+
 ACCESS_LOG_SESSION_COUNTS_SQL = LOG_RECORDS_SQL + """,
 gaps AS (
   SELECT host, secs - lag(secs) OVER (PARTITION BY host ORDER BY secs) AS gap

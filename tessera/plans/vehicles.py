@@ -24,7 +24,7 @@ from tessera.functions.text import case_when
 from tessera.operators.aggregates import mean_null_as_zero
 from tessera.operators.filters import filter_bound_not_null
 from tessera.operators.joins import join_pairs, join_semi
-from tessera.operators.ranking import sort_descending
+from tessera.operators.ranking import preview_rows, sort_descending
 from tessera.sources.files import read_table
 
 VEHICLE_COLUMNS = ("id", "price", "brand", "type", "mileage", "color", "date_of_purchase")
@@ -113,6 +113,13 @@ def cheap_car_semi(vehicles: DataFrame, bound: int = CHEAP_BOUND) -> DataFrame:
     return join_semi(vehicles, cheap_cars(vehicles, bound), "id")
 
 
+def top_priced(vehicles: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` most expensive vehicles, the smaller id first among equal
+    prices; vehicles without a price come last.  Planned as a per-partition
+    top-n and a merge, never a sort of the whole fleet."""
+    return preview_rows(vehicles, n, [F.col("price").desc_nulls_last(), F.col("id").asc()])
+
+
 def by_price(vehicles: DataFrame) -> DataFrame:
     """The fleet sorted by price, most expensive first, nulls last."""
     return sort_descending(vehicles, "price")
@@ -171,6 +178,10 @@ def fleet_cheap_car_semi(spark: SparkSession, folder: str) -> DataFrame:
     return cheap_car_semi(_vehicles(spark, folder))
 
 
+def fleet_top_priced(spark: SparkSession, folder: str) -> DataFrame:
+    return top_priced(_vehicles(spark, folder))
+
+
 def fleet_by_price(spark: SparkSession, folder: str) -> DataFrame:
     return by_price(_vehicles(spark, folder))
 
@@ -265,4 +276,6 @@ SELECT {'id': l.id, 'price': l.price, 'brand': l.brand, 'type': l.type, 'mileage
 FROM vehicles l JOIN (SELECT * FROM vehicles WHERE price <= 25000 AND mileage IS NOT NULL) r ON l.id = r.id
 """
 
+VEHICLES_TOP_PRICED_SQL = "SELECT * FROM vehicles ORDER BY price DESC NULLS LAST, id LIMIT 20"
+
 VEHICLES_BY_PRICE_SQL = "SELECT * FROM vehicles ORDER BY price DESC NULLS LAST"

@@ -25,6 +25,7 @@ CASES = [
     (access_log.access_log_host_request_shares, access_log.ACCESS_LOG_HOST_REQUEST_SHARES_SQL),
     (access_log.access_log_daily_traffic, access_log.ACCESS_LOG_DAILY_TRAFFIC_SQL),
     (access_log.access_log_session_counts, access_log.ACCESS_LOG_SESSION_COUNTS_SQL),
+    (access_log.access_log_method_bytes, access_log.ACCESS_LOG_METHOD_BYTES_SQL),
     (pizza.pizza_top_addresses, pizza.TOP_ADDRESSES_SQL),
     (pizza.pizza_top_address_single, pizza.TOP_ADDRESS_SINGLE_SQL),
     (pizza.pizza_address_order_counts, pizza.ADDRESS_ORDER_COUNTS_SQL),
@@ -75,6 +76,7 @@ CASES = [
     (vehicles.fleet_cheap_car_semi, vehicles.CHEAP_CAR_SEMI_SQL),
     (vehicles.fleet_cheap_car_pairs_inner, vehicles.CHEAP_CAR_PAIRS_INNER_SQL),
     (vehicles.fleet_by_price, vehicles.VEHICLES_BY_PRICE_SQL),
+    (vehicles.fleet_top_priced, vehicles.VEHICLES_TOP_PRICED_SQL),
 ]
 
 

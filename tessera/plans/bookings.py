@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.extend import expand_rows
 from tessera.operators.joins import broadcast_if_small, join_residual, join_sort_merge
 from tessera.sources.files import read_table
 
@@ -113,6 +114,40 @@ def cancellation_by_country(bookings: DataFrame, codes: DataFrame) -> DataFrame:
     return grouped.withColumn("cancel_rate", F.col("cancelled") / F.col("bookings"))
 
 
+def arrival_date(bookings: DataFrame):
+    """The arrival date from year, English month name and day of month;
+    null when they do not form a date."""
+    text = F.concat_ws(
+        " ",
+        F.col("arrival_date_year").cast("string"),
+        F.col("arrival_date_month"),
+        F.col("arrival_date_day_of_month").cast("string"),
+    )
+    return F.try_to_date(text, "yyyy MMMM d")
+
+
+def nightly_occupancy(bookings: DataFrame, status: str = "Check-Out") -> DataFrame:
+    """Per hotel and night: rooms occupied and guests staying, from the
+    bookings whose reservation status is exactly ``status`` (stays that
+    took place).  A stay of n nights (weekend plus week nights) occupies the
+    n nights starting on its arrival date; each booking row is one room and
+    brings its adults and children (missing children count as 0).  Every
+    stay is expanded to one row per night and counted with a map-side
+    combined aggregation, so a busy night never gathers its stays in one
+    task."""
+    stays = bookings.where(F.col("reservation_status") == F.lit(status)).select(
+        "hotel",
+        arrival_date(bookings).alias("arrival"),
+        (F.col("stays_in_weekend_nights") + F.col("stays_in_week_nights") + F.lit(1)).alias("__nights_plus_one"),
+        (F.col("adults") + F.coalesce(F.col("children"), F.lit(0))).alias("guests"),
+    ).where(F.col("arrival").isNotNull())
+    nights = expand_rows(stays, "__nights_plus_one", "__night")
+    night = F.date_add(F.col("arrival"), (F.col("__night") - F.lit(1)).cast("int"))
+    return nights.groupBy("hotel", night.alias("night")).agg(
+        F.count(F.lit(1)).alias("rooms"), F.sum("guests").alias("guests")
+    )
+
+
 # --------------------------------------------------------------------------
 # Job entry point and table-level jobs.
 
@@ -158,6 +193,10 @@ def bookings_cancellation_by_country(spark: SparkSession, folder: str) -> DataFr
     return cancellation_by_country(*_inputs(spark, folder))
 
 
+def bookings_nightly_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    return nightly_occupancy(read_table(spark, folder, "hotel_bookings"))
+
+
 def bookings_cancellation_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return cancellation_by_month(*_inputs(spark, folder))
 
@@ -202,3 +241,17 @@ FROM hotel_bookings b JOIN cancel_codes c ON b.is_canceled = c.id
 WHERE c.is_cancelled IN ('yes', 'no')
 GROUP BY b.country
 """
+
+NIGHTLY_OCCUPANCY_SQL = """
+WITH stays AS (
+  SELECT hotel,
+         CAST(try_strptime(arrival_date_year || ' ' || arrival_date_month || ' ' || arrival_date_day_of_month,
+                           '%Y %B %d') AS DATE) AS arrival,
+         stays_in_weekend_nights + stays_in_week_nights AS nights,
+         adults + coalesce(children, 0) AS guests
+  FROM hotel_bookings WHERE reservation_status = 'Check-Out'
+),
+nights AS (SELECT hotel, arrival, guests, unnest(range(nights)) AS k FROM stays WHERE arrival IS NOT NULL)
+SELECT hotel, CAST(arrival + CAST(k AS INTEGER) AS DATE) AS night, count(*) AS rooms, CAST(sum(guests) AS BIGINT) AS guests
+FROM nights GROUP BY 1, 2
+"""

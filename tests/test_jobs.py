@@ -188,3 +188,20 @@ def test_vehicle_laws(spark, tables):
     prices = [r.price for r in vehicles.by_price(v).collect()]
     known = [p for p in prices if p is not None]
     assert known == sorted(known, reverse=True) and prices[len(known):] == [None] * (len(prices) - len(known))
+
+
+def test_nightly_occupancy_edge_rows(spark):
+    # made-up bookings: a two-night stay, a day use (0 nights), a stay with
+    # unknown children, a status with a trailing space and an impossible date
+    cols = ("hotel string, arrival_date_year int, arrival_date_month string, arrival_date_day_of_month int, "
+            "stays_in_weekend_nights int, stays_in_week_nights int, adults int, children int, reservation_status string")
+    rows = [
+        ("H", 2024, "February", 28, 1, 1, 2, 1, "Check-Out"),
+        ("H", 2024, "February", 29, 0, 0, 1, 0, "Check-Out"),
+        ("H", 2024, "February", 29, 0, 1, 2, None, "Check-Out"),
+        ("H", 2024, "February", 29, 0, 1, 5, 0, "Check-Out "),
+        ("H", 2023, "February", 29, 0, 3, 1, 0, "Check-Out"),
+    ]
+    out = bookings.nightly_occupancy(spark.createDataFrame(rows, cols))
+    got = sorted((r.hotel, r.night.isoformat(), r.rooms, r.guests) for r in out.collect())
+    assert got == [("H", "2024-02-28", 1, 3), ("H", "2024-02-29", 2, 5)]

@@ -37,6 +37,7 @@ CASES = [
     (bookings.bookings_cancellation_by_month, bookings.BOOKING_CANCELLATION_BY_MONTH_SQL),
     (bookings.bookings_lead_time_by_segment, bookings.BOOKING_LEAD_TIME_BY_SEGMENT_SQL),
     (bookings.bookings_cancellation_by_country, bookings.BOOKING_CANCELLATION_BY_COUNTRY_SQL),
+    (bookings.bookings_nightly_occupancy, bookings.NIGHTLY_OCCUPANCY_SQL),
     (bookings.bookings_mismatches_in_join, bookings.BOOKING_MISMATCHES_SQL),
     (bookings.bookings_mismatches_merge, bookings.BOOKING_MISMATCHES_SQL),
     (produce.produce_region_count, produce.PRODUCE_REGION_COUNT_SQL),

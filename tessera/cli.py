@@ -38,7 +38,7 @@ def _read(spark: SparkSession, path: str, fmt: str) -> DataFrame:
 
 
 def run(argv: list[str], spark: SparkSession | None = None) -> None:
-    from tessera.plans import access_log, bookings, catalog, pizza, produce, products, staff, stores, vehicles
+    from tessera.plans import access_log, bookings, catalog, pizza, produce, products, staff, stocks, stores, vehicles
 
     parser = argparse.ArgumentParser(prog="tessera")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -54,6 +54,9 @@ def run(argv: list[str], spark: SparkSession | None = None) -> None:
     cmd("top-addresses", ("--input", req), ("--output", req), ("--format", fmt))
     cmd("top-address-single", ("--input", req), ("--output", req), ("--format", fmt))
     cmd("booking-mismatches", ("--bookings", req), ("--codes", req), ("--output", req), ("--format", fmt))
+    cmd("booking-report", ("--bookings", req), ("--codes", req), ("--output", req), ("--format", fmt))
+    cmd("stock-report", ("--input", req), ("--output", req), ("--format", fmt))
+    cmd("fleet-report", ("--input", req), ("--output", req), ("--format", fmt), ("--top", {"type": int, "default": 20}))
     cmd("log-report", ("--input", req), ("--output", req), ("--format", {"default": "text", "choices": ["text", "parquet"]}),
         ("--no-header", {"action": "store_true"}))
     cmd("log-ingest", ("--input", req), ("--target", req), ("--format", {"default": "text", "choices": ["text", "parquet"]}),
@@ -84,6 +87,42 @@ def run(argv: list[str], spark: SparkSession | None = None) -> None:
     elif c == "booking-mismatches":
         mismatches, count = bookings.run_booking_mismatches(spark, args.bookings, args.codes, args.format)
         _write_all({"mismatches": mismatches, "mismatch_count": count}, args.output)
+    elif c == "booking-report":
+        booked, codes = _read(spark, args.bookings, args.format), _read(spark, args.codes, args.format)
+        _write_all(
+            {
+                "unknown_codes": bookings.unknown_codes(booked, codes),
+                "cancellation_by_month": bookings.cancellation_by_month(booked, codes),
+                "cancellation_by_country": bookings.cancellation_by_country(booked, codes),
+                "lead_time_by_segment": bookings.lead_time_by_segment(booked, codes),
+                "nightly_occupancy": bookings.nightly_occupancy(booked),
+            },
+            args.output,
+        )
+    elif c == "stock-report":
+        quotes = _read(spark, args.input, args.format)
+        _write_all(
+            {
+                "yearly_low": stocks.yearly_low(quotes),
+                "close_rank": stocks.close_rank_by_year(quotes),
+                "close_row_number": stocks.close_row_number_by_year(quotes),
+                "close_dense_rank": stocks.close_dense_rank_by_year(quotes),
+                "year_end_close": stocks.year_end_close(quotes),
+                "monthly_close_range": stocks.monthly_close_range(quotes),
+            },
+            args.output,
+        )
+    elif c == "fleet-report":
+        fleet = _read(spark, args.input, args.format)
+        _write_all(
+            {
+                "mean_mileage": vehicles.fleet_mean(fleet),
+                "purchase_date_forms": vehicles.purchase_date_forms(fleet),
+                "unparsed_dates": vehicles.unparsed_dates(fleet),
+                "top_priced": vehicles.top_priced(fleet, args.top),
+            },
+            args.output,
+        )
     elif c == "log-report":
         lines = access_log.load_log(spark, args.input, args.format, has_header=not args.no_header)
         records = access_log.log_records(lines)
@@ -95,7 +134,11 @@ def run(argv: list[str], spark: SparkSession | None = None) -> None:
                 "response_counts": access_log.response_counts(records),
                 "bytes_summary": access_log.bytes_summary(records),
                 "hourly_traffic": access_log.hourly_traffic(records),
+                "daily_traffic": access_log.daily_traffic(records),
                 "top_hosts": access_log.top_hosts(records),
+                "host_request_shares": access_log.host_request_shares(records),
+                "host_visits": access_log.host_visits(records),
+                "method_bytes": access_log.method_bytes(records),
             },
             args.output,
         )

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera import cli
-from tessera.plans import access_log, catalog, pizza
+from tessera.plans import access_log, bookings, catalog, pizza, stocks
 from tessera.sources import files
 from tests.conftest import rows_of
 
@@ -76,6 +76,22 @@ def test_command_line_jobs(spark, tables, scratch):
     assert spark.read.parquet(f"{scratch}/pos").count() > 0
 
 
+def test_command_line_reports(spark, tables, scratch):
+    cli.run(["booking-report", "--bookings", f"{tables}/hotel_bookings.parquet", "--codes",
+             f"{tables}/cancel_codes.parquet", "--output", f"{scratch}/bookings"], spark)
+    booked = spark.read.parquet(f"{tables}/hotel_bookings.parquet")
+    occupancy = spark.read.parquet(f"{scratch}/bookings/nightly_occupancy")
+    assert rows_of(occupancy.collect()) == rows_of(bookings.nightly_occupancy(booked).collect())
+    cli.run(["stock-report", "--input", f"{tables}/stock_prices.parquet", "--output", f"{scratch}/stocks"], spark)
+    quotes = spark.read.parquet(f"{tables}/stock_prices.parquet")
+    ended = spark.read.parquet(f"{scratch}/stocks/year_end_close")
+    assert rows_of(ended.collect()) == rows_of(stocks.year_end_close(quotes).collect())
+    cli.run(["fleet-report", "--input", f"{tables}/vehicles.parquet", "--output", f"{scratch}/fleet", "--top", "5"], spark)
+    assert spark.read.parquet(f"{scratch}/fleet/top_priced").count() == 5
+    forms = spark.read.parquet(f"{scratch}/fleet/purchase_date_forms").agg(F.sum("vehicles")).first()[0]
+    assert forms == spark.read.parquet(f"{tables}/vehicles.parquet").count()
+
+
 def test_command_line_stream(spark, tables, scratch):
     src = f"{scratch}/incoming"
     spark.read.parquet(f"{tables}/product_feed.parquet").select("line").repartition(3).write.text(src)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import sys
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -124,24 +125,11 @@ def run(argv: list[str], spark: SparkSession | None = None) -> None:
             args.output,
         )
     elif c == "log-report":
+        from tessera.session import work_path
+
         lines = access_log.load_log(spark, args.input, args.format, has_header=not args.no_header)
-        records = access_log.log_records(lines)
-        _write_all(
-            {
-                "parse_outcomes": access_log.parse_outcomes(lines),
-                "rejects": access_log.log_rejects(lines),
-                "unparsed_responses": access_log.unparsed_responses(lines),
-                "response_counts": access_log.response_counts(records),
-                "bytes_summary": access_log.bytes_summary(records),
-                "hourly_traffic": access_log.hourly_traffic(records),
-                "daily_traffic": access_log.daily_traffic(records),
-                "top_hosts": access_log.top_hosts(records),
-                "host_request_shares": access_log.host_request_shares(records),
-                "host_visits": access_log.host_visits(records),
-                "method_bytes": access_log.method_bytes(records),
-            },
-            args.output,
-        )
+        staging = work_path(spark, "log_report", uuid.uuid4().hex)
+        _write_all(access_log.log_report(spark, lines, staging), args.output)
     elif c == "log-ingest":
         lines = access_log.load_log(spark, args.input, args.format, has_header=False)
         header = None if args.no_header else access_log.LOG_HEADER

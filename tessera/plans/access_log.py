@@ -276,6 +276,39 @@ def bytes_per_partition(records: DataFrame, n: int) -> DataFrame:
     return map_partitions(spread, summarise, "rows bigint, bytes_sum bigint")
 
 
+# --------------------------------------------------------------------------
+# All reports from one parse
+
+
+def log_report(spark: SparkSession, lines: DataFrame, staging: str, header: str | None = LOG_HEADER) -> dict[str, DataFrame]:
+    """Every log report, parsing the lines once.
+
+    The classified lines are written as Parquet below ``staging`` (a folder
+    the caller owns, e.g. below the shared checkpoint folder), keeping the
+    raw text only for rejected lines.  Each report then reads just the
+    columns it needs from that table, with the well-formed flag pushed into
+    the scan, instead of splitting the raw text again."""
+    parsed = classify_log_lines(lines, "line", header)
+    parsed.withColumn("line", F.when(~F.col("well_formed"), F.col("line"))).write.mode("overwrite").parquet(staging)
+    staged = spark.read.parquet(staging)
+    records = staged.where(F.col("well_formed")).select(*RECORD_COLUMNS)
+    return {
+        "parse_outcomes": parse_outcome_counts(staged, F.col("well_formed")),
+        "rejects": staged.where(~F.col("well_formed")).select("line"),
+        "unparsed_responses": staged.where(F.col("well_formed") & F.col("response").isNull()).select(
+            "host", "time", "method", "url", "response_text", "bytes"
+        ),
+        "response_counts": response_counts(records),
+        "bytes_summary": bytes_summary(records),
+        "hourly_traffic": hourly_traffic(records),
+        "daily_traffic": daily_traffic(records),
+        "top_hosts": top_hosts(records),
+        "host_request_shares": host_request_shares(records),
+        "host_visits": host_visits(records),
+        "method_bytes": method_bytes(records),
+    }
+
+
 # --------------------------------------------------------------------------
 # Ingest
 

@@ -205,3 +205,21 @@ def test_nightly_occupancy_edge_rows(spark):
     out = bookings.nightly_occupancy(spark.createDataFrame(rows, cols))
     got = sorted((r.hotel, r.night.isoformat(), r.rooms, r.guests) for r in out.collect())
     assert got == [("H", "2024-02-28", 1, 3), ("H", "2024-02-29", 2, 5)]
+
+
+def test_log_report_parses_once_and_matches_each_job(spark, tables, scratch):
+    lines = access_log.load_log(spark, f"{tables}/access_log.parquet")
+    report = access_log.log_report(spark, lines, f"{scratch}/staged")
+    records = access_log.log_records(lines)
+    direct = {
+        "parse_outcomes": access_log.parse_outcomes(lines),
+        "rejects": access_log.log_rejects(lines),
+        "unparsed_responses": access_log.unparsed_responses(lines),
+        "response_counts": access_log.response_counts(records),
+        "daily_traffic": access_log.daily_traffic(records),
+        "host_visits": access_log.host_visits(records),
+    }
+    for name, df in direct.items():
+        assert rows_of(report[name].collect()) == rows_of(df.collect()), name
+    plan = report["host_visits"]._jdf.queryExecution().executedPlan().toString()
+    assert "split(" not in plan

@@ -13,24 +13,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.joins import join_composite
+
 
 def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
 
 
-def window_counts(
+def attach_counts(
     df: DataFrame, id_col: str, fine: Sequence[str], coarse: Sequence[str], names: tuple[str, str] = ("cnt_fine", "cnt_coarse")
 ) -> DataFrame:
-    """Attach counts of non-null ids at two nested grains to every row.
-
-    For per-group totals over large tables prefer ``groupBy`` and a join
-    (as the order-count jobs do); this keeps the row-level shape."""
-    return df.withColumns(
-        {
-            names[0]: F.count(id_col).over(Window.partitionBy(*fine)),
-            names[1]: F.count(id_col).over(Window.partitionBy(*coarse)),
-        }
-    )
+    """Attach counts of non-null ids at two nested grains to every row:
+    per ``fine`` keys and per ``coarse`` keys (a subset of ``fine``).  Null
+    keys form groups of their own.
+
+    Written as aggregations joined back rather than as windows: ids are
+    counted once per fine group with map-side combining, the coarse counts
+    are summed from those, and both are joined to the rows on the fine keys.
+    A window partitioned by the coarse keys would put each coarse group, for
+    example a whole order type, in one task."""
+    if not set(coarse) <= set(fine):
+        raise ValueError("coarse keys must be a subset of the fine keys")
+    fine_counts = df.groupBy(*fine).agg(F.count(id_col).alias(names[0]))
+    coarse_counts = fine_counts.groupBy(*coarse).agg(F.sum(names[0]).alias(names[1]))
+    counts = join_composite(fine_counts, coarse_counts, list(coarse))
+    return join_composite(df, counts, list(fine))
 
 
 def attach_global(df: DataFrame, aggregates: dict[str, Column]) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.checks import require_columns, require_rows
+from tessera.operators.ranking import attach_counts
 from tessera.session import materialize, path_token, work_path
 from tessera.sources.files import read_table, write_csv
 
@@ -73,6 +74,14 @@ def top_address_single(orders: DataFrame) -> DataFrame:
     ).select("order_type", "orders_total", "best.address_id", "best.orders_cnt")
 
 
+def orders_with_counts(orders: DataFrame) -> DataFrame:
+    """Every order row with ``orders_cnt``, the orders of its (order_type,
+    address_id) pair, and ``orders_total``, the orders of its order type
+    (rows with an order id; null keys are groups of their own).  Lets a
+    reader see each order next to how busy its address and type are."""
+    return attach_counts(orders, "order_id", KEYS, ["order_type"], names=("orders_cnt", "orders_total"))
+
+
 def dedup_orders(orders: DataFrame) -> DataFrame:
     """The order table without repeated rows (null equals null)."""
     return orders.distinct()
@@ -138,6 +147,10 @@ def pizza_address_order_counts(spark: SparkSession, folder: str) -> DataFrame:
     return address_order_counts(_orders(spark, folder))
 
 
+def pizza_orders_with_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return orders_with_counts(_orders(spark, folder))
+
+
 def pizza_orders_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return dedup_orders(_orders(spark, folder))
 
@@ -180,6 +193,12 @@ SELECT order_type, orders_total, address_id, orders_cnt FROM (
 ) WHERE rn = 1
 """
 
+ORDERS_WITH_COUNTS_SQL = """
+SELECT *, count(order_id) OVER (PARTITION BY order_type, address_id) AS orders_cnt,
+       count(order_id) OVER (PARTITION BY order_type) AS orders_total
+FROM pizza_orders
+"""
+
 PIZZA_ORDERS_DEDUP_SQL = "SELECT DISTINCT order_id, order_type, address_id, order_ts FROM pizza_orders"
 
 PIZZA_ORDERS_DAILY_SQL = """

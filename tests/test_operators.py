@@ -173,8 +173,9 @@ def test_ranking(spark):
     assert ranking.attach_global_max(df, "v", "mx").first().mx == 9.0
     assert [x.v for x in ranking.sort_descending(df, "v").collect()] == [9.0, 5.0, 3.0, 3.0, 1.0]
     assert [x.id for x in ranking.preview_rows(df, 2, [F.col("id")]).collect()] == [1, 2]
-    w = ranking.window_counts(df, "id", ["t", "y"], ["t"])
+    w = ranking.attach_counts(df, "id", ["t", "y"], ["t"])
     assert {x.id: (x.cnt_fine, x.cnt_coarse) for x in w.collect()}[1] == (3, 4)
+    assert w.count() == df.count() and w.columns == df.columns + ["cnt_fine", "cnt_coarse"]
     assert [x.id for x in ranking.rows_matching_argmax(df, df, [F.col("v").desc()], "t").collect()] == [5]
     assert sorted(x.id for x in ranking.rows_matching_argmax(df, df, [F.col("v")], "t").collect()) == [1, 2, 3, 4]
 

@@ -30,6 +30,7 @@ CASES = [
     (pizza.pizza_top_address_single, pizza.TOP_ADDRESS_SINGLE_SQL),
     (pizza.pizza_address_order_counts, pizza.ADDRESS_ORDER_COUNTS_SQL),
     (pizza.pizza_orders_dedup, pizza.PIZZA_ORDERS_DEDUP_SQL),
+    (pizza.pizza_orders_with_counts, pizza.ORDERS_WITH_COUNTS_SQL),
     (pizza.pizza_orders_daily, pizza.PIZZA_ORDERS_DAILY_SQL),
     (bookings.bookings_mismatches, bookings.BOOKING_MISMATCHES_SQL),
     (bookings.bookings_mismatch_count, bookings.BOOKING_MISMATCH_COUNT_SQL),

@@ -35,6 +35,18 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([require_checkpoint_root(spark), "tessera", *parts])
 
 
+def remove_work_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library made below its work area (see
+    :func:`work_path`) in the same run, such as staged intermediate data.
+    Refuses any path outside that area."""
+    root = work_path(spark) + "/"
+    if not path.startswith(root) or len(path) <= len(root):
+        raise ValueError(f"{path} is not below the work folder {root}")
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def path_token(*values: str) -> str:
     """A short stable token naming state that belongs to the given inputs."""
     digest = hashlib.sha1("\x1f".join(values).encode("utf-8")).hexdigest()

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from tessera import cli
 from tessera.plans import access_log, bookings, catalog, pizza, stocks
+from tessera.session import remove_work_folder, work_path
 from tessera.sources import files
 from tests.conftest import rows_of
 
@@ -65,7 +68,14 @@ def test_parquet_table_round_trip(spark, tables, scratch):
 def test_command_line_jobs(spark, tables, scratch):
     cli.run(["top-addresses", "--input", f"{tables}/pizza_orders.parquet", "--output", f"{scratch}/top"], spark)
     assert spark.read.csv(f"{scratch}/top", header=True).count() > 0
+    staged = work_path(spark, "log_report").removeprefix("file:")
+
+    def staged_folders():
+        return set(os.listdir(staged)) if os.path.isdir(staged) else set()
+
+    before = staged_folders()
     cli.run(["log-report", "--input", f"{tables}/access_log.parquet", "--format", "parquet", "--output", f"{scratch}/log"], spark)
+    assert staged_folders() <= before
     counts = spark.read.parquet(f"{scratch}/log/response_counts")
     lines = spark.read.parquet(f"{tables}/access_log.parquet")
     assert rows_of(counts.collect()) == rows_of(access_log.response_counts(access_log.log_records(lines)).collect())
@@ -102,3 +112,14 @@ def test_command_line_stream(spark, tables, scratch):
     from tessera.plans.products import product_records
 
     assert rows_of(records_view(spark, f"{scratch}/out/tables").collect()) == rows_of(product_records(feed).collect())
+
+
+def test_work_folder_removal_stays_inside_the_work_area(spark, scratch):
+    inside = work_path(spark, "staging_test")
+    spark.range(3).write.parquet(inside)
+    remove_work_folder(spark, inside)
+    assert not os.path.exists(inside.removeprefix("file:"))
+    with pytest.raises(ValueError):
+        remove_work_folder(spark, scratch)
+    with pytest.raises(ValueError):
+        remove_work_folder(spark, work_path(spark))

@@ -25,6 +25,7 @@ from tessera.operators.aggregates import mean_null_as_zero
 from tessera.operators.filters import filter_bound_not_null
 from tessera.operators.joins import join_pairs, join_semi
 from tessera.operators.ranking import preview_rows, sort_descending
+from tessera.operators.shaping import reshape_struct
 from tessera.sources.files import read_table
 
 VEHICLE_COLUMNS = ("id", "price", "brand", "type", "mileage", "color", "date_of_purchase")
@@ -108,6 +109,12 @@ def cheap_car_pairs_inner(vehicles: DataFrame, bound: int = CHEAP_BOUND) -> Data
     return join_pairs(vehicles, cheap_cars(vehicles, bound), "id", how="inner")
 
 
+def cheap_car_pairs_trimmed(vehicles: DataFrame, bound: int = CHEAP_BOUND) -> DataFrame:
+    """The inner record pairs with the id dropped from the cheap vehicle's
+    record, since it repeats the id of the record it is paired with."""
+    return reshape_struct(cheap_car_pairs_inner(vehicles, bound), "_2", ["id"])
+
+
 def cheap_car_semi(vehicles: DataFrame, bound: int = CHEAP_BOUND) -> DataFrame:
     """Vehicle rows whose id belongs to a cheap vehicle, each once."""
     return join_semi(vehicles, cheap_cars(vehicles, bound), "id")
@@ -174,6 +181,10 @@ def fleet_cheap_car_pairs_inner(spark: SparkSession, folder: str) -> DataFrame:
     return cheap_car_pairs_inner(_vehicles(spark, folder))
 
 
+def fleet_cheap_car_pairs_trimmed(spark: SparkSession, folder: str) -> DataFrame:
+    return cheap_car_pairs_trimmed(_vehicles(spark, folder))
+
+
 def fleet_cheap_car_semi(spark: SparkSession, folder: str) -> DataFrame:
     return cheap_car_semi(_vehicles(spark, folder))
 
@@ -276,6 +287,14 @@ SELECT {'id': l.id, 'price': l.price, 'brand': l.brand, 'type': l.type, 'mileage
 FROM vehicles l JOIN (SELECT * FROM vehicles WHERE price <= 25000 AND mileage IS NOT NULL) r ON l.id = r.id
 """
 
+CHEAP_CAR_PAIRS_TRIMMED_SQL = """
+SELECT {'id': l.id, 'price': l.price, 'brand': l.brand, 'type': l.type, 'mileage': l.mileage,
+        'color': l.color, 'date_of_purchase': l.date_of_purchase} AS _1,
+       {'price': r.price, 'brand': r.brand, 'type': r.type, 'mileage': r.mileage,
+        'color': r.color, 'date_of_purchase': r.date_of_purchase} AS _2
+FROM vehicles l JOIN (SELECT * FROM vehicles WHERE price <= 25000 AND mileage IS NOT NULL) r ON l.id = r.id
+"""
+
 VEHICLES_TOP_PRICED_SQL = "SELECT * FROM vehicles ORDER BY price DESC NULLS LAST, id LIMIT 20"
 
 VEHICLES_BY_PRICE_SQL = "SELECT * FROM vehicles ORDER BY price DESC NULLS LAST"

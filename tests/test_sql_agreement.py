@@ -77,6 +77,7 @@ CASES = [
     (vehicles.fleet_cheap_car_pairs, vehicles.CHEAP_CAR_PAIRS_SQL),
     (vehicles.fleet_cheap_car_semi, vehicles.CHEAP_CAR_SEMI_SQL),
     (vehicles.fleet_cheap_car_pairs_inner, vehicles.CHEAP_CAR_PAIRS_INNER_SQL),
+    (vehicles.fleet_cheap_car_pairs_trimmed, vehicles.CHEAP_CAR_PAIRS_TRIMMED_SQL),
     (vehicles.fleet_by_price, vehicles.VEHICLES_BY_PRICE_SQL),
     (vehicles.fleet_top_priced, vehicles.VEHICLES_TOP_PRICED_SQL),
 ]

@@ -1,33 +1,66 @@
-"""Daily stock quotes: yearly lows and close ranks within each ticker-year.
-
-Groups are (ticker, calendar year), a few hundred quotes each, so the rank
-window partitions well.  The yearly low is an aggregate (``min_by``) rather
-than a window, so only one candidate per group and input partition is
-shuffled.
+"""Daily stock quotes: yearly lows, close ranks and year-end closes within
+each ticker-year, and monthly close ranges.
+
+Windows run per (ticker, calendar year).  Ranks and year-end closes are
+computed over distinct quotes (copies of a quote collapsed and counted
+first, see :func:`distinct_closes`), so a window group holds at most a
+year of trading days, and are joined back to every row.  The yearly low is
+an aggregate (``min_by``) rather than a window, so only one candidate per
+group and input partition is shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.aggregates import group_argmin
-from tessera.operators.ranking import window_dense_rank, window_last_value, window_rank, window_row_number
+from tessera.operators.ranking import window_dense_rank, window_last_value, window_row_number
 from tessera.sources.files import read_table
 
 QUOTE_COLUMNS = ("ticker", "date", "open", "high", "low", "close", "adj_close", "volume")
 
 
+def _known_closes(quotes: DataFrame) -> DataFrame:
+    return quotes.where(F.col("close").isNotNull()).withColumn("year", F.year("date"))
+
+
+def distinct_closes(quotes: DataFrame) -> DataFrame:
+    """One row per ticker, date and known close, with ``__copies``, the
+    number of quote rows it stands for, and the calendar ``year``.
+
+    Rows equal in ticker and date are copies, so this leaves one row per
+    trading day.  The copies collapse in a map-side combined aggregation, so
+    a window over the result holds at most a year of days per task however
+    many copies a quote has."""
+    known = quotes.where(F.col("close").isNotNull())
+    return known.groupBy("ticker", "date", "close").agg(F.count(F.lit(1)).alias("__copies")).withColumn(
+        "year", F.year("date")
+    )
+
+
+def _onto_quotes(quotes: DataFrame, per_close: DataFrame, columns: list[str]) -> DataFrame:
+    """Every quote row with a known close, with ``columns`` computed per
+    ticker, date and close.  An equi-join, so adaptive execution can split
+    the rows of a much-copied quote over several tasks."""
+    known = _known_closes(quotes)
+    figures = per_close.select("ticker", "date", "close", *columns)
+    return known.join(figures, ["ticker", "date", "close"], "inner").select(*known.columns, *columns)
+
+
 def close_rank_by_year(quotes: DataFrame, ascending: bool = True) -> DataFrame:
     """Each quote with a known close, its calendar year and the rank of its
-    close within ticker and year (1 = lowest by default), gaps after ties."""
-    order = F.col("close").asc() if ascending else F.col("close").desc()
-    with_year = quotes.where(F.col("close").isNotNull()).withColumn("year", F.year("date"))
-    return window_rank(with_year, ["ticker", "year"], [order], "rank")
+    close within ticker and year (1 = lowest by default), gaps after ties:
+    1 plus the number of quote rows, copies included, with a lower close.
 
-
-def _known_closes(quotes: DataFrame) -> DataFrame:
-    return quotes.where(F.col("close").isNotNull()).withColumn("year", F.year("date"))
+    Ranked over :func:`distinct_closes`: the rows up to and including a
+    close, minus those sharing it, weighted by their copies."""
+    order = F.col("close").asc() if ascending else F.col("close").desc()
+    upto = Window.partitionBy("ticker", "year").orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    peers = Window.partitionBy("ticker", "year", "close")
+    rank = F.sum("__copies").over(upto) - F.sum("__copies").over(peers) + F.lit(1)
+    ranked = distinct_closes(quotes).withColumn("rank", rank.cast("int"))
+    return _onto_quotes(quotes, ranked, ["rank"])
 
 
 def close_row_number_by_year(quotes: DataFrame) -> DataFrame:
@@ -42,7 +75,8 @@ def close_dense_rank_by_year(quotes: DataFrame) -> DataFrame:
     """Each quote with a known close and the dense rank of its close within
     its ticker and calendar year, highest first; equal closes share a rank
     and the next close takes the next rank."""
-    return window_dense_rank(_known_closes(quotes), ["ticker", "year"], [F.col("close").desc()], "dense_rank")
+    ranked = window_dense_rank(distinct_closes(quotes), ["ticker", "year"], [F.col("close").desc()], "dense_rank")
+    return _onto_quotes(quotes, ranked, ["dense_rank"])
 
 
 def year_end_close(quotes: DataFrame) -> DataFrame:
@@ -50,9 +84,10 @@ def year_end_close(quotes: DataFrame) -> DataFrame:
     that calendar year (the last value of a frame running from the quote's
     date to the end of the year), and the return from the quote's close to
     it (null when the close is 0)."""
-    ended = window_last_value(
-        _known_closes(quotes), ["ticker", "year"], [F.col("date").asc()], "close", "year_end_close"
+    last = window_last_value(
+        distinct_closes(quotes), ["ticker", "year"], [F.col("date").asc()], "close", "year_end_close"
     )
+    ended = _onto_quotes(quotes, last, ["year_end_close"])
     return ended.withColumn(
         "return_to_year_end",
         F.when(F.col("close") != 0, F.col("year_end_close") / F.col("close") - F.lit(1.0)),

@@ -116,3 +116,27 @@ def test_sessions_match_python(spark, rows, gap):
     df = spark.createDataFrame(rows, "k string, t bigint")
     got = sorted((tuple(r) for r in count_sessions(df, "k", "t", gap).collect()), key=repr)
     assert got == python_sessions(rows, gap)
+
+
+def test_close_ranks_count_every_copy(spark):
+    # one quote copied many times, equal closes on different days, a null close
+    from tessera.plans import stocks
+
+    base = [("T", dt.date(2020, 1, d), 1.0, 1.0, 1.0, c, 1.0, 10) for d, c in ((2, 5.0), (3, 3.0), (6, 3.0), (7, 4.0))]
+    rows = base + [base[2]] * 40 + [("T", dt.date(2020, 1, 8), 1.0, 1.0, 1.0, None, 1.0, 10)]
+    rows += [("T", dt.date(2021, 1, 4), 1.0, 1.0, 1.0, 2.0, 1.0, 10)]
+    schema = "ticker string, date date, open double, high double, low double, close double, adj_close double, volume bigint"
+    quotes = spark.createDataFrame(rows, schema)
+    known = [r for r in rows if r[5] is not None]
+
+    def rank(r):
+        return 1 + sum(1 for o in known if o[0] == r[0] and o[1].year == r[1].year and o[5] < r[5])
+
+    want = sorted((r[1], r[5], rank(r)) for r in known)
+    got = sorted((r.date, r.close, r.rank) for r in stocks.close_rank_by_year(quotes).collect())
+    assert got == want
+    dense = {(r.date, r.dense_rank) for r in stocks.close_dense_rank_by_year(quotes).collect()}
+    assert dense == {(dt.date(2020, 1, 2), 1), (dt.date(2020, 1, 7), 2), (dt.date(2020, 1, 3), 3),
+                     (dt.date(2020, 1, 6), 3), (dt.date(2021, 1, 4), 1)}
+    ends = stocks.year_end_close(quotes).collect()
+    assert len(ends) == len(known) and {r.year_end_close for r in ends if r.year == 2020} == {4.0}

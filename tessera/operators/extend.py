@@ -44,6 +44,26 @@ def expand_rows(df: DataFrame, n: str, name: str = "value") -> DataFrame:
     return df.where(F.col(n) > 1).select("*", F.explode(seq).alias(name))
 
 
+def repeat_rows(df: DataFrame, copies: str, name: str = "copy", chunk: int = 1_000_000) -> DataFrame:
+    """Each row ``copies`` times (none when it is below 1), numbered by
+    ``name`` = 0 .. copies-1.
+
+    Rows with at most ``chunk`` copies expand where they are.  A row with
+    more is first cut into chunks of ``chunk`` copies and the chunks are
+    spread over tasks by hash before expanding, so no task builds an array
+    longer than ``chunk`` or writes every copy of one row."""
+    n = F.col(copies).cast("bigint")
+    zero = F.lit(0).cast("bigint")
+    size = F.lit(chunk).cast("bigint")
+    small = df.where((n > 0) & (n <= size)).withColumn(name, F.explode(F.sequence(zero, n - 1)))
+    big = df.where(n > size).withColumn("__chunk", F.explode(F.sequence(zero, F.floor((n - 1) / size))))
+    spread = big.repartition(*[F.col(c) for c in df.columns], F.col("__chunk"))
+    first = F.col("__chunk") * size
+    last = F.least(first + size, n) - 1
+    expanded = spread.withColumn(name, F.explode(F.sequence(first, last))).drop("__chunk")
+    return small.unionByName(expanded)
+
+
 def map_partitions(
     df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema
 ) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.aggregates import group_argmin
-from tessera.operators.ranking import window_dense_rank, window_last_value, window_row_number
+from tessera.operators.extend import repeat_rows
+from tessera.operators.ranking import window_dense_rank, window_last_value
 from tessera.sources.files import read_table
 
 QUOTE_COLUMNS = ("ticker", "date", "open", "high", "low", "close", "adj_close", "volume")
@@ -66,9 +67,20 @@ def close_rank_by_year(quotes: DataFrame, ascending: bool = True) -> DataFrame:
 def close_row_number_by_year(quotes: DataFrame) -> DataFrame:
     """Each quote with a known close, numbered 1, 2, ... within its ticker
     and calendar year by close, lowest first, the earlier date first among
-    equal closes.  Repeated quotes get consecutive numbers."""
-    order = [F.col("close").asc(), F.col("date").asc()]
-    return window_row_number(_known_closes(quotes), ["ticker", "year"], order, "row_number")
+    equal closes.  Repeated quotes get consecutive numbers.
+
+    Copies are collapsed and counted first; a running sum of copies over
+    the distinct quotes of a ticker-year gives each quote its last number,
+    and :func:`repeat_rows` writes the copies back out, each with its own
+    number, without gathering them in one task."""
+    known = _known_closes(quotes)
+    distinct = known.groupBy(*known.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    order = [F.col("close").asc(), F.col("date").asc()] + [F.col(c).asc() for c in known.columns if c not in ("close", "date")]
+    upto = Window.partitionBy("ticker", "year").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ended = distinct.withColumn("__last", F.sum("__copies").over(upto))
+    copies = repeat_rows(ended, "__copies", "__copy")
+    number = F.col("__last") - F.col("__copies") + F.lit(1) + F.col("__copy")
+    return copies.select(*known.columns, number.cast("int").alias("row_number"))
 
 
 def close_dense_rank_by_year(quotes: DataFrame) -> DataFrame:

@@ -140,3 +140,8 @@ def test_close_ranks_count_every_copy(spark):
                      (dt.date(2020, 1, 6), 3), (dt.date(2021, 1, 4), 1)}
     ends = stocks.year_end_close(quotes).collect()
     assert len(ends) == len(known) and {r.year_end_close for r in ends if r.year == 2020} == {4.0}
+    ordered = sorted((r for r in known if r[1].year == 2020), key=lambda r: (r[5], r[1]))
+    want_numbers = sorted((r[1], r[5], i + 1) for i, r in enumerate(ordered))
+    numbered = stocks.close_row_number_by_year(quotes).collect()
+    assert sorted((r.date, r.close, r.row_number) for r in numbered if r.year == 2020) == want_numbers
+    assert [(r.date, r.row_number) for r in numbered if r.year == 2021] == [(dt.date(2021, 1, 4), 1)]

@@ -211,3 +211,11 @@ def test_layout_preserves_rows(spark):
     assert layout.shrink_partitions(spread, 10).rdd.getNumPartitions() == 4
     sums = layout.partition_sums(spark.range(1, 9, numPartitions=4), "id").collect()
     assert sorted(r["sum"] for r in sums) == [3, 7, 11, 15]
+
+
+def test_repeat_rows_numbers_every_copy(spark):
+    df = spark.createDataFrame([("a", 3), ("b", 0), ("c", 1), ("d", 5), ("e", None)], "k string, n bigint")
+    out = extend.repeat_rows(df, "n", chunk=2).collect()
+    got = sorted((r.k, r.copy) for r in out)
+    assert got == [("a", 0), ("a", 1), ("a", 2), ("c", 0)] + [("d", i) for i in range(5)]
+    assert extend.repeat_rows(df, "n").count() == 9

@@ -1,10 +1,10 @@
 """Daily stock quotes: yearly lows, close ranks and year-end closes within
 each ticker-year, and monthly close ranges.
 
-Windows run per (ticker, calendar year).  Ranks and year-end closes are
-computed over distinct quotes (copies of a quote collapsed and counted
-first, see :func:`distinct_closes`), so a window group holds at most a
-year of trading days, and are joined back to every row.  The yearly low is
+Windows run per (ticker, calendar year) over distinct quotes (copies of a
+quote collapsed and counted first, see :func:`distinct_quotes`), so a
+window group holds at most a year of trading days; the results are written
+back out once per copy.  The yearly low is
 an aggregate (``min_by``) rather than a window, so only one candidate per
 group and input partition is shuffled.
 """
@@ -26,27 +26,23 @@ def _known_closes(quotes: DataFrame) -> DataFrame:
     return quotes.where(F.col("close").isNotNull()).withColumn("year", F.year("date"))
 
 
-def distinct_closes(quotes: DataFrame) -> DataFrame:
-    """One row per ticker, date and known close, with ``__copies``, the
-    number of quote rows it stands for, and the calendar ``year``.
+def distinct_quotes(quotes: DataFrame) -> DataFrame:
+    """One row per distinct quote with a known close, its calendar ``year``
+    and ``__copies``, the number of rows it stands for.
 
     Rows equal in ticker and date are copies, so this leaves one row per
     trading day.  The copies collapse in a map-side combined aggregation, so
     a window over the result holds at most a year of days per task however
     many copies a quote has."""
-    known = quotes.where(F.col("close").isNotNull())
-    return known.groupBy("ticker", "date", "close").agg(F.count(F.lit(1)).alias("__copies")).withColumn(
-        "year", F.year("date")
-    )
+    known = _known_closes(quotes)
+    return known.groupBy(*known.columns).agg(F.count(F.lit(1)).alias("__copies"))
 
 
-def _onto_quotes(quotes: DataFrame, per_close: DataFrame, columns: list[str]) -> DataFrame:
-    """Every quote row with a known close, with ``columns`` computed per
-    ticker, date and close.  An equi-join, so adaptive execution can split
-    the rows of a much-copied quote over several tasks."""
-    known = _known_closes(quotes)
-    figures = per_close.select("ticker", "date", "close", *columns)
-    return known.join(figures, ["ticker", "date", "close"], "inner").select(*known.columns, *columns)
+def _every_copy(per_quote: DataFrame, columns: list[str]) -> DataFrame:
+    """Each distinct quote written out once per copy with ``columns``
+    (see :func:`repeat_rows`), in the input's column order plus ``year``."""
+    quote_columns = [c for c in per_quote.columns if c != "__copies" and c not in columns]
+    return repeat_rows(per_quote, "__copies", "__copy").select(*quote_columns, *columns)
 
 
 def close_rank_by_year(quotes: DataFrame, ascending: bool = True) -> DataFrame:
@@ -54,14 +50,14 @@ def close_rank_by_year(quotes: DataFrame, ascending: bool = True) -> DataFrame:
     close within ticker and year (1 = lowest by default), gaps after ties:
     1 plus the number of quote rows, copies included, with a lower close.
 
-    Ranked over :func:`distinct_closes`: the rows up to and including a
+    Ranked over :func:`distinct_quotes`: the rows up to and including a
     close, minus those sharing it, weighted by their copies."""
     order = F.col("close").asc() if ascending else F.col("close").desc()
     upto = Window.partitionBy("ticker", "year").orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     peers = Window.partitionBy("ticker", "year", "close")
     rank = F.sum("__copies").over(upto) - F.sum("__copies").over(peers) + F.lit(1)
-    ranked = distinct_closes(quotes).withColumn("rank", rank.cast("int"))
-    return _onto_quotes(quotes, ranked, ["rank"])
+    ranked = distinct_quotes(quotes).withColumn("rank", rank.cast("int"))
+    return _every_copy(ranked, ["rank"])
 
 
 def close_row_number_by_year(quotes: DataFrame) -> DataFrame:
@@ -73,22 +69,22 @@ def close_row_number_by_year(quotes: DataFrame) -> DataFrame:
     the distinct quotes of a ticker-year gives each quote its last number,
     and :func:`repeat_rows` writes the copies back out, each with its own
     number, without gathering them in one task."""
-    known = _known_closes(quotes)
-    distinct = known.groupBy(*known.columns).agg(F.count(F.lit(1)).alias("__copies"))
-    order = [F.col("close").asc(), F.col("date").asc()] + [F.col(c).asc() for c in known.columns if c not in ("close", "date")]
+    distinct = distinct_quotes(quotes)
+    quote_columns = [c for c in distinct.columns if c != "__copies"]
+    order = [F.col("close").asc(), F.col("date").asc()] + [F.col(c).asc() for c in quote_columns if c not in ("close", "date")]
     upto = Window.partitionBy("ticker", "year").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ended = distinct.withColumn("__last", F.sum("__copies").over(upto))
     copies = repeat_rows(ended, "__copies", "__copy")
     number = F.col("__last") - F.col("__copies") + F.lit(1) + F.col("__copy")
-    return copies.select(*known.columns, number.cast("int").alias("row_number"))
+    return copies.select(*quote_columns, number.cast("int").alias("row_number"))
 
 
 def close_dense_rank_by_year(quotes: DataFrame) -> DataFrame:
     """Each quote with a known close and the dense rank of its close within
     its ticker and calendar year, highest first; equal closes share a rank
     and the next close takes the next rank."""
-    ranked = window_dense_rank(distinct_closes(quotes), ["ticker", "year"], [F.col("close").desc()], "dense_rank")
-    return _onto_quotes(quotes, ranked, ["dense_rank"])
+    ranked = window_dense_rank(distinct_quotes(quotes), ["ticker", "year"], [F.col("close").desc()], "dense_rank")
+    return _every_copy(ranked, ["dense_rank"])
 
 
 def year_end_close(quotes: DataFrame) -> DataFrame:
@@ -97,9 +93,9 @@ def year_end_close(quotes: DataFrame) -> DataFrame:
     date to the end of the year), and the return from the quote's close to
     it (null when the close is 0)."""
     last = window_last_value(
-        distinct_closes(quotes), ["ticker", "year"], [F.col("date").asc()], "close", "year_end_close"
+        distinct_quotes(quotes), ["ticker", "year"], [F.col("date").asc()], "close", "year_end_close"
     )
-    ended = _onto_quotes(quotes, last, ["year_end_close"])
+    ended = _every_copy(last, ["year_end_close"])
     return ended.withColumn(
         "return_to_year_end",
         F.when(F.col("close") != 0, F.col("year_end_close") / F.col("close") - F.lit(1.0)),

@@ -34,15 +34,25 @@ def decode_json_lines(df: DataFrame, column: str, fields: Mapping[str, str], kee
             raise ValueError(f"unknown field kind {kind!r}")
     # The parser stops after the first complete value and ignores what
     # follows, so the line is parsed inside brackets: text after the object
-    # then either breaks the array or becomes a second element.
-    wrapped = F.concat(F.lit("["), F.col(column), F.lit("]"))
-    parsed = df.select(*keep, F.col(column).alias("line"), F.try_parse_json(wrapped).alias("__v"))
+    # then either breaks the array or becomes a second element.  The array
+    # can still close early on a ']' inside the line; such lines are parsed
+    # once more with ',null' before the closing bracket.  Both parses share
+    # the text up to the end of the line, so an early close gives the same
+    # array in both, which cannot have one element and two at once.
+    text = F.col(column)
+    wrapped = F.concat(F.lit("["), text, F.lit("]"))
+    with_null = F.when(text.contains("]"), F.try_parse_json(F.concat(F.lit("["), text, F.lit(",null]"))))
+    parsed = df.select(
+        *keep, text.alias("line"), F.try_parse_json(wrapped).alias("__v"), with_null.alias("__w")
+    )
 
     inspected = parsed.select(
         *keep,
         "line",
         F.schema_of_variant(F.try_variant_get("__v", "$[0]", "variant")).alias("__top"),
         F.schema_of_variant(F.try_variant_get("__v", "$[1]", "variant")).alias("__more"),
+        F.schema_of_variant(F.try_variant_get("__w", "$[1]", "variant")).alias("__null_second"),
+        F.schema_of_variant(F.try_variant_get("__w", "$[2]", "variant")).alias("__null_third"),
         *[
             F.schema_of_variant(F.try_variant_get("__v", f"$[0].{k}", "variant")).alias(f"__kind_{k}")
             for k in fields
@@ -57,9 +67,13 @@ def decode_json_lines(df: DataFrame, column: str, fields: Mapping[str, str], kee
 
     # One object and nothing after it; the text must also end with that
     # object's closing brace.
+    closes_at_end = ~F.col("line").contains("]") | (
+        (F.col("__null_second") == F.lit("VOID")) & F.col("__null_third").isNull()
+    )
     ok = (
         F.coalesce(F.col("__top").startswith("OBJECT"), F.lit(False))
         & F.col("__more").isNull()
+        & F.coalesce(closes_at_end, F.lit(False))
         & F.coalesce(F.rtrim(F.col("line")).endswith("}"), F.lit(False))
     )
     values = []

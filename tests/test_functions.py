@@ -106,13 +106,17 @@ def test_json_decoding_is_strict(spark):
         '{"name": "a"}}',
         '{"name": "a"},{"name": "b"}',
         '  {"name": "} {"}  ',
+        '{"name": "a"}] {"name": "b"}',
+        '{"name": "a"},null] {"name": "b"}',
+        '{"name": "a]", "n": 3}',
     ]
     df = spark.createDataFrame([(i, l) for i, l in enumerate(lines)], "i int, line string")
     out = decode_json_lines(df, "line", {"name": "string", "n": "int"}, keep=("i",)).orderBy("i").collect()
     assert [r.accepted for r in out] == [
         True, True, True, False, False, False, False, False, False, True, False, False, False, False, False, True,
+        False, False, True,
     ]
-    assert out[15].name == "} {"
+    assert out[15].name == "} {" and out[18].name == "a]" and out[18].n == 3
     assert out[0].n == 12 and out[1].n == 12 and out[2].name is None and out[9].name is None
 
 

@@ -102,6 +102,19 @@ def year_end_close(quotes: DataFrame) -> DataFrame:
     )
 
 
+def daily_returns(quotes: DataFrame) -> DataFrame:
+    """Each quote with a known close, its calendar year, the close of the
+    same ticker's previous trading day with a known close, and the return
+    from it (null for a ticker's first quote or a previous close of 0).
+
+    The look-back runs over distinct quotes per ticker, one row per trading
+    day however many copies a quote has, and is written out once per copy."""
+    previous = F.lag("close").over(Window.partitionBy("ticker").orderBy("date"))
+    stepped = distinct_quotes(quotes).withColumn("previous_close", previous)
+    daily = F.when(F.col("previous_close") != 0, F.col("close") / F.col("previous_close") - F.lit(1.0))
+    return _every_copy(stepped, ["previous_close"]).withColumn("daily_return", daily)
+
+
 def yearly_low(quotes: DataFrame) -> DataFrame:
     """Per ticker and calendar year, the quote with the lowest close (the
     earliest date among equal closes), ordered by close descending."""
@@ -150,6 +163,10 @@ def stock_year_end_close(spark: SparkSession, folder: str) -> DataFrame:
     return year_end_close(read_table(spark, folder, "stock_prices"))
 
 
+def stock_daily_returns(spark: SparkSession, folder: str) -> DataFrame:
+    return daily_returns(read_table(spark, folder, "stock_prices"))
+
+
 def stock_close_rank_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return close_rank_by_year(read_table(spark, folder, "stock_prices"))
 
@@ -197,3 +214,11 @@ WITH q AS (
 )
 SELECT *, CASE WHEN close <> 0 THEN year_end_close / close - 1.0 END AS return_to_year_end FROM q
 """
+
+DAILY_RETURNS_SQL = """
+WITH d AS (SELECT DISTINCT ticker, date, close FROM stock_prices WHERE close IS NOT NULL),
+p AS (SELECT ticker, date, close, lag(close) OVER (PARTITION BY ticker ORDER BY date) AS previous_close FROM d)
+SELECT s.*, CAST(year(s.date) AS INTEGER) AS year, p.previous_close,
+       CASE WHEN p.previous_close <> 0 THEN s.close / p.previous_close - 1.0 END AS daily_return
+FROM stock_prices s JOIN p ON s.ticker = p.ticker AND s.date = p.date AND s.close = p.close
+"""

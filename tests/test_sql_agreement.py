@@ -52,6 +52,7 @@ CASES = [
     (stocks.stock_close_row_number, stocks.CLOSE_ROW_NUMBER_SQL),
     (stocks.stock_close_dense_rank, stocks.CLOSE_DENSE_RANK_SQL),
     (stocks.stock_year_end_close, stocks.YEAR_END_CLOSE_SQL),
+    (stocks.stock_daily_returns, stocks.DAILY_RETURNS_SQL),
     (staff.staff_high_scorers, staff.HIGH_SCORERS_SQL),
     (staff.staff_high_scorers_join_first, staff.HIGH_SCORERS_SQL),
     (staff.staff_high_scorers_copartitioned, staff.HIGH_SCORERS_SQL),

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import substring_between
@@ -53,6 +53,24 @@ def mean_volume_per_region(prices: DataFrame) -> DataFrame:
     return group_sum_count_mean(prices, "region", "total_volume", ("volume_sum", "row_count", "mean_volume"))
 
 
+def weekly_price_change(prices: DataFrame) -> DataFrame:
+    """Per region, type and dated week: the mean average price of its rows,
+    the previous dated week of the same region and type, and the change in
+    mean price from it (null for a series' first week).  Rows are averaged
+    per week with map-side combining first, so the look-back runs over one
+    row per week of each series."""
+    week = F.try_to_date(F.col("date"), "yyyy-MM-dd")
+    weekly = dated(prices).where(week.isNotNull()).groupBy("region", "type", week.alias("week")).agg(
+        F.avg("average_price").alias("mean_price")
+    )
+    series = Window.partitionBy("region", "type").orderBy("week")
+    return weekly.select(
+        "region", "type", "week", "mean_price",
+        F.lag("week").over(series).alias("previous_week"),
+        (F.col("mean_price") - F.lag("mean_price").over(series)).alias("price_change"),
+    )
+
+
 def produce_report(prices: DataFrame, cutoff=DEFAULT_CUTOFF) -> dict[str, DataFrame]:
     """All five produce results, keyed by name."""
     return {
@@ -89,6 +107,10 @@ def produce_price_range(spark: SparkSession, folder: str) -> DataFrame:
     return price_range(_prices(spark, folder))
 
 
+def produce_weekly_price_change(spark: SparkSession, folder: str) -> DataFrame:
+    return weekly_price_change(_prices(spark, folder))
+
+
 def produce_mean_volume_per_region(spark: SparkSession, folder: str) -> DataFrame:
     return mean_volume_per_region(_prices(spark, folder))
 
@@ -115,3 +137,16 @@ PRODUCE_MEAN_VOLUME_PER_REGION_SQL = """
 SELECT region, sum(total_volume) AS volume_sum, count(*) AS row_count, sum(total_volume) / count(*) AS mean_volume
 FROM produce_prices GROUP BY region
 """
+
+WEEKLY_PRICE_CHANGE_SQL = """
+WITH weekly AS (
+  SELECT region, type, CAST(try_strptime(date, '%Y-%m-%d') AS DATE) AS week, avg(average_price) AS mean_price
+  FROM produce_prices
+  WHERE date IS NOT NULL AND date <> '' AND try_strptime(date, '%Y-%m-%d') IS NOT NULL
+  GROUP BY 1, 2, 3
+)
+SELECT region, type, week, mean_price,
+       lag(week) OVER (PARTITION BY region, type ORDER BY week) AS previous_week,
+       mean_price - lag(mean_price) OVER (PARTITION BY region, type ORDER BY week) AS price_change
+FROM weekly
+"""

@@ -46,6 +46,7 @@ CASES = [
     (produce.produce_top_month, produce.PRODUCE_TOP_MONTH_SQL),
     (produce.produce_price_range, produce.PRODUCE_PRICE_RANGE_SQL),
     (produce.produce_mean_volume_per_region, produce.PRODUCE_MEAN_VOLUME_PER_REGION_SQL),
+    (produce.produce_weekly_price_change, produce.WEEKLY_PRICE_CHANGE_SQL),
     (stocks.stock_yearly_low, stocks.YEARLY_LOW_SQL),
     (stocks.stock_close_rank_by_year, stocks.STOCK_CLOSE_RANK_BY_YEAR_SQL),
     (stocks.stock_monthly_close_range, stocks.MONTHLY_CLOSE_RANGE_SQL),

@@ -29,7 +29,7 @@ VOCABULARY = "word_bpe_49k.json"
 _CACHED_WORDS = 400_000
 _CACHED_PAIRS = 500_000
 _TEXT_CHUNK = 2_000_000
-_STRIDE = 400
+_LONG_WORD = 300
 
 
 def _byte_letters() -> list[str]:
@@ -130,8 +130,9 @@ class WordTokenizer:
             while shared < most and path[shared] == word[shared]:
                 shared += 1
             last[shared + 1 :] = [None] * (len(word) - shared - 1)
-            for n in range(_STRIDE, len(word), _STRIDE):  # bounds the depth of the search in very long words
-                last[n] = last[n] or self._last_token(word, n, last)
+            if len(word) > _LONG_WORD:  # in order, as each search would otherwise go back to the start
+                for n in range(shared + 1, len(word)):
+                    last[n] = self._last_token(word, n, last)
             tokens = [self._last_token(word, len(word), last, self.end)]
             n = len(word) - len(tokens[0].removesuffix(self.end))
             while n:

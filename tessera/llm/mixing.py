@@ -31,7 +31,7 @@ def share_out(sizes: Sequence[int], weights: Sequence[float], most: float) -> li
         unit = left / sum(weights[i] for i in free)
         full = [i for i in free if unit * weights[i] > most * sizes[i]]
         for i in full or free:
-            targets[i] = most * sizes[i] if full else unit * weights[i]
+            targets[i] = float(most * sizes[i] if full else unit * weights[i])
         left -= sum(targets[i] for i in full)
         free = [i for i in free if i not in set(full)] if full else []
     return targets

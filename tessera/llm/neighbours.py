@@ -77,7 +77,7 @@ def _nearest(rows: pd.DataFrame, queries: pd.DataFrame, k: int, trees: int, effo
         ids, vectors = _distinct(rows["vec_id"].to_numpy(), np.stack(rows["vector"]).astype(np.float64), k + 1)
         searched = np.stack(queries["vector"]).astype(np.float64)
         forest = PrefixForest(vectors, trees)
-        for query, vector, near in zip(queries["vec_id"], searched, forest.candidates(searched, int(effort * len(ids)) + k)):
+        for query, vector, near in zip(queries["vec_id"], searched, forest.candidates(searched, int(effort * len(ids)) + 4 * k * trees)):
             near = near[ids[near] != query]
             scores = vectors[near] @ vector
             if len(near) > k:
@@ -88,15 +88,15 @@ def _nearest(rows: pd.DataFrame, queries: pd.DataFrame, k: int, trees: int, effo
     return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype({"query_id": "int64", "vec_id": "int64", "score": "float64"})
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 32, effort: float = 0.9) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 32, effort: float = 0.7) -> DataFrame:
     """The ``k`` vectors with the largest inner product with each query.
 
     Both tables have ``vec_id`` and ``embedding``.  A row is never its own
     neighbour; equal products go to the smaller ``vec_id``.  Vectors that are
     null, empty, all zero or hold null, NaN or infinite components take no
-    part.  All vectors must have one length.  ``effort`` is how many rows a
-    search takes in over all trees, as a multiple of the block's rows; more
-    finds more of the true neighbours.  Returns ``query_id``, ``rank`` (from
+    part.  All vectors must have one length.  A search takes in ``4 * k``
+    rows per tree on average, and over all trees ``effort`` times the block's
+    rows more; a larger ``effort`` finds more of the true neighbours.  Returns ``query_id``, ``rank`` (from
     1), ``vec_id`` and ``score``.
     """
     rows, asked = stage(_usable(vectors), "vectors"), stage(_usable(queries), "queries")

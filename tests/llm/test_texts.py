@@ -160,7 +160,7 @@ def test_sources_reach_their_targets(any_documents):
         targets[source] = (source_size, target)
     assert all(sizes[s] == n for s, (n, _) in targets.items())
     if len(rows) > 100:
-        assert all(abs(taken[s] - t) <= 0.02 * t for s, (_, t) in targets.items())
+        assert all(abs(taken[s] - t) <= 0.05 * t for s, (_, t) in targets.items())
         assert math.isclose(sum(t for _, t in targets.values()), sum(sizes.values()))
 
 

@@ -127,10 +127,11 @@ def run(argv: list[str], spark: SparkSession | None = None) -> None:
     elif c == "log-report":
         from tessera.session import remove_work_folder, work_path
 
-        lines = access_log.load_log(spark, args.input, args.format, has_header=not args.no_header)
+        lines = access_log.load_log(spark, args.input, args.format, has_header=False)
         staging = work_path(spark, "log_report", uuid.uuid4().hex)
         try:
-            _write_all(access_log.log_report(spark, lines, staging), args.output)
+            header = None if args.no_header else access_log.LOG_HEADER
+            _write_all(access_log.log_report(spark, lines, staging, header), args.output)
         finally:
             remove_work_folder(spark, staging)
     elif c == "log-ingest":

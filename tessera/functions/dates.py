@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tessera.functions.text import digits_to_long
+
 ColumnOrName = Column | str
 
 # Accepted purchase-date forms, tried in this order; the first one that reads
@@ -29,8 +31,8 @@ DATE_PATTERNS: tuple[str, ...] = (
 # Forms with spaces that normalize_date_text rewrites to ISO text.
 SPACED_DATE_PATTERNS: tuple[str, ...] = ("yyyy MMMM dd", "yyyy MMM dd", "yyyy MM dd")
 
-# Largest epoch second that is still a valid timestamp (9999-12-31 23:59:59).
-MAX_EPOCH_SECONDS = 253402300799
+# Largest epoch second that a timestamp of 64-bit microseconds can hold.
+MAX_EPOCH_SECONDS = (2**63 - 1) // 1_000_000
 
 WEEKDAY_NAMES = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
 
@@ -98,15 +100,20 @@ def date_parts(d: ColumnOrName) -> dict[str, Column]:
 
 def parse_epoch_seconds(c: ColumnOrName) -> Column:
     """Seconds since 1970-01-01 UTC from text that is only decimal digits;
-    null for anything else or for values beyond year 9999."""
-    text = _col(c)
-    secs = F.when(text.rlike(r"^[0-9]+$"), text.try_cast("bigint"))
-    return F.when(secs <= F.lit(MAX_EPOCH_SECONDS), secs)
+    null for anything else or for numbers that a bigint cannot hold."""
+    return digits_to_long(c, trim=False)
+
+
+def whole_periods(secs: ColumnOrName, length: int) -> Column:
+    """How many whole periods of ``length`` seconds precede the epoch second."""
+    return F.call_function("div", _col(secs), F.lit(length))
 
 
 def epoch_seconds_to_timestamp(secs: ColumnOrName) -> Column:
-    """Zone-less timestamp (UTC wall clock) of epoch seconds."""
-    return F.timestamp_add("SECOND", _col(secs), F.expr(_EPOCH_NTZ))
+    """Zone-less timestamp (UTC wall clock) of epoch seconds; null beyond the
+    last one that a timestamp can hold (year 294247)."""
+    held = F.when(_col(secs) <= F.lit(MAX_EPOCH_SECONDS), _col(secs))
+    return F.timestamp_add("SECOND", held, F.expr(_EPOCH_NTZ))
 
 
 def hour_start(secs: ColumnOrName) -> Column:
@@ -118,8 +125,7 @@ def hour_start(secs: ColumnOrName) -> Column:
 def weekday_number(secs: ColumnOrName) -> Column:
     """UTC weekday of an epoch second, Monday = 0 ... Sunday = 6.
     1970-01-01 was a Thursday (3)."""
-    days = F.floor(_col(secs) / F.lit(86400))
-    return F.pmod(days + F.lit(3), F.lit(7)).cast("int")
+    return F.pmod(whole_periods(secs, 86400) + F.lit(3), F.lit(7)).cast("int")
 
 
 def weekday_name(secs: ColumnOrName) -> Column:

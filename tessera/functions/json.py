@@ -17,6 +17,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.text import DIGITS_ONLY
+
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -74,7 +76,7 @@ def decode_json_lines(df: DataFrame, column: str, fields: Mapping[str, str], kee
         F.coalesce(F.col("__top").startswith("OBJECT"), F.lit(False))
         & F.col("__more").isNull()
         & F.coalesce(closes_at_end, F.lit(False))
-        & F.coalesce(F.rtrim(F.col("line")).endswith("}"), F.lit(False))
+        & F.coalesce(F.rtrim(F.col("line"), F.lit(" \t\r\n")).endswith("}"), F.lit(False))
     )
     values = []
     for k, kind in fields.items():
@@ -85,10 +87,8 @@ def decode_json_lines(df: DataFrame, column: str, fields: Mapping[str, str], kee
             ok = ok & (absent | (jk == F.lit("STRING")))
             values.append(F.when(~absent, text).alias(k))
         else:
-            as_number = F.when(
-                jk.isin(*_INTEGER_KINDS) | jk.rlike(r"^DECIMAL\(\d+,0\)$"), F.col(f"__int_{k}")
-            )
-            as_text = F.when((jk == F.lit("STRING")) & text.rlike(r"^[0-9]+$"), text.try_cast("int"))
+            as_number = F.when(jk.isin(*_INTEGER_KINDS), F.col(f"__int_{k}"))
+            as_text = F.when((jk == F.lit("STRING")) & text.rlike(DIGITS_ONLY), text.try_cast("int"))
             value = F.coalesce(as_number, as_text)
             ok = ok & (absent | value.isNotNull())
             values.append(F.when(~absent, value).alias(k))

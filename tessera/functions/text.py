@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-DIGITS_ONLY = r"^[0-9]+$"
+DIGITS_ONLY = r"\A[0-9]+\z"  # unlike $, \z does not match before a final line break
 
 
 def _col(c: ColumnOrName) -> Column:

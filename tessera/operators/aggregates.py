@@ -41,21 +41,26 @@ def group_average(df: DataFrame, key: str, measure: str) -> DataFrame:
     return df.groupBy(key).agg(F.avg(measure).alias(f"avg_per_{key}"))
 
 
-def exact_sum(column: str | Column, scale: int = 6) -> Column:
-    """Sum of a double column computed in decimal arithmetic and returned as
-    a double, so the result is the same however rows are partitioned."""
+def exact_sum(column: str | Column) -> Column:
+    """Sum of a double column that is the same however rows are partitioned.
+
+    Values are added as decimals with 18 places, far below what a double can
+    tell apart in sums of everyday size.  NaN, infinities and values of 1e19
+    or more are added as doubles."""
     c = F.col(column) if isinstance(column, str) else column
-    return F.sum(c.cast(f"decimal(38,{scale})")).cast("double")
+    exact = F.when(F.abs(c) < 1e19, c).try_cast("decimal(38,18)")
+    small, large = F.try_sum(exact).cast("double"), F.sum(F.when(exact.isNull(), c))
+    return F.when(large.isNotNull(), large + F.coalesce(small, F.lit(0.0))).otherwise(F.coalesce(small, F.sum(c)))
 
 
 def group_sum_count_mean(
-    df: DataFrame, key: str, measure: str, names: tuple[str, str, str] = ("sum", "count", "mean"), scale: int = 6
+    df: DataFrame, key: str, measure: str, names: tuple[str, str, str] = ("sum", "count", "mean")
 ) -> DataFrame:
     """Per key: exact sum of the measure, number of rows, and their ratio."""
     s, n, m = names
     return (
         df.groupBy(key)
-        .agg(exact_sum(measure, scale).alias(s), F.count(F.lit(1)).alias(n))
+        .agg(exact_sum(measure).alias(s), F.count(F.lit(1)).alias(n))
         .withColumn(m, F.col(s) / F.col(n))
     )
 

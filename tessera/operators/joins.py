@@ -1,8 +1,7 @@
 """Joins.
 
-Broadcasting is only used for sides whose size is known to be bounded: a
-one-row aggregate, or a lookup whose row count was checked first (see
-:func:`broadcast_if_small`).  Everything else is left to the planner, where
+Broadcasting is only asked for where the size is bounded, as for a one-row
+aggregate.  Everything else is left to the planner, where
 adaptive query execution turns a join into a broadcast join only after it
 has measured the real size of a side, and splits skewed partitions when it
 stays a sort-merge join.
@@ -15,47 +14,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Default row limit for lookups that may be broadcast after a size check;
-# about the size Spark broadcasts on its own (10 MB) for rows of ~100 bytes.
-LOOKUP_BROADCAST_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it is cheap for a real
-    lookup table and stops early for a large one, which is then joined with
-    a shuffle instead."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def join_using(left: DataFrame, right: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on shared key names, keeping one copy of each key.
     Repeated keys multiply rows."""
     return left.join(right, on=keys, how=how)
 
 
-def join_lookup(
-    fact: DataFrame,
-    lookup: DataFrame,
-    condition: Column | str | Sequence[str],
-    how: str = "inner",
-    max_lookup_rows: int = LOOKUP_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join a fact table to a lookup, broadcasting the lookup when its size
-    check passes and shuffling both sides otherwise."""
-    return fact.join(broadcast_if_small(lookup, max_lookup_rows), on=condition, how=how)
-
-
-def join_broadcast(
-    fact: DataFrame, lookup: DataFrame, condition, how: str = "inner", max_lookup_rows: int = LOOKUP_BROADCAST_ROWS
-) -> DataFrame:
-    """Join to a lookup table as a broadcast hash join.  The lookup's row
-    count is checked first; above ``max_lookup_rows`` both sides are
-    shuffled instead of shipping a large table to every executor."""
-    return join_lookup(fact, lookup, condition, how, max_lookup_rows)
+def join_lookup(fact: DataFrame, lookup: DataFrame, condition: Column | str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a fact table to a lookup.  Spark broadcasts the lookup when its
+    size is within ``spark.sql.autoBroadcastJoinThreshold`` and shuffles both
+    sides otherwise."""
+    return fact.join(lookup, on=condition, how=how)
 
 
 def join_sort_merge(left: DataFrame, right: DataFrame, condition, how: str = "inner") -> DataFrame:

@@ -93,9 +93,10 @@ def window_last_value(
     return df.withColumn(name, F.last(value).over(w))
 
 
-def sort_descending(df: DataFrame, column: str) -> DataFrame:
-    """Sort the whole table by one column, descending, nulls last."""
-    return df.orderBy(F.col(column).desc_nulls_last())
+def sort_descending(df: DataFrame, column: str, *ties: str) -> DataFrame:
+    """All rows, largest value first, nulls last.  ``ties`` order equal
+    values; with a key there, a very common value is split over tasks."""
+    return df.orderBy(F.col(column).desc_nulls_last(), *ties)
 
 
 def preview_rows(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:

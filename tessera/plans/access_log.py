@@ -15,11 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import (
+    MAX_EPOCH_SECONDS,
     epoch_seconds_to_timestamp,
     hour_start,
     parse_epoch_seconds,
     weekday_name,
     weekday_number,
+    whole_periods,
 )
 from tessera.functions.text import digits_to_int, digits_to_long
 from tessera.operators.aggregates import (
@@ -34,6 +36,7 @@ from tessera.operators.aggregates import (
 from tessera.operators.extend import map_partitions
 from tessera.operators.layout import partition_by_key, partition_profile, rebalance, shrink_partitions
 from tessera.operators.ranking import top_k
+from tessera.session import shuffle_partitions
 from tessera.sources.files import read_lines, read_table
 
 LOG_HEADER = ",host,time,method,url,response,bytes"
@@ -74,8 +77,18 @@ def classify_log_lines(lines: DataFrame, column: str = "line", header: str | Non
 def log_records(lines: DataFrame, column: str = "line", header: str | None = LOG_HEADER) -> DataFrame:
     """One typed record per well-formed line:
     ``host, time, method, url`` as text, ``response int``, ``bytes bigint``."""
-    parsed = classify_log_lines(lines, column, header)
-    return parsed.where(F.col("well_formed")).select(*RECORD_COLUMNS)
+    if header is not None:
+        lines = lines.where(~F.col(column).eqNullSafe(F.lit(header)))
+    field = lambda i: F.get("parts", F.lit(i))
+    record = F.struct(
+        *[field(i).alias(c) for i, c in enumerate(RECORD_COLUMNS[:4], 1)],
+        digits_to_int(field(5)).alias("response"),
+        digits_to_long(field(6)).alias("bytes"),
+    )
+    # A generator instead of a filter: filters on the fields would be pushed
+    # down to the text and split it once more for every field they use.
+    kept = F.when(F.size("parts") >= MIN_FIELDS, F.array(record)).otherwise(F.array())
+    return lines.select(F.split(F.col(column), ",", -1).alias("parts")).select(F.inline(kept))
 
 
 def log_rejects(lines: DataFrame, column: str = "line", header: str | None = LOG_HEADER) -> DataFrame:
@@ -194,8 +207,8 @@ def hourly_counts(records: DataFrame) -> DataFrame:
     3600).  Grouping on the integer keeps the per-row work to arithmetic;
     the timestamp is built once per hour afterwards."""
     secs = parse_epoch_seconds(F.col("time"))
-    timed = records.select(F.floor(secs / F.lit(3600)).alias("hour_number"), "bytes", "response")
-    return timed.where(F.col("hour_number").isNotNull()).groupBy("hour_number").agg(
+    timed = records.select(whole_periods(secs, 3600).alias("hour_number"), "bytes", "response")
+    return timed.where(F.col("hour_number") <= MAX_EPOCH_SECONDS // 3600).groupBy("hour_number").agg(
         F.count(F.lit(1)).alias("requests"),
         F.sum("bytes").alias("bytes_sum"),
         F.count_if(F.coalesce(is_error(F.col("response")), F.lit(False))).alias("errors"),
@@ -206,10 +219,10 @@ def daily_traffic(records: DataFrame) -> DataFrame:
     """Per UTC day of the record's own time: requests, distinct hosts
     (exact) and error responses (400-599)."""
     secs = parse_epoch_seconds(F.col("time"))
-    timed = records.select(F.floor(secs / F.lit(86400)).alias("day_number"), "host", "response")
+    timed = records.select(whole_periods(secs, 86400).alias("day_number"), "host", "response")
     # Two plain aggregations instead of one with a distinct count: the first
     # collapses each (day, host) pair, hot hosts included, before the second.
-    per_host = timed.where(F.col("day_number").isNotNull()).groupBy("day_number", "host").agg(
+    per_host = timed.where(F.col("day_number") <= MAX_EPOCH_SECONDS // 86400).groupBy("day_number", "host").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.coalesce(is_error(F.col("response")), F.lit(False))).alias("errors"),
     )
@@ -349,15 +362,25 @@ def ingest_log(
 
 
 def read_ingested_records(spark: SparkSession, records_path: str) -> DataFrame:
-    """The records table written by :func:`ingest_log`."""
-    return spark.read.parquet(records_path).select(
-        *RECORD_COLUMNS, "event_time", F.col("day").cast("date").alias("day")
+    """The records table written by :func:`ingest_log`; empty if no line was
+    a record."""
+    return _read_ingested(spark, records_path).select(*RECORD_COLUMNS, "event_time", "day")
+
+
+def _read_ingested(spark: SparkSession, path: str) -> DataFrame:
+    """One output of an ingested table, read from the table's own folder,
+    which exists also when that output has no rows."""
+    target, _, output = path.rstrip("/").rpartition("/output=")
+    schema = (
+        "host string, time string, method string, url string, response int, bytes bigint, "
+        "event_time timestamp_ntz, line string, output string, day date"
     )
+    return spark.read.schema(schema).parquet(target).where(F.col("output") == output)
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    """The rejected lines written by :func:`ingest_log`."""
-    return spark.read.parquet(quarantine_path).select("line")
+    """The rejected lines written by :func:`ingest_log`, if any."""
+    return _read_ingested(spark, quarantine_path).select("line")
 
 
 # --------------------------------------------------------------------------
@@ -448,12 +471,12 @@ def access_log_session_counts(spark: SparkSession, folder: str) -> DataFrame:
     return host_visits(_records(spark, folder))
 
 
-def access_log_partition_row_counts(spark: SparkSession, folder: str, n: int = 8) -> DataFrame:
-    return partition_balance(_records(spark, folder), n)
+def access_log_partition_row_counts(spark: SparkSession, folder: str, n: int | None = None) -> DataFrame:
+    return partition_balance(_records(spark, folder), n or shuffle_partitions(spark))
 
 
-def access_log_bytes_per_partition(spark: SparkSession, folder: str, n: int = 8) -> DataFrame:
-    return bytes_per_partition(_records(spark, folder), n)
+def access_log_bytes_per_partition(spark: SparkSession, folder: str, n: int | None = None) -> DataFrame:
+    return bytes_per_partition(_records(spark, folder), n or shuffle_partitions(spark))
 
 
 def access_log_ingest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -541,7 +564,7 @@ ACCESS_LOG_DAILY_TRAFFIC_SQL = LOG_RECORDS_SQL + """
 SELECT CAST(make_timestamp(secs * 1000000) AS DATE) AS day, count(*) AS requests,
        count(DISTINCT host) AS distinct_hosts,
        count(*) FILTER (WHERE response BETWEEN 400 AND 599) AS errors
-FROM records WHERE secs IS NOT NULL AND secs <= 253402300799 GROUP BY 1
+FROM records WHERE secs IS NOT NULL AND secs <= 9223372036854 GROUP BY 1
 """
 
 ACCESS_LOG_HOST_REQUEST_SHARES_SQL = LOG_RECORDS_SQL + """
@@ -558,7 +581,7 @@ FROM records GROUP BY method
 ACCESS_LOG_SESSION_COUNTS_SQL = LOG_RECORDS_SQL + """,
 gaps AS (
   SELECT host, secs - lag(secs) OVER (PARTITION BY host ORDER BY secs) AS gap
-  FROM records WHERE secs IS NOT NULL AND secs <= 253402300799
+  FROM records WHERE secs IS NOT NULL AND secs <= 9223372036854
 )
 SELECT host, count(*) AS requests, count(*) FILTER (WHERE gap IS NULL OR gap > 1800) AS visits
 FROM gaps GROUP BY host
@@ -566,7 +589,7 @@ FROM gaps GROUP BY host
 
 ACCESS_LOG_INGEST_SQL = LOG_RECORDS_SQL + """
 SELECT host, time, method, url, response, bytes,
-       CASE WHEN secs <= 253402300799 THEN make_timestamp(secs * 1000000) END AS event_time,
-       CASE WHEN secs <= 253402300799 THEN CAST(make_timestamp(secs * 1000000) AS DATE) END AS day
+       CASE WHEN secs <= 9223372036854 THEN make_timestamp(secs * 1000000) END AS event_time,
+       CASE WHEN secs <= 9223372036854 THEN CAST(make_timestamp(secs * 1000000) AS DATE) END AS day
 FROM records
 """

@@ -2,9 +2,7 @@
 
 ``is_canceled`` is a code, not a flag: it joins ``cancel_codes.id``, whose
 ``is_cancelled`` says ``no``, ``yes`` or ``n/a``.  The lookup is a small
-dimension table; it is broadcast only after its row count has been checked
-(see :func:`tessera.operators.joins.broadcast_if_small`), otherwise both
-sides are shuffled.
+dimension table, which Spark broadcasts when its size allows.
 """
 
 from __future__ import annotations
@@ -13,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.extend import expand_rows
-from tessera.operators.joins import broadcast_if_small, join_residual, join_sort_merge
+from tessera.operators.joins import join_residual, join_sort_merge
 from tessera.sources.files import read_table
 
 BOOKING_COLUMNS = (
@@ -47,9 +45,12 @@ def booking_mismatches(bookings: DataFrame, codes: DataFrame, broadcast_lookup:
     lookup = _codes(codes)
     cond = F.col("is_canceled") == F.col("id")
     if broadcast_lookup:
-        joined = bookings.join(broadcast_if_small(lookup), cond, "inner")
+        joined = bookings.join(lookup, cond, "inner")
     else:
-        joined = join_sort_merge(bookings, lookup, cond)
+        # Copies go before the join, which then feeds no further grouping and
+        # lets adaptive execution split the few large codes.
+        joined = join_sort_merge(bookings.distinct(), lookup.distinct(), cond)
+        return joined.where(mismatch_condition()).select(*cols, "is_cancelled", "confirmation")
     return joined.where(mismatch_condition()).select(*cols, "is_cancelled", "confirmation").distinct()
 
 
@@ -59,7 +60,7 @@ def booking_mismatches_in_join(bookings: DataFrame, codes: DataFrame) -> DataFra
     single-side parts into the scans either way."""
     lookup = _codes(codes)
     key = F.col("is_canceled") == F.col("id")
-    joined = join_residual(bookings, broadcast_if_small(lookup), key, mismatch_condition())
+    joined = join_residual(bookings, lookup, key, mismatch_condition())
     return joined.select(*bookings.columns, "is_cancelled", "confirmation").distinct()
 
 
@@ -71,7 +72,7 @@ def mismatch_count(mismatches: DataFrame) -> DataFrame:
 def unknown_codes(bookings: DataFrame, codes: DataFrame) -> DataFrame:
     """Codes used by bookings but missing from the lookup (null included),
     with the number of bookings using each."""
-    missing = bookings.join(broadcast_if_small(codes.select("id")), F.col("is_canceled") == F.col("id"), "left_anti")
+    missing = bookings.join(codes.select("id"), F.col("is_canceled") == F.col("id"), "left_anti")
     return missing.groupBy("is_canceled").agg(F.count(F.lit(1)).alias("bookings"))
 
 
@@ -80,7 +81,7 @@ def cancellation_by_month(bookings: DataFrame, codes: DataFrame) -> DataFrame:
     month; a booking is cancelled when its code's ``is_cancelled`` is
     exactly ``yes``."""
     yes = codes.where(F.col("is_cancelled") == "yes").select(F.col("id").alias("yes_id")).distinct()
-    flagged = bookings.join(broadcast_if_small(yes), F.col("is_canceled") == F.col("yes_id"), "left")
+    flagged = bookings.join(yes, F.col("is_canceled") == F.col("yes_id"), "left")
     grouped = flagged.groupBy("hotel", "arrival_date_year", "arrival_date_month").agg(
         F.count(F.lit(1)).alias("bookings"), F.count("yes_id").alias("cancelled")
     )
@@ -91,7 +92,7 @@ def lead_time_by_segment(bookings: DataFrame, codes: DataFrame) -> DataFrame:
     """Per hotel and market segment: bookings, mean, shortest and longest
     lead time, and bookings whose code says they were cancelled."""
     yes = codes.where(F.col("is_cancelled") == "yes").select(F.col("id").alias("yes_id")).distinct()
-    flagged = bookings.join(broadcast_if_small(yes), F.col("is_canceled") == F.col("yes_id"), "left")
+    flagged = bookings.join(yes, F.col("is_canceled") == F.col("yes_id"), "left")
     return flagged.groupBy("hotel", "market_segment").agg(
         F.count(F.lit(1)).alias("bookings"),
         F.avg("lead_time").alias("avg_lead_time"),
@@ -109,7 +110,7 @@ def cancellation_by_country(bookings: DataFrame, codes: DataFrame) -> DataFrame:
     decided = codes.where(F.col("is_cancelled").isin("yes", "no")).select(
         F.col("id").alias("code_id"), (F.col("is_cancelled") == "yes").alias("yes")
     )
-    known = bookings.join(broadcast_if_small(decided), F.col("is_canceled") == F.col("code_id"), "inner")
+    known = bookings.join(decided, F.col("is_canceled") == F.col("code_id"), "inner")
     grouped = known.groupBy("country").agg(F.count(F.lit(1)).alias("bookings"), F.count_if("yes").alias("cancelled"))
     return grouped.withColumn("cancel_rate", F.col("cancelled") / F.col("bookings"))
 

@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from tessera.operators.aggregates import group_average
 from tessera.operators.filters import filter_keywords
 from tessera.operators.shaping import constant_columns, derive_column
+from tessera.session import shuffle_partitions
 from tessera.sources.files import read_table
 
 DEFAULT_THRESHOLD = 9.0
+SALTS = 16
 DEFAULT_KEYWORDS = ("data", "engineer")
 
 
@@ -39,20 +41,27 @@ def high_scorers(scores: DataFrame, staff: DataFrame, threshold: float = DEFAULT
 
 def high_scorers_join_first(scores: DataFrame, staff: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The same result, joining every score first and reducing per user
-    afterwards (the whole named record with the best score)."""
-    joined = scores.where(F.col("score").isNotNull()).join(user_names(staff), "user_id", "inner")
-    best = joined.groupBy("user_id").agg(F.max_by(F.struct("score", "name"), F.col("score")).alias("b"))
+    afterwards (the whole named record with the best score).  Each user's
+    scores are spread over ``SALTS`` join keys and reduced in two steps, so
+    the busiest user does not fill one task."""
+    salted = scores.where(F.col("score").isNotNull()).withColumn("salt", F.pmod(F.hash("score"), F.lit(SALTS)))
+    names = user_names(staff).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    record = F.struct("score", "name")
+    some = salted.join(names, ["user_id", "salt"]).groupBy("user_id", "salt").agg(F.max_by(record, "score").alias("b"))
+    best = some.groupBy("user_id").agg(F.max_by("b", "b.score").alias("b"))
     return best.select("user_id", "b.score", "b.name").where(F.col("score") >= F.lit(threshold))
 
 
 def high_scorers_copartitioned(
-    scores: DataFrame, staff: DataFrame, threshold: float = DEFAULT_THRESHOLD, num_partitions: int = 8
+    scores: DataFrame, staff: DataFrame, threshold: float = DEFAULT_THRESHOLD, num_partitions: int | None = None
 ) -> DataFrame:
-    """The same result with both sides hash-partitioned alike by user id;
-    the reduction and the join then reuse that partitioning."""
-    s = scores.repartition(num_partitions, "user_id")
-    u = user_names(staff.repartition(num_partitions, "user_id"))
-    best = s.groupBy("user_id").agg(F.max("score").alias("score")).where(F.col("score") >= F.lit(threshold))
+    """The same result with both sides hash-partitioned alike by user id, so
+    the join needs no further exchange.  Scores are reduced to one row per
+    user first; ``num_partitions`` defaults to the session's."""
+    n = num_partitions or shuffle_partitions(scores.sparkSession)
+    best = scores.groupBy("user_id").agg(F.max("score").alias("score")).where(F.col("score") >= F.lit(threshold))
+    best = best.repartition(n, "user_id")
+    u = user_names(staff.repartition(n, "user_id"))
     return best.join(u, "user_id", "inner").select("user_id", "score", "name")
 
 

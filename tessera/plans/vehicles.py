@@ -128,8 +128,9 @@ def top_priced(vehicles: DataFrame, n: int = 20) -> DataFrame:
 
 
 def by_price(vehicles: DataFrame) -> DataFrame:
-    """The fleet sorted by price, most expensive first, nulls last."""
-    return sort_descending(vehicles, "price")
+    """The fleet sorted by price, most expensive first, nulls last; equal
+    prices by id, so that a very common price is split over tasks."""
+    return sort_descending(vehicles, "price", "id")
 
 
 # --------------------------------------------------------------------------

@@ -47,6 +47,11 @@ def remove_work_folder(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session is sized for."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def path_token(*values: str) -> str:
     """A short stable token naming state that belongs to the given inputs."""
     digest = hashlib.sha1("\x1f".join(values).encode("utf-8")).hexdigest()

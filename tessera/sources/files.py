@@ -17,9 +17,15 @@ from pyspark.sql.types import StructType
 from tessera.functions.text import regex_literal
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where the Parquet table ``name`` of a folder lies: one file or a
+    folder of part files."""
+    return f"{folder.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(folder, name))
 
 
 def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tessera.plans.pizza import pair_counts, type_stats
 from tessera.session import path_token, work_path
+from tessera.sources.files import table_path
 from tessera.streaming.publish import DEFAULT_SNAPSHOT_EVERY, STATE_LAYOUT, await_all, current_view, publisher, with_trigger
 from tessera.streaming.sources import file_stream
 
@@ -50,7 +51,7 @@ def order_counts_view(spark: SparkSession, target: str) -> DataFrame:
 
 def pizza_order_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     base = work_path(spark, "streams", STATE_LAYOUT, "pizza_order_counts", path_token(folder))
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/pizza_orders.parquet").schema
-    orders = file_stream(spark, folder, schema, glob="pizza_orders.parquet", max_files_per_trigger=1)
+    path = table_path(folder, "pizza_orders")
+    orders = file_stream(spark, path, spark.read.parquet(path).schema)
     await_all([start_order_counts(orders, f"{base}/state", f"{base}/pairs")])
     return order_counts_view(spark, f"{base}/pairs")

@@ -107,7 +107,8 @@ def current_view(
     """Per key, the values from the newest batch that updated it.  Keys may
     be null; a null key is a group of its own."""
     values = [f.name for f in schema.fields if f.name not in keys]
-    snap_id = latest_snapshot(spark, target, through)
+    # A replayed batch writes its snapshot again, so it must not read that one.
+    snap_id = latest_snapshot(spark, target, None if through is None else through - 1)
     rows = read_updates(spark, target, schema, after=snap_id)
     if through is not None:
         rows = rows.where(F.col(BATCH_COLUMN) <= F.lit(through))

@@ -14,8 +14,9 @@ def file_stream(
     glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A stream of the rows of files arriving in ``folder``; ``glob``
-    restricts the file names (e.g. one table among several)."""
+    """A stream of the rows of a file, or of files arriving in ``folder``;
+    ``glob`` restricts the file names (e.g. one table among several).  Each
+    micro-batch takes all new files unless ``max_files_per_trigger`` is set."""
     reader = spark.readStream.schema(schema).format(fmt)
     if glob:
         reader = reader.option("pathGlobFilter", glob)

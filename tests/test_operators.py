@@ -75,7 +75,7 @@ def test_checks(spark, people):
 def test_joins_agree_across_strategies(spark, people):
     lookup = spark.createDataFrame([("it", "tech"), ("hr", "people")], "dept string, area string")
     cond = people.dept == lookup.dept
-    a = joins.join_broadcast(people, lookup, cond).select("id", "area")
+    a = joins.join_lookup(people, lookup, cond).select("id", "area")
     b = joins.join_sort_merge(people, lookup, cond).select("id", "area")
     c = joins.join_lookup(people, lookup, "dept").select("id", "area")
     assert rows_of(a.collect()) == rows_of(b.collect()) == rows_of(c.collect())

@@ -96,3 +96,21 @@ def test_replayed_batch_is_not_published_twice(spark, scratch):
     assert sorted(map(tuple, view.collect()), key=repr) == sorted([("a", 5), (None, 2), ("b", 7)], key=repr)
     as_of_0 = current_view(spark, f"{scratch}/t", schema, ["k"], through=0)
     assert sorted(map(tuple, as_of_0.collect()), key=repr) == sorted([("a", 1), (None, 2)], key=repr)
+
+
+@pytest.mark.parametrize(
+    ("table", "stream", "batch"),
+    [
+        ("access_log", stream_log.access_log_stream_response_counts, access_log.access_log_response_counts),
+        ("access_log", stream_log.access_log_stream_hourly, access_log.access_log_hourly_traffic),
+        ("pizza_orders", stream_pizza.pizza_order_counts_stream, pizza.pizza_address_order_counts),
+        ("product_feed", stream_products.product_stream_ingest, products.feed_product_ingest),
+    ],
+)
+def test_streams_read_tables_of_many_files(spark, data_root, scratch, table, stream, batch):
+    rows = spark.read.parquet(f"{data_root}/sf0.001/{table}.parquet")
+    rows.repartition(3).write.parquet(f"{scratch}/{table}.parquet")
+    assert rows_of(stream(spark, scratch).collect()) == rows_of(batch(spark, scratch).collect()) != []
+    rows.limit(50).write.mode("append").parquet(f"{scratch}/{table}.parquet")
+    spark.catalog.refreshByPath(f"{scratch}/{table}.parquet")
+    assert rows_of(stream(spark, scratch).collect()) == rows_of(batch(spark, scratch).collect())

@@ -11,8 +11,7 @@ from tessera.functions.dates import hour_start, parse_epoch_seconds
 from tessera.plans.access_log import classify_log_lines, is_error
 from tessera.session import path_token, work_path
 from tessera.streaming.publish import DEFAULT_SNAPSHOT_EVERY, STATE_LAYOUT, await_all, current_view, publisher, with_trigger
-from tessera.sources.files import table_path
-from tessera.streaming.sources import line_stream
+from tessera.streaming.sources import line_stream, table_files
 
 RESPONSE_COUNT_SCHEMA = StructType(
     [StructField("response", IntegerType()), StructField("count", LongType())]
@@ -107,13 +106,13 @@ def quarantine_view(spark: SparkSession, quarantine: str) -> DataFrame:
 
 def access_log_stream_response_counts(spark: SparkSession, folder: str) -> DataFrame:
     base = work_path(spark, "streams", STATE_LAYOUT, "access_log_response_counts", path_token(folder))
-    lines = line_stream(spark, table_path(folder, "access_log"))
+    lines = line_stream(spark, table_files(folder, "access_log"))
     await_all(start_response_counts(lines, f"{base}/state", f"{base}/counts", f"{base}/quarantine"))
     return response_counts_view(spark, f"{base}/counts")
 
 
 def access_log_stream_hourly(spark: SparkSession, folder: str) -> DataFrame:
     base = work_path(spark, "streams", STATE_LAYOUT, "access_log_hourly", path_token(folder))
-    lines = line_stream(spark, table_path(folder, "access_log"))
+    lines = line_stream(spark, table_files(folder, "access_log"))
     await_all([start_hourly(lines, f"{base}/state", f"{base}/hourly")])
     return hourly_view(spark, f"{base}/hourly")

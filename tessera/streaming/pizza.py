@@ -9,9 +9,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tessera.plans.pizza import pair_counts, type_stats
 from tessera.session import path_token, work_path
-from tessera.sources.files import table_path
+from tessera.sources.files import read_table
 from tessera.streaming.publish import DEFAULT_SNAPSHOT_EVERY, STATE_LAYOUT, await_all, current_view, publisher, with_trigger
-from tessera.streaming.sources import file_stream
+from tessera.streaming.sources import file_stream, table_files
 
 PAIR_SCHEMA = StructType(
     [
@@ -51,7 +51,6 @@ def order_counts_view(spark: SparkSession, target: str) -> DataFrame:
 
 def pizza_order_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     base = work_path(spark, "streams", STATE_LAYOUT, "pizza_order_counts", path_token(folder))
-    path = table_path(folder, "pizza_orders")
-    orders = file_stream(spark, path, spark.read.parquet(path).schema)
+    orders = file_stream(spark, table_files(folder, "pizza_orders"), read_table(spark, folder, "pizza_orders").schema)
     await_all([start_order_counts(orders, f"{base}/state", f"{base}/pairs")])
     return order_counts_view(spark, f"{base}/pairs")

@@ -9,9 +9,8 @@ from pyspark.sql.types import StructType
 
 from tessera.plans.products import PRODUCT_FIELDS, decode_products
 from tessera.session import path_token, work_path
-from tessera.sources.files import table_path
 from tessera.streaming.publish import STATE_LAYOUT, await_all, publisher, read_published, with_trigger
-from tessera.streaming.sources import line_stream
+from tessera.streaming.sources import line_stream, table_files
 
 OUTPUT = "output"
 
@@ -52,6 +51,6 @@ def quarantine_view(spark: SparkSession, target: str) -> DataFrame:
 
 def product_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     base = work_path(spark, "streams", STATE_LAYOUT, "product_ingest", path_token(folder))
-    lines = line_stream(spark, table_path(folder, "product_feed"))
+    lines = line_stream(spark, table_files(folder, "product_feed"))
     await_all([start_product_ingest(lines, f"{base}/state", f"{base}/tables")])
     return records_view(spark, f"{base}/tables")

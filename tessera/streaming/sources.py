@@ -5,6 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tessera.sources.files import table_path
+
+
+def table_files(folder: str, name: str) -> str:
+    """The path of a Parquet table for a stream, whether the table is one
+    file or a folder that gets more.  Spark streams a single file only if its
+    path is a pattern, so this is one that matches just the table."""
+    path = table_path(folder, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
 
 def file_stream(
     spark: SparkSession,

@@ -107,8 +107,10 @@ def test_replayed_batch_is_not_published_twice(spark, scratch):
         ("product_feed", stream_products.product_stream_ingest, products.feed_product_ingest),
     ],
 )
-def test_streams_read_tables_of_many_files(spark, data_root, scratch, table, stream, batch):
-    rows = spark.read.parquet(f"{data_root}/sf0.001/{table}.parquet")
+def test_streams_read_tables_of_one_file_or_many(spark, data_root, scratch, table, stream, batch):
+    single = f"{data_root}/sf0.001"
+    assert rows_of(stream(spark, single).collect()) == rows_of(batch(spark, single).collect()) != []
+    rows = spark.read.parquet(f"{single}/{table}.parquet")
     rows.repartition(3).write.parquet(f"{scratch}/{table}.parquet")
     assert rows_of(stream(spark, scratch).collect()) == rows_of(batch(spark, scratch).collect()) != []
     rows.limit(50).write.mode("append").parquet(f"{scratch}/{table}.parquet")

@@ -23,6 +23,7 @@ from tessera.llm.texts import map_texts
 WIDTH = 4096
 UNKNOWN = "und"
 _LETTER = re.compile(r"[^\W\d_]")
+_LETTERS_ONLY = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 _SLACK = 0.5
 
 
@@ -39,8 +40,9 @@ class LanguageModel:
 
 def ngram_counts(text: str) -> np.ndarray:
     """How often each hashed n-gram of one to three bytes occurs, in lower
-    case and with a space on either side."""
-    b = np.frombuffer(f" {text} ".lower().encode("utf-8", "replace"), np.uint8).astype(np.int32)
+    case.  ASCII digits and signs only separate words."""
+    words = text.lower().encode("utf-8", "replace").translate(_LETTERS_ONLY).split()
+    b = np.frombuffer(b" %b " % b" ".join(words), np.uint8).astype(np.int32)
     two = b[:-1] * 263 + b[1:] * 7 + 1
     three = b[:-2] * 1031 + b[1:-1] * 67 + b[2:] * 3 + 2
     return sum(np.bincount(x & (WIDTH - 1), minlength=WIDTH) for x in (b * 17, two, three))
@@ -97,11 +99,11 @@ def fit_languages(labelled: DataFrame, sample: int = 2000, clusters: int = 3) ->
 
 
 def _floors(counts: np.ndarray, similarity: np.ndarray) -> np.ndarray:
-    """A part of the least similarity among texts of each size or longer
-    ones; sizes without examples take the next smaller one's."""
+    """A part of the least similarity among texts of about each size; sizes
+    with few examples take the next smaller one's."""
     sizes, floors = _size(counts), np.zeros(64)
     for k in range(64):
-        same = similarity[sizes == k]
+        same = similarity[np.abs(sizes - k) <= 1]
         floors[k] = same.min() * _SLACK if len(same) >= 5 else floors[k - 1] if k else 0
     return floors
 

@@ -211,3 +211,17 @@ def count_sessions(
         *keys, "__n", (previous_last.isNull() | (F.col("__first") - previous_last > F.lit(gap))).alias("__start")
     )
     return starts.groupBy(*keys).agg(F.sum("__n").alias(names[0]), F.count_if("__start").alias(names[1]))
+
+
+def session_spans(df: DataFrame, key: str, time: Column, gap: int) -> DataFrame:
+    """The ``first`` and ``last`` time of every session of a key, sessions as
+    in :func:`count_sessions` and found in the same way: over buckets of
+    ``gap`` time units, never over the rows of a key."""
+    timed = df.select(key, time.alias("__t")).where(F.col("__t").isNotNull())
+    buckets = timed.groupBy(key, F.call_function("div", F.col("__t"), F.lit(gap)).alias("__b")).agg(
+        F.min("__t").alias("first"), F.max("__t").alias("last")
+    )
+    order = Window.partitionBy(key).orderBy("__b")
+    starts = buckets.withColumn("__start", F.coalesce(F.col("first") - F.lag("last").over(order) > gap, F.lit(True)))
+    numbered = starts.withColumn("__n", F.count_if("__start").over(order))
+    return numbered.groupBy(key, "__n").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("__n")

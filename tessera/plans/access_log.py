@@ -32,6 +32,7 @@ from tessera.operators.aggregates import (
     custom_aggregate,
     numeric_summary,
     parse_outcome_counts,
+    session_spans,
 )
 from tessera.operators.extend import map_partitions
 from tessera.operators.layout import partition_by_key, partition_profile, rebalance, shrink_partitions
@@ -257,6 +258,17 @@ def host_visits(records: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> Dat
     return count_sessions(records, "host", secs, gap_seconds, names=("requests", "visits"))
 
 
+def visit_lengths(records: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
+    """Per host: its visits (see :func:`host_visits`) and their mean and
+    longest duration from first to last request, in seconds.  Crawlers stay
+    for hours, people for minutes."""
+    spans = session_spans(records, "host", parse_epoch_seconds(F.col("time")), gap_seconds)
+    seconds = F.col("last") - F.col("first")
+    return spans.groupBy("host").agg(
+        F.count(F.lit(1)).alias("visits"), F.avg(seconds).alias("mean_seconds"), F.max(seconds).alias("longest_seconds")
+    )
+
+
 def partition_balance(records: DataFrame, n: int) -> DataFrame:
     """Rows per physical partition after spreading the records round-robin
     (``spread``), after hash-partitioning them by host (``by_host``; shows
@@ -467,6 +479,10 @@ def access_log_method_bytes(spark: SparkSession, folder: str) -> DataFrame:
     return method_bytes(_records(spark, folder))
 
 
+def access_log_visit_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    return visit_lengths(_records(spark, folder))
+
+
 def access_log_session_counts(spark: SparkSession, folder: str) -> DataFrame:
     return host_visits(_records(spark, folder))
 

@@ -245,6 +245,23 @@ def host_request_shares(records: DataFrame) -> DataFrame:
     )
 
 
+def broken_pages(records: DataFrame, code: int = 404) -> DataFrame:
+    """Pages (urls up to their first ``?``) answered with ``code`` at least
+    once: all their requests, those with that answer and the distinct hosts
+    that got it.  Requests are first counted per page and such host, so a
+    page or crawler with much of the traffic is a few rows per task."""
+    missed = F.coalesce(F.col("response") == code, F.lit(False))
+    per_host = records.groupBy(
+        F.substring_index("url", "?", 1).alias("page"), missed.alias("missed"), F.when(missed, F.col("host")).alias("host")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    pages = per_host.groupBy("page").agg(
+        F.sum("n").alias("requests"),
+        F.sum(F.when(F.col("missed"), F.col("n"))).alias("not_found"),
+        F.count_if("missed").alias("hosts"),
+    )
+    return pages.where("not_found > 0")
+
+
 VISIT_GAP_SECONDS = 1800
 
 
@@ -479,6 +496,10 @@ def access_log_method_bytes(spark: SparkSession, folder: str) -> DataFrame:
     return method_bytes(_records(spark, folder))
 
 
+def access_log_broken_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return broken_pages(_records(spark, folder))
+
+
 def access_log_visit_lengths(spark: SparkSession, folder: str) -> DataFrame:
     return visit_lengths(_records(spark, folder))
 
@@ -609,3 +630,10 @@ SELECT host, time, method, url, response, bytes,
        CASE WHEN secs <= 9223372036854 THEN CAST(make_timestamp(secs * 1000000) AS DATE) END AS day
 FROM records
 """
+
+ACCESS_LOG_BROKEN_PAGES_SQL = LOG_RECORDS_SQL + """
+SELECT string_split(url, '?')[1] AS page, count(*) AS requests,
+       count(*) FILTER (WHERE response = 404) AS not_found,
+       count(DISTINCT host) FILTER (WHERE response = 404) AS hosts
+FROM records GROUP BY 1 HAVING count(*) FILTER (WHERE response = 404) > 0
+"""

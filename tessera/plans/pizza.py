@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.checks import require_columns, require_rows
-from tessera.operators.ranking import attach_counts
+from tessera.operators.ranking import attach_counts, attach_global_max
+from tessera.operators.shaping import rename_columns
 from tessera.session import materialize, path_token, work_path
 from tessera.sources.files import read_table, write_csv
 
@@ -95,6 +96,39 @@ def orders_daily(orders: DataFrame) -> DataFrame:
     )
 
 
+def type_load(orders: DataFrame) -> DataFrame:
+    """Orders per order type next to the busiest type's total, and their
+    ratio.  Null is a type of its own."""
+    totals = rename_columns(orders.groupBy("order_type").count(), {"count": "orders_total"})
+    return attach_global_max(totals, "orders_total", "max_order_size").withColumn(
+        "share_of_max", F.col("orders_total") / F.col("max_order_size")
+    )
+
+
+def address_retention(orders: DataFrame) -> DataFrame:
+    """How many addresses order again in the months after their first order.
+
+    ``cohort`` is the first day of the month of an address's first order,
+    ``months_since`` counts calendar months from there, and ``share`` relates
+    the addresses that ordered in that month to the whole cohort.  Rows
+    without an address or a time are left out.  An address is reduced to the
+    set of its months before it is shuffled."""
+    month = (F.year("order_ts") * 12 + F.month("order_ts") - 1).alias("month")
+    known = orders.where(F.col("address_id").isNotNull() & F.col("order_ts").isNotNull()).select("address_id", month)
+    active = known.groupBy("address_id").agg(F.collect_set("month").alias("months"))
+    steps = active.select(F.array_min("months").alias("first"), F.explode("months").alias("month"))
+    counts = steps.groupBy("first", (F.col("month") - F.col("first")).alias("months_since")).agg(
+        F.count(F.lit(1)).alias("addresses")
+    )
+    whole = F.max("addresses").over(Window.partitionBy("first"))  # one row per month of a cohort; all are there in month 0
+    return counts.select(
+        F.make_date(F.floor(F.col("first") / 12).cast("int"), F.col("first") % 12 + 1, F.lit(1)).alias("cohort"),
+        "months_since",
+        "addresses",
+        (F.col("addresses") / whole).alias("share"),
+    )
+
+
 # --------------------------------------------------------------------------
 # Job entry points: read an order table, write CSV, return the result.
 
@@ -155,6 +189,14 @@ def pizza_orders_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return dedup_orders(_orders(spark, folder))
 
 
+def pizza_type_load(spark: SparkSession, folder: str) -> DataFrame:
+    return type_load(_orders(spark, folder))
+
+
+def pizza_address_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return address_retention(_orders(spark, folder))
+
+
 def pizza_orders_daily(spark: SparkSession, folder: str) -> DataFrame:
     return orders_daily(_orders(spark, folder))
 
@@ -205,3 +247,21 @@ PIZZA_ORDERS_DAILY_SQL = """
 SELECT CAST(order_ts AS DATE) AS day, order_type, count(DISTINCT order_id) AS orders
 FROM pizza_orders GROUP BY 1, 2
 """
+
+TYPE_LOAD_SQL = """
+SELECT order_type, count(*) AS orders_total, max(count(*)) OVER () AS max_order_size,
+       count(*) / max(count(*)) OVER () AS share_of_max
+FROM pizza_orders GROUP BY order_type
+"""
+
+ADDRESS_RETENTION_SQL = """
+WITH active AS (
+  SELECT DISTINCT address_id, CAST(date_trunc('month', order_ts) AS DATE) AS month
+  FROM pizza_orders WHERE address_id IS NOT NULL AND order_ts IS NOT NULL
+),
+steps AS (SELECT address_id, month, min(month) OVER (PARTITION BY address_id) AS cohort FROM active),
+sizes AS (SELECT cohort, count(DISTINCT address_id) AS size FROM steps GROUP BY cohort)
+SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since,
+       count(*) AS addresses, count(*) / any_value(size) AS share
+FROM steps JOIN sizes USING (cohort) GROUP BY 1, 2
+"""

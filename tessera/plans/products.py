@@ -48,6 +48,27 @@ def name_word_counts(records: DataFrame) -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
 
 
+def manufacturer_stock(records: DataFrame) -> DataFrame:
+    """Per manufacturer (null is one of its own): distinct products, how many
+    have no readable price, the mean price, units in stock and their value.
+
+    A price is a pound sign and a decimal number (``£3.42``); units are the
+    leading digits of texts such as ``5 new`` or ``12``.  Other texts count
+    as unknown."""
+    price = F.regexp_extract("price", r"\A£([0-9]+(?:\.[0-9]+)?)\z", 1)
+    units = F.regexp_extract("number_available", r"\A([0-9]+)(?: |\z)", 1)
+    products = records.distinct().select(
+        "manufacturer", price.try_cast("double").alias("price"), units.try_cast("bigint").alias("units")
+    )
+    return products.groupBy("manufacturer").agg(
+        F.count(F.lit(1)).alias("products"),
+        F.count_if(F.col("price").isNull()).alias("unpriced"),
+        F.avg("price").alias("mean_price"),
+        F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units"),
+        F.coalesce(F.sum(F.col("price") * F.col("units")), F.lit(0.0)).alias("stock_value"),
+    )
+
+
 def run_product_ingest(spark: SparkSession, path: str, fmt: str = "text") -> DataFrame:
     """Entry point: JSON-lines text files (or a Parquet table with a
     ``line`` column) to decoded records."""
@@ -72,6 +93,10 @@ def feed_product_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return product_records(_lines(spark, folder))
 
 
+def feed_manufacturer_stock(spark: SparkSession, folder: str) -> DataFrame:
+    return manufacturer_stock(product_records(_lines(spark, folder)))
+
+
 def feed_name_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     return name_word_counts(product_records(_lines(spark, folder)))
 
@@ -112,3 +137,16 @@ SELECT word, count(*) AS occurrences FROM (
   SELECT unnest(regexp_split_to_array(lower(product_name), '\\s+')) AS word FROM ({PRODUCT_INGEST_SQL})
 ) WHERE word <> '' GROUP BY word
 """
+
+MANUFACTURER_STOCK_SQL = f"""
+WITH known AS (
+  SELECT manufacturer,
+         CASE WHEN regexp_full_match(price, '£[0-9]+([.][0-9]+)?') THEN CAST(substr(price, 2) AS DOUBLE) END AS price,
+         TRY_CAST(nullif(regexp_extract(number_available, '^([0-9]+)( |$)', 1), '') AS BIGINT) AS units
+  FROM (SELECT DISTINCT * FROM ({PRODUCT_INGEST_SQL}))
+)
+SELECT manufacturer, count(*) AS products, count(*) FILTER (WHERE price IS NULL) AS unpriced,
+       avg(price) AS mean_price, CAST(coalesce(sum(units), 0) AS BIGINT) AS units,
+       coalesce(sum(price * units), 0) AS stock_value
+FROM known GROUP BY manufacturer
+"""

@@ -115,6 +115,39 @@ def daily_returns(quotes: DataFrame) -> DataFrame:
     return _every_copy(stepped, ["previous_close"]).withColumn("daily_return", daily)
 
 
+def drawdowns(quotes: DataFrame) -> DataFrame:
+    """Per ticker, the deepest fall of the close from an earlier high.
+
+    ``drawdown`` is the fall as a share of the high (-0.25 is a quarter).
+    ``peak_date`` is when that high was first reached, ``trough_date`` when
+    the close was lowest against it (the earliest such day) and
+    ``recovery_date`` when a later close made it good, if one did.  A ticker
+    that never fell has 0 and no dates.  Quotes without a date or a finite
+    close above 0 are left out.  All windows share one shuffle of distinct
+    closes, one row per trading day of a ticker."""
+    closes = quotes.where("close > 0 AND close < double('infinity') AND date IS NOT NULL").select("ticker", "date", "close").distinct()
+    whole = Window.partitionBy("ticker")
+    upto = whole.orderBy("date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    high = F.max(F.struct("close", (-F.unix_date("date")).alias("day"))).over(upto)
+    fall = F.struct(
+        (F.col("close") / F.col("high.close") - 1).alias("drawdown"),
+        F.col("date").alias("trough_date"),
+        F.col("high.close").alias("high"),
+        F.date_from_unix_date(-F.col("high.day")).alias("peak_date"),
+    )
+    worst = closes.withColumn("high", high).withColumn("worst", F.min(fall).over(whole))
+    recovered = (F.col("date") > F.col("worst.trough_date")) & (F.col("close") >= F.col("worst.high"))
+    found = worst.groupBy("ticker").agg(F.min("worst").alias("worst"), F.min(F.when(recovered, F.col("date"))).alias("recovery_date"))
+    fell = lambda c: F.when(F.col("worst.drawdown") < 0, F.col(c))
+    return found.select(
+        "ticker",
+        "worst.drawdown",
+        fell("worst.peak_date").alias("peak_date"),
+        fell("worst.trough_date").alias("trough_date"),
+        fell("recovery_date").alias("recovery_date"),
+    )
+
+
 def yearly_low(quotes: DataFrame) -> DataFrame:
     """Per ticker and calendar year, the quote with the lowest close (the
     earliest date among equal closes), ordered by close descending."""
@@ -163,6 +196,10 @@ def stock_year_end_close(spark: SparkSession, folder: str) -> DataFrame:
     return year_end_close(read_table(spark, folder, "stock_prices"))
 
 
+def stock_drawdowns(spark: SparkSession, folder: str) -> DataFrame:
+    return drawdowns(read_table(spark, folder, "stock_prices"))
+
+
 def stock_daily_returns(spark: SparkSession, folder: str) -> DataFrame:
     return daily_returns(read_table(spark, folder, "stock_prices"))
 
@@ -222,3 +259,21 @@ SELECT s.*, CAST(year(s.date) AS INTEGER) AS year, p.previous_close,
        CASE WHEN p.previous_close <> 0 THEN s.close / p.previous_close - 1.0 END AS daily_return
 FROM stock_prices s JOIN p ON s.ticker = p.ticker AND s.date = p.date AND s.close = p.close
 """
+
+DRAWDOWNS_SQL = """
+WITH closes AS (
+  SELECT DISTINCT ticker, date, close FROM stock_prices WHERE close > 0 AND isfinite(close) AND date IS NOT NULL
+),
+highs AS (
+  SELECT *, max(close) OVER (PARTITION BY ticker ORDER BY date RANGE UNBOUNDED PRECEDING) AS high FROM closes
+),
+worst AS (
+  SELECT * FROM highs QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY close / high - 1, date) = 1
+)
+SELECT w.ticker, w.close / w.high - 1 AS drawdown,
+       CASE WHEN w.close < w.high THEN (SELECT min(c.date) FROM closes c WHERE c.ticker IS NOT DISTINCT FROM w.ticker AND c.close = w.high) END AS peak_date,
+       CASE WHEN w.close < w.high THEN w.date END AS trough_date,
+       CASE WHEN w.close < w.high THEN (SELECT min(c.date) FROM closes c
+         WHERE c.ticker IS NOT DISTINCT FROM w.ticker AND c.date > w.date AND c.close >= w.high) END AS recovery_date
+FROM worst w
+"""

@@ -26,12 +26,15 @@ CASES = [
     (access_log.access_log_daily_traffic, access_log.ACCESS_LOG_DAILY_TRAFFIC_SQL),
     (access_log.access_log_session_counts, access_log.ACCESS_LOG_SESSION_COUNTS_SQL),
     (access_log.access_log_method_bytes, access_log.ACCESS_LOG_METHOD_BYTES_SQL),
+    (access_log.access_log_broken_pages, access_log.ACCESS_LOG_BROKEN_PAGES_SQL),
     (pizza.pizza_top_addresses, pizza.TOP_ADDRESSES_SQL),
     (pizza.pizza_top_address_single, pizza.TOP_ADDRESS_SINGLE_SQL),
     (pizza.pizza_address_order_counts, pizza.ADDRESS_ORDER_COUNTS_SQL),
     (pizza.pizza_orders_dedup, pizza.PIZZA_ORDERS_DEDUP_SQL),
     (pizza.pizza_orders_with_counts, pizza.ORDERS_WITH_COUNTS_SQL),
     (pizza.pizza_orders_daily, pizza.PIZZA_ORDERS_DAILY_SQL),
+    (pizza.pizza_type_load, pizza.TYPE_LOAD_SQL),
+    (pizza.pizza_address_retention, pizza.ADDRESS_RETENTION_SQL),
     (bookings.bookings_mismatches, bookings.BOOKING_MISMATCHES_SQL),
     (bookings.bookings_mismatch_count, bookings.BOOKING_MISMATCH_COUNT_SQL),
     (bookings.bookings_unknown_codes, bookings.BOOKING_UNKNOWN_CODES_SQL),
@@ -54,6 +57,7 @@ CASES = [
     (stocks.stock_close_dense_rank, stocks.CLOSE_DENSE_RANK_SQL),
     (stocks.stock_year_end_close, stocks.YEAR_END_CLOSE_SQL),
     (stocks.stock_daily_returns, stocks.DAILY_RETURNS_SQL),
+    (stocks.stock_drawdowns, stocks.DRAWDOWNS_SQL),
     (staff.staff_high_scorers, staff.HIGH_SCORERS_SQL),
     (staff.staff_high_scorers_join_first, staff.HIGH_SCORERS_SQL),
     (staff.staff_high_scorers_copartitioned, staff.HIGH_SCORERS_SQL),
@@ -65,6 +69,7 @@ CASES = [
     (catalog.shoe_catalog_cleaning, catalog.CATALOG_CLEANING_SQL),
     (products.feed_product_ingest, products.PRODUCT_INGEST_SQL),
     (products.feed_name_word_counts, products.PRODUCT_NAME_WORD_COUNTS_SQL),
+    (products.feed_manufacturer_stock, products.MANUFACTURER_STOCK_SQL),
     (stores.store_state_filter, stores.STORE_STATE_FILTER_SQL),
     (stores.store_distinct_locations, stores.STORE_DISTINCT_LOCATIONS_SQL),
     (stores.store_longest_location, stores.STORE_LONGEST_LOCATION_SQL),

@@ -189,6 +189,7 @@ def drop_common_lines(
         dropped = [n - len(x) for n, x in zip(total, kept)]
         return [pa.array(["\n".join(x) for x in kept], pa.string()), pa.array(total, pa.int64()), pa.array(dropped, pa.int64())]
 
-    joined = docs.join(lost, docs["doc_id"] == lost["loser"], "left")
+    # Both sides are shuffled whatever their size: the losses grow with the corpus.
+    joined = docs.join(lost.hint("merge"), docs["doc_id"] == lost["loser"], "left")
     marked = joined.select(*[docs[f"`{c}`"] for c in dict.fromkeys((*keep, "text"))], lost["lost"].alias("lost lines"))
     return map_texts(marked, keep, "kept string, n_lines long, n_dropped long", cut, ["text", "lost lines"])

@@ -28,11 +28,11 @@ INPUT_TABLES = (
 )
 
 
-def profile_columns(table: DataFrame, name: str, rsd: float = 0.01) -> DataFrame:
+def profile_columns(table: DataFrame, name: str, precision: int = 14) -> DataFrame:
     """One row per column of ``table``, computed in one pass.
 
     ``empty_texts`` is null for columns that aren't text.  ``distinct_values``
-    is a HyperLogLog++ estimate with the relative standard deviation ``rsd``.
+    is estimated by a HyperLogLog sketch of ``2^precision`` slots.
     A table without rows still gives its columns."""
     figures = []
     for field in table.schema.fields:
@@ -45,7 +45,7 @@ def profile_columns(table: DataFrame, name: str, rsd: float = 0.01) -> DataFrame
                 F.count(F.lit(1)).alias("rows"),
                 F.count_if(column.isNull()).alias("nulls"),
                 (F.count_if(column == "") if is_text else F.lit(None).cast("bigint")).alias("empty_texts"),
-                F.approx_count_distinct(column, rsd).alias("distinct_values"),
+                F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), column.cast("string")), precision)).alias("distinct_values"),
             )
         )
     return table.agg(F.array(*figures).alias("columns")).select(F.inline("columns"))

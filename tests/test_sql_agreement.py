@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from tessera.plans import access_log, bookings, catalog, pizza, produce, products, staff, stocks, stores, vehicles
+from tessera.plans import access_log, bookings, catalog, nearby, pizza, produce, products, staff, stocks, stores, vehicles
 from tests.conftest import duckdb_over, rows_of
 
 CASES = [
@@ -74,6 +74,7 @@ CASES = [
     (stores.store_distinct_locations, stores.STORE_DISTINCT_LOCATIONS_SQL),
     (stores.store_longest_location, stores.STORE_LONGEST_LOCATION_SQL),
     (stores.store_longest_location_stores, stores.STORE_LONGEST_LOCATION_STORES_SQL),
+    (nearby.store_nearest_site, nearby.NEAREST_SITE_SQL),
     (vehicles.fleet_vehicle_enrichment, vehicles.VEHICLE_ENRICHMENT_SQL),
     (vehicles.fleet_vehicle_pairs, vehicles.VEHICLE_PAIRS_SQL),
     (vehicles.fleet_purchase_dates, vehicles.VEHICLE_PURCHASE_DATES_SQL),

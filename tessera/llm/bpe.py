@@ -26,9 +26,9 @@ from pyspark.sql import DataFrame
 from tessera.llm.texts import map_texts
 
 VOCABULARY = "word_bpe_49k.json"
-_CACHED_WORDS = 400_000
-_CACHED_PAIRS = 500_000
-_TEXT_CHUNK = 2_000_000
+_CACHED_WORDS = 100_000
+_CACHED_PAIRS = 100_000
+_TEXT_CHUNK = 1_000_000
 _LONG_WORD = 300
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+SLICE_ROWS = 500
+
 
 def map_texts(
     docs: DataFrame,
@@ -30,7 +32,9 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = compute(*batch.columns[kept:])
-            yield pa.RecordBatch.from_arrays([*batch.columns[:kept], *made], names)
+            for at in range(0, batch.num_rows, SLICE_ROWS):  # so that a worker holds the results of a few rows only
+                part = batch.slice(at, SLICE_ROWS)
+                made = compute(*part.columns[kept:])
+                yield pa.RecordBatch.from_arrays([*part.columns[:kept], *made], names)
 
     return source.mapInArrow(run, schema)

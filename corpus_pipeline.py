@@ -19,9 +19,12 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are in none of the labelled languages or have no
-    letters; a missing language is filled in."""
+    letters; a missing language is filled in.  If no language can be learned
+    because nothing is labelled, all documents with a letter stay as they are."""
     docs = docs.select(*COLUMNS)
     model = language.fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.predict_languages(docs, model, keep=COLUMNS)
     return found.where("NOT rejected").withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 

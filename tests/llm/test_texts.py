@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -237,3 +238,10 @@ def test_stages_keep_the_document_columns(spark, any_documents):
         docs = spark.createDataFrame(docs.collect(), docs.schema)
     done = corpus_pipeline.STAGES[-1][1](spark, docs, "")
     assert done.count() == docs.count()
+
+
+def test_unlabelled_documents_stay(spark, odd_documents):
+    unlabelled = odd_documents.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_languages(spark, unlabelled, "")
+    assert kept.columns == corpus_pipeline.COLUMNS
+    assert Counter(r.doc_id for r in kept.collect()) == Counter(r.doc_id for r in odd_documents.collect() if (r.text or "").strip())

@@ -10,15 +10,16 @@ the words suffice.  The draw is a hash of the document's id, so reruns agree.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tessera.llm.staging import stage
 
 WORD = r"[^\x20\x09-\x0D]+"
-MAX_SOURCES = 100_000
+LISTED_SOURCES = 100_000
 _FINE = 4096
 _DRAWS = 1 << 52
 
@@ -37,6 +38,56 @@ def share_out(sizes: Sequence[int], weights: Sequence[float], most: float) -> li
     return targets
 
 
+def _near(table: DataFrame, few: bool) -> DataFrame:
+    """A table with a row per source, broadcast if there are few of them;
+    else Spark joins by its size and splits sources with many documents."""
+    return F.broadcast(table) if few else table
+
+
+def _listed_targets(sources: DataFrame, listed: Sequence[Row], weights: Sequence[float], most: float) -> DataFrame:
+    """``name``, ``place`` (in the order of names), ``source_size`` and
+    ``target`` of sources that fit in a list."""
+    listed = sorted(listed, key=lambda r: (r[0] is None, r[0] or ""))
+    targets = share_out([r[1] for r in listed], [weights[i % len(weights)] for i in range(len(listed))], most)
+    rows = [(r[0], i, r[1], t) for i, (r, t) in enumerate(zip(listed, targets))]
+    return sources.sparkSession.createDataFrame(rows, "name string, place long, source_size long, target double")
+
+
+def _table_targets(sources: DataFrame, weights: Sequence[float], most: float) -> DataFrame:
+    """The same for any number of sources, which stay in a table.
+
+    They are sorted over many partitions, and places follow from the number
+    of rows in each.  The words per unit of weight only grow while full
+    sources are set aside, so this one number is all that passes from one
+    sum over the table to the next."""
+    ordered = sources.orderBy(F.col("source").asc_nulls_last()).withColumn("id", F.monotonically_increasing_id())
+    ordered = stage(ordered, "sources")
+    part, row = F.shiftright("id", 33), F.col("id").bitwiseAND((1 << 33) - 1)
+    parts = sorted(ordered.groupBy(part.alias("part")).count().collect())  # one row per partition
+    starts = list(zip((p for p, _ in parts), accumulate((n for _, n in parts), initial=0)))
+    starts = sources.sparkSession.createDataFrame(starts, "part long, start long")
+    placed = ordered.withColumn("part", part).join(F.broadcast(starts), "part")
+    placed = placed.select(F.col("source").alias("name"), (F.col("start") + row).alias("place"), F.col("n").alias("source_size"))
+    turns = F.array(*[F.lit(float(w)) for w in weights])
+    placed = stage(placed.withColumn("weight", F.get(turns, (F.col("place") % len(weights)).cast("int"))), "places")
+
+    unit, full = 0.0, -1
+    while True:
+        is_full = F.lit(unit) * F.col("weight") > most * F.col("source_size")
+        sums = placed.where("source_size > 0").agg(
+            F.count_if(is_full),
+            F.sum("source_size"),
+            F.sum(F.when(is_full, F.col("source_size")).otherwise(0)),
+            F.sum(F.when(~is_full, F.col("weight"))),
+        )
+        now_full, total, in_full, free = sums.first()
+        if now_full == full or not free:
+            break
+        unit, full = (total - most * in_full) / free, now_full
+    target = F.when(is_full, most * F.col("source_size")).otherwise(unit * F.col("weight")).cast("double")
+    return placed.select("name", "place", "source_size", F.when(F.col("source_size") > 0, target).otherwise(0.0).alias("target"))
+
+
 def _rank(inclusion: Column) -> Column:
     """The rank variable of Pareto sampling: the odds of a number drawn for
     the document divided by the odds of being included."""
@@ -50,26 +101,23 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float
     Sources are ordered by name, null last, and take the ``weights`` in turn;
     their targets follow :func:`share_out`.  Returns ``doc_id``, ``size``
     (words), ``source_size``, ``target`` and ``copies``, one row per input
-    row.  Null and empty texts have no words.  At most ``MAX_SOURCES``
-    sources are supported; more raise an error.
+    row.  Null and empty texts have no words.
     """
     words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sized = stage(docs.select("doc_id", "source", words.alias("size")), "sizes")
-    sources = sized.groupBy("source").agg(F.sum("size").alias("n")).limit(MAX_SOURCES + 1).collect()
-    if len(sources) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources")
-    sources.sort(key=lambda r: (r[0] is None, r[0] or ""))
-    targets = share_out([r[1] for r in sources], [weights[i % len(weights)] for i in range(len(sources))], most)
-    rows = [(r[0], i, r[1], t) for i, (r, t) in enumerate(zip(sources, targets))]
-    table = docs.sparkSession.createDataFrame(rows, "name string, place int, source_size long, target double")
+    sources = sized.groupBy("source").agg(F.sum("size").alias("n"))
+    listed = sources.limit(LISTED_SOURCES + 1).collect()
+    few = len(listed) <= LISTED_SOURCES
+    table = _listed_targets(sources, listed, weights, most) if few else _table_targets(sources, weights, most)
+    found = sized.join(_near(table, few), F.col("source").eqNullSafe(F.col("name")))
     per_word = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     found = sized.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("name")))  # bounded by MAX_SOURCES
     whole = F.floor(per_word + 1e-12)
     found = found.select(
         "doc_id", "size", "place", "source_size", "target", whole.alias("whole"), F.greatest(per_word - whole, F.lit(0.0)).alias("part")
     )
-    cuts = _cuts(found.where("part > 0 AND size > 0"))
-    taken = found.join(F.broadcast(cuts), "place", "left")
+    cuts = _cuts(found.where("part > 0 AND size > 0"), few)
+    taken = found.join(_near(cuts, few), "place", "left")
     ranked = F.struct(_rank(F.col("part")).alias("rank"), F.col("doc_id").alias("doc_id"))
     extra = (F.col("size") > 0) & (F.col("part") > 0) & ((ranked < F.col("cut")) | (F.col("doc_id") == F.col("closing")))
     return taken.select(
@@ -77,7 +125,7 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float
     )
 
 
-def _cuts(found: DataFrame) -> DataFrame:
+def _cuts(found: DataFrame, few: bool) -> DataFrame:
     """Where to cut the ranking of each source so that the words before the
     cut come just short of what is missing, and the document that then comes
     closest to closing the gap, if any does.
@@ -101,7 +149,7 @@ def _cuts(found: DataFrame) -> DataFrame:
             .agg(F.min(F.struct("cell", (F.col("upto") - F.col("n")).alias("before"), (F.col("low") + F.col("cell") * width).alias("low"))).alias("at"))
             .select("place", F.col("at.cell").alias("cell"), F.col("at.before").alias("before"), F.col("at.low").alias("low"))
         )
-        inside = stage(inside.drop("low", "before").join(F.broadcast(crossing), ["place", "cell"]).drop("cell"), "slice")
+        inside = stage(inside.drop("low", "before").join(_near(crossing, few), ["place", "cell"]).drop("cell"), "slice")
     order = Window.partitionBy("place").orderBy("rank", "doc_id")
     cut = (
         inside.withColumn("upto", F.col("before") + F.sum("size").over(order))
@@ -113,7 +161,7 @@ def _cuts(found: DataFrame) -> DataFrame:
     cut = stage(cut, "cuts")
     off = F.abs(F.col("size") - F.col("gap"))
     closing = (
-        ranked.join(F.broadcast(cut), "place")
+        ranked.join(_near(cut, few), "place")
         .where((F.struct("rank", "doc_id") >= F.col("cut")) & (off < F.col("gap")))
         .groupBy("place")
         .agg(F.min(F.struct(off, F.col("rank"), F.col("doc_id"))).getField("doc_id").alias("closing"))

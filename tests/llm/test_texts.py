@@ -165,6 +165,13 @@ def test_sources_reach_their_targets(any_documents):
         assert math.isclose(sum(t for _, t in targets.values()), sum(sizes.values()))
 
 
+def test_any_number_of_sources_has_the_same_targets(any_documents, monkeypatch):
+    few = any_documents.withColumn("source", F.when(F.col("doc_id") % 9 > 0, F.concat("source", F.lit("/"), F.col("doc_id") % 50)))
+    listed = sorted(map(tuple, mixing.plan_mix(few).collect()))
+    monkeypatch.setattr(mixing, "LISTED_SOURCES", 0)
+    assert sorted(map(tuple, mixing.plan_mix(few).collect())) == listed
+
+
 def test_the_mix_repeats_rows(documents):
     copies = {r.doc_id: r.copies for r in mixing.plan_mix(documents).collect()}
     mixed = mixing.mix(documents)

@@ -1,13 +1,14 @@
 """License notices in documents.
 
 Two things are found in every text: fixed phrases, wherever their words stand
-one after the other, and blocks (lines by default) that hold most words of a
-known notice.  The second is an exact set-similarity join.  The words of each
-notice are ordered from rare to frequent over the whole corpus.  A block that
-holds enough of a notice must hold one of its first, rarest words, have as
-many words as are needed, and still be able to reach that number after the
-rarest word they share; only blocks that pass these filters are compared.
-All steps are built-in expressions.
+one after the other, and passages that hold most words of a known notice,
+however its lines are broken.  The second is an exact set-similarity join over
+blocks: overlapping runs of words, so long that every passage lies whole in one.
+The words of each notice are ordered from rare to frequent over the whole
+corpus.  A block that holds enough of a notice must hold one of its first,
+rarest words, have as many words as are needed, and still be able to reach
+that number after the rarest word they share; only in blocks that pass these
+filters are passages compared.  All steps are built-in expressions.
 """
 
 from __future__ import annotations
@@ -84,12 +85,21 @@ def _words(text: Column) -> Column:
     return F.array_distinct(F.split(F.lower(text), rf"[{_GAP}]+"))
 
 
-def find_notices(docs: DataFrame, notices: Mapping[str, str] = NOTICES, threshold: float = 0.8, between: str = "\n") -> DataFrame:
-    """Every block of text that holds at least ``threshold`` of the words of
-    a notice: ``doc_id``, ``block`` (its number, from 0), ``label`` and
-    ``score`` (the share of the notice's words that it holds).
+def passage_words(notice: str) -> int:
+    """How many words in a row may hold a notice: twice its own, which leaves
+    room for markup and names between them."""
+    return 2 * len(notice.split())
 
-    ``between`` is a pattern for what separates blocks."""
+
+def find_notices(docs: DataFrame, notices: Mapping[str, str] = NOTICES, threshold: float = 0.8) -> DataFrame:
+    """Every block of text with a passage of :func:`passage_words` that holds
+    at least ``threshold`` of the words of a notice: ``doc_id``, ``block``
+    (its number, from 0), ``label`` and ``score`` (the largest share of the
+    notice's words in a passage).
+
+    Blocks start every so many words as the longest passage has, and are
+    twice as long; what lies where two overlap is found in both."""
+    step = max(map(passage_words, notices.values()), default=1)
     words = {label: set(text.split()) for label, text in notices.items()}
     texts = docs.where("text IS NOT NULL").select("doc_id", "text")
     listed = _texts(sorted(set().union(*words.values())))
@@ -100,18 +110,23 @@ def find_notices(docs: DataFrame, notices: Mapping[str, str] = NOTICES, threshol
     for label, own in words.items():
         need = math.ceil(threshold * len(own) - 1e-9)
         present = [w for w in order if w in own]
-        rows += [(w, i, label, present, need, len(own)) for i, w in enumerate(present[: max(0, len(present) - need + 1)])]
-    rare = docs.sparkSession.createDataFrame(rows, "word string, place int, label string, notice array<string>, need int, size int")
+        rows += [(w, i, label, present, need, len(own), passage_words(notices[label])) for i, w in enumerate(present[: max(0, len(present) - need + 1)])]
+    rare = docs.sparkSession.createDataFrame(rows, "word string, place int, label string, notice array<string>, need int, size int, passage int")
     starts = _texts(sorted({r[0] for r in rows}))
-    blocks = texts.where(F.arrays_overlap(_words(F.col("text")), starts)).select(
-        "doc_id", F.posexplode(F.split("text", between)).alias("block", "line")
-    )
-    known = blocks.select("doc_id", "block", F.array_intersect(_texts(order), _words(F.col("line"))).alias("known"))
-    met = known.select("doc_id", "block", "known", F.posexplode("known").alias("at", "word")).join(F.broadcast(rare), "word")
+    likely = texts.where(F.arrays_overlap(_words(F.col("text")), starts))
+    spread = likely.select("doc_id", F.array_remove(F.split(F.lower("text"), rf"[{_GAP}]+"), "").alias("words"))
+    last = F.greatest(F.floor((F.size("words") - 1) / step).cast("int") - 1, F.lit(0))
+    runs = F.transform(F.sequence(F.lit(0), last), lambda i: F.slice("words", i * step + 1, 2 * step))
+    blocks = spread.select("doc_id", F.posexplode(runs).alias("block", "run"))
+    known = blocks.select("doc_id", "block", "run", F.array_intersect(_texts(order), F.col("run")).alias("known"))
+    met = known.select("*", F.posexplode("known").alias("at", "word")).join(F.broadcast(rare), "word")
     reachable = F.least(F.size("notice") - F.col("place"), F.size("known") - F.col("at"))
+    passages = F.sequence(F.lit(1), F.greatest(F.size("run") - F.col("passage") + 1, F.lit(1)))
+    held = lambda start: F.size(F.array_intersect("notice", F.slice("run", start, F.col("passage"))))
     return (
         met.where((F.size("known") >= F.col("need")) & (reachable >= F.col("need")))
-        .withColumn("overlap", F.size(F.array_intersect("notice", "known")))
+        .where(F.size(F.array_intersect("notice", "known")) >= F.col("need"))
+        .withColumn("overlap", F.array_max(F.transform(passages, held)))
         .where("overlap >= need")
         .groupBy("doc_id", "block", "label")
         .agg(F.max(F.col("overlap") / F.col("size")).alias("score"))

@@ -115,12 +115,16 @@ def _phrases(text: str):
 
 def _notices(text: str) -> set[tuple]:
     found = set()
-    for i, line in enumerate(text.split("\n")):
-        words = set(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", line.lower()))
+    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+    step = max(map(licenses.passage_words, licenses.NOTICES.values()))
+    for i in range(max(1, (len(words) - 1) // step)):
+        block = words[i * step : (i + 2) * step]
         for label, notice in licenses.NOTICES.items():
-            share = len(words & set(notice.split())) / len(set(notice.split()))
-            if share >= 0.8:
-                found.add((i, label, round(share, 9)))
+            own, length = set(notice.split()), licenses.passage_words(notice)
+            if len(own & set(block)) / len(own) >= 0.8:
+                share = max(len(own & set(block[at : at + length])) for at in range(len(block))) / len(own)
+                if share >= 0.8:
+                    found.add((i, label, round(share, 9)))
     return found
 
 
@@ -138,6 +142,26 @@ def test_license_marks_match_reading_every_word(any_documents):
     assert found == {i: n for i, t in texts.items() if (n := _notices(t))}
 
 
+# Standard license headers as they stand in source files, after enough made-up words to fill several blocks.
+WRAPPED = {
+    "bsd-text": """
+ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions
+ * are met:""",
+    "mpl-2.0": """
+# This Source Code Form is subject to the terms of the Mozilla Public
+# License, v. 2.0. If a copy of the MPL was not distributed with this
+# file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
+}
+
+
+def test_wrapped_license_headers_are_found(spark):
+    rows = [(n, label, "other " * n + text + " other" * 50) for label, text in WRAPPED.items() for n in range(0, 300, 7)]
+    docs = spark.createDataFrame(rows, "n long, label string, text string").withColumn("doc_id", F.concat_ws(" ", "label", "n"))
+    found = {r.doc_id: r.labels for r in licenses.scan_licenses(docs).collect()}
+    assert found == {f"{label} {n}": [label] for n, label, _ in rows}
+
+
 def test_targets_share_out_what_is_cut_off():
     assert mixing.share_out([100, 100, 100], [5, 2, 1], 3) == [187.5, 75.0, 37.5]
     assert mixing.share_out([10, 100, 190], [5, 2, 1], 3) == [30.0, 180.0, 90.0]

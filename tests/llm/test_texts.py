@@ -114,18 +114,22 @@ def _phrases(text: str):
 
 
 def _notices(text: str) -> set[tuple]:
-    found = set()
+    found = {}
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
-    step = max(map(licenses.passage_words, licenses.NOTICES.values()))
+    step = max(map(licenses.passage_words, licenses.NOTICES))
     for i in range(max(1, (len(words) - 1) // step)):
         block = words[i * step : (i + 2) * step]
-        for label, notice in licenses.NOTICES.items():
-            own, length = set(notice.split()), licenses.passage_words(notice)
-            if len(own & set(block)) / len(own) >= 0.8:
-                share = max(len(own & set(block[at : at + length])) for at in range(len(block))) / len(own)
-                if share >= 0.8:
-                    found.add((i, label, round(share, 9)))
-    return found
+        for notice in licenses.NOTICES:
+            own, length = set(notice.text.split()), licenses.passage_words(notice)
+            if len(own & set(block)) / len(own) < 0.8:
+                continue
+            for at in range(len(block)):
+                part = block[at : at + length]
+                told = any(f" {phrase} " in f" {' '.join(part)} " for phrase in notice.telling)
+                share = len(own & set(part)) / len(own)
+                if told and share >= 0.8:
+                    found[i, notice.label] = max(share, found.get((i, notice.label), 0))
+    return {(*key, round(share, 9)) for key, share in found.items()}
 
 
 def test_license_marks_match_reading_every_word(any_documents):
@@ -162,6 +166,35 @@ def test_wrapped_license_headers_are_found(spark):
     assert found == {f"{label} {n}": [label] for n, label, _ in rows}
 
 
+GNU_HEADER = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU {} Public License as published by
+the Free Software Foundation, either version {} of the License, or
+(at your option) any later version."""
+
+
+@pytest.mark.parametrize(
+    "text, labels",
+    [
+        ("Released under the Apache License", set()),
+        ("Released under the MIT License", {"mit"}),
+        ("Licensed under the Apache License, Version 2.0", {"apache-2.0"}),
+        ("Licensed under CC BY 4.0", {"cc-by-4.0"}),
+        ("Licensed under CC BY-NC 4.0", {"cc-by-nc-4.0"}),
+        ("Licensed under CC BY-NC-SA 4.0", {"cc-by-nc-sa-4.0"}),
+        ("Licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License", {"cc-by-sa-3.0"}),
+        ("This work is licensed under the GNU General Public License, version 2", {"gpl-2.0"}),
+        ("This work is licensed under the GNU General Public License, version 3", {"gpl-3.0"}),
+        (GNU_HEADER.format("General", 2), {"gpl-2.0"}),
+        (GNU_HEADER.format("General", 3), {"gpl-3.0"}),
+        (GNU_HEADER.format("Lesser General", 2.1), {"lgpl-2.1"}),
+        (GNU_HEADER.format("Affero General", 3), {"agpl-3.0"}),
+    ],
+)
+def test_licenses_are_told_apart(spark, text, labels):
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert {r.label for r in licenses.find_notices(docs).collect()} == labels
+
+
 def test_targets_share_out_what_is_cut_off():
     assert mixing.share_out([100, 100, 100], [5, 2, 1], 3) == [187.5, 75.0, 37.5]
     assert mixing.share_out([10, 100, 190], [5, 2, 1], 3) == [30.0, 180.0, 90.0]

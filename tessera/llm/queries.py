@@ -3,10 +3,16 @@ texts so that results stay small."""
 
 from __future__ import annotations
 
+import uuid
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, exact_dedup, language, licenses, line_dedup, mixing, neighbours, sharding, simhash, toxicity
+from tessera.llm import archive, bpe, codebooks, exact_dedup, language, licenses, line_dedup, mixing, neighbours
+from tessera.llm import sharding, simhash, toxicity, whitening
+from tessera.llm.staging import stage
+from tessera.session import work_path
 from tessera.sources import read_table
 
 SHARDS = [f"shard-{i:04}" for i in range(256)]
@@ -85,3 +91,37 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     vectors = read_table(spark, folder, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages and list the records read back from the archive."""
+    path = work_path(spark, "archives", uuid.uuid4().hex)
+    archive.write_archive(read_table(spark, folder, "pages"), path)
+    return archive.list_records(spark, path)
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of each embedding and what compressing costs in accuracy, by
+    row and by label."""
+    coded, books = codebooks.compress_vectors(read_table(spark, folder, "embeddings"))
+    coded = stage(coded, "codes")
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    digest = sha256(",".join(map(str, books.entries.ravel().tolist())).encode()).hexdigest()
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The whitened components of each embedding, one row per component."""
+    found, rows, model = whitening.whiten_embeddings(read_table(spark, folder, "embeddings"))
+    explained = (model.variances / (model.total_variance or 1)).tolist()
+    return found.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.rows).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.array(*map(F.lit, explained)).cast("array<double>"), F.col("place")).alias("explained"),
+        F.lit(whitening.identity_error(rows, model)).alias("identity_error"),
+    )

@@ -56,5 +56,5 @@ def add_up(rows: DataFrame, measure: Callable[[np.ndarray], np.ndarray], kind: s
 
     schema = f"total array<{kind}>"
     parts = rows.select("whole").mapInArrow(reduce(measure), schema)
-    found = parts.repartition(1).mapInArrow(reduce(lambda part: part.sum(axis=0)), schema).first()
-    return None if found is None else np.array(found[0])
+    found = parts.repartition(1).mapInArrow(reduce(lambda part: part.sum(axis=0)), schema).collect()
+    return np.array(found[0][0]) if found else None

@@ -103,13 +103,3 @@ def join_preaggregated(
     if having is not None:
         reduced = reduced.where(having(F.col(value)))
     return reduced.join(dim, on=key, how="inner")
-
-
-def join_copartitioned(
-    left: DataFrame, right: DataFrame, key: str, num_partitions: int, how: str = "inner"
-) -> DataFrame:
-    """Hash-partition both sides alike on ``key``; the join then reuses that
-    partitioning and adds no further exchange."""
-    return left.repartition(num_partitions, key).join(
-        right.repartition(num_partitions, key), on=key, how=how
-    )

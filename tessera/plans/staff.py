@@ -2,13 +2,13 @@
 a keyword search over job titles.
 
 The high-scorer job reduces the score table to one row per user before the
-join (``join_preaggregated``); the two other plans it can be checked
-against join first and reduce afterwards, or hash-partition both sides
-alike so the join needs no further exchange.
+join.  Where many jobs join the same users, best scores and names can be
+stored in buckets once, and every later join leaves the rows where they are.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from tessera.operators.aggregates import group_average
 from tessera.operators.filters import filter_keywords
+from tessera.operators.joins import join_sort_merge
 from tessera.operators.shaping import constant_columns, derive_column
-from tessera.session import shuffle_partitions
+from tessera.session import shuffle_partitions, work_path
+from tessera.sources.buckets import read_bucketed, write_bucketed
 from tessera.sources.files import read_table
 
 DEFAULT_THRESHOLD = 9.0
@@ -52,17 +54,27 @@ def high_scorers_join_first(scores: DataFrame, staff: DataFrame, threshold: floa
     return best.select("user_id", "b.score", "b.name").where(F.col("score") >= F.lit(threshold))
 
 
-def high_scorers_copartitioned(
-    scores: DataFrame, staff: DataFrame, threshold: float = DEFAULT_THRESHOLD, num_partitions: int | None = None
+def store_best_scores(scores: DataFrame, path: str, buckets: int) -> None:
+    """Keep each user's best known score in a bucketed table, for jobs that
+    join it with other tables about users.  One row per user, however many
+    scores the busiest has."""
+    best = scores.groupBy("user_id").agg(F.max("score").alias("score")).where(F.col("score").isNotNull())
+    write_bucketed(best, path, "user_id", buckets)
+
+
+def store_user_names(staff: DataFrame, path: str, buckets: int) -> None:
+    """Keep the name of each user in a bucketed table."""
+    write_bucketed(user_names(staff), path, "user_id", buckets)
+
+
+def stored_high_scorers(
+    spark: SparkSession, scores_path: str, names_path: str, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
-    """The same result with both sides hash-partitioned alike by user id, so
-    the join needs no further exchange.  Scores are reduced to one row per
-    user first; ``num_partitions`` defaults to the session's."""
-    n = num_partitions or shuffle_partitions(scores.sparkSession)
-    best = scores.groupBy("user_id").agg(F.max("score").alias("score")).where(F.col("score") >= F.lit(threshold))
-    best = best.repartition(n, "user_id")
-    u = user_names(staff.repartition(n, "user_id"))
-    return best.join(u, "user_id", "inner").select("user_id", "score", "name")
+    """The high scorers from the tables of :func:`store_best_scores` and
+    :func:`store_user_names`.  Each task joins one bucket of either table;
+    nothing is shuffled or broadcast at any size."""
+    best = read_bucketed(spark, scores_path).where(F.col("score") >= F.lit(threshold))
+    return join_sort_merge(best, read_bucketed(spark, names_path), "user_id").select("user_id", "score", "name")
 
 
 def department_average_salary(staff: DataFrame) -> DataFrame:
@@ -98,10 +110,12 @@ def staff_high_scorers_join_first(spark: SparkSession, folder: str) -> DataFrame
     return high_scorers_join_first(read_table(spark, folder, "user_scores"), read_table(spark, folder, "staff"))
 
 
-def staff_high_scorers_copartitioned(spark: SparkSession, folder: str) -> DataFrame:
-    scores, users = read_table(spark, folder, "user_scores"), read_table(spark, folder, "staff")
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return high_scorers_copartitioned(scores, users, num_partitions=n)
+def staff_stored_high_scorers(spark: SparkSession, folder: str) -> DataFrame:
+    """Store both tables in buckets, then join them where they lie."""
+    base, buckets = work_path(spark, "buckets", uuid.uuid4().hex), shuffle_partitions(spark)
+    store_best_scores(read_table(spark, folder, "user_scores"), f"{base}/best_scores", buckets)
+    store_user_names(read_table(spark, folder, "staff"), f"{base}/names", buckets)
+    return stored_high_scorers(spark, f"{base}/best_scores", f"{base}/names")
 
 
 def widen_and_join(

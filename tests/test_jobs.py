@@ -147,8 +147,7 @@ def test_high_scorer_plans_agree(spark, tables):
     users = spark.read.parquet(f"{tables}/staff.parquet")
     a = rows_of(staff.high_scorers(scores, users).collect())
     b = rows_of(staff.high_scorers_join_first(scores, users).collect())
-    c = rows_of(staff.high_scorers_copartitioned(scores, users).collect())
-    assert a == b == c and len(a) > 0
+    assert a == b and len(a) > 0
 
 
 def test_position_search_laws(spark, tables):

@@ -81,8 +81,6 @@ def test_joins_agree_across_strategies(spark, people):
     assert rows_of(a.collect()) == rows_of(b.collect()) == rows_of(c.collect())
     assert "BroadcastHashJoin" in a._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in b._jdf.queryExecution().executedPlan().toString()
-    d = joins.join_copartitioned(people, lookup, "dept", 4).select("id", "area")
-    assert rows_of(d.collect()) == rows_of(a.collect())
 
 
 def test_join_shapes(spark, people):

@@ -69,10 +69,3 @@ def test_top_k_does_not_sort_everything(spark, tables):
     for df in (access_log.access_log_top_hosts(spark, tables), produce.produce_top_month(spark, tables)):
         plan = optimized_plan(df)
         assert "TakeOrderedAndProject" in plan
-
-
-def test_the_copartitioned_plan_adds_no_exchange_for_the_join(spark, tables):
-    scores = spark.read.parquet(f"{tables}/user_scores.parquet")
-    users = spark.read.parquet(f"{tables}/staff.parquet")
-    plan = optimized_plan(staff.high_scorers_copartitioned(scores, users, num_partitions=8))
-    assert plan.count("Exchange hashpartitioning(user_id") == 2

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.json import decode_json_lines, rows_where
 from tessera.functions.text import non_blank_words
+from tessera.operators.aggregates import exact_sum
 from tessera.sources.files import read_json_inferred, read_table
 
 PRODUCT_FIELDS = {
@@ -63,9 +64,9 @@ def manufacturer_stock(records: DataFrame) -> DataFrame:
     return products.groupBy("manufacturer").agg(
         F.count(F.lit(1)).alias("products"),
         F.count_if(F.col("price").isNull()).alias("unpriced"),
-        F.avg("price").alias("mean_price"),
+        (exact_sum("price") / F.count("price")).alias("mean_price"),
         F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units"),
-        F.coalesce(F.sum(F.col("price") * F.col("units")), F.lit(0.0)).alias("stock_value"),
+        F.coalesce(exact_sum(F.col("price") * F.col("units")), F.lit(0.0)).alias("stock_value"),
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampNTZType
 
-from tessera.functions.dates import hour_start, parse_epoch_seconds
+from tessera.functions.dates import MAX_EPOCH_SECONDS, hour_start, parse_epoch_seconds, whole_periods
 from tessera.plans.access_log import classify_log_lines, is_error
 from tessera.session import path_token, work_path
 from tessera.streaming.publish import DEFAULT_SNAPSHOT_EVERY, STATE_LAYOUT, await_all, current_view, publisher, with_trigger
@@ -73,7 +73,7 @@ def start_hourly(
     never dropped as late."""
     parsed = classify_log_lines(lines).where(F.col("well_formed"))
     timed = parsed.select(parse_epoch_seconds(F.col("time")).alias("s"), "bytes", "response").where(
-        F.col("s").isNotNull()
+        whole_periods(F.col("s"), 3600) <= MAX_EPOCH_SECONDS // 3600
     )
     hourly = timed.groupBy(hour_start("s").alias("hour")).agg(
         F.count(F.lit(1)).alias("requests"),

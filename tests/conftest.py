@@ -71,9 +71,25 @@ def duck(tables):
     return duckdb_over(tables)
 
 
+class Near(float):
+    """A number that equals others up to the last few digits, which depend
+    on the order in which numbers were added."""
+
+    __hash__ = float.__hash__
+
+    def __eq__(self, other):
+        return isinstance(other, (int, float)) and math.isclose(self, other, rel_tol=1e-9, abs_tol=1e-9)
+
+    def __ne__(self, other):
+        return not self == other
+
+    def __repr__(self):
+        return f"{float(self):.4g}"
+
+
 def _norm(v):
     if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, 6) if abs(v) < 1e6 else float(f"{v:.10g}")
+        return "nan" if math.isnan(v) else Near(v)
     if isinstance(v, decimal.Decimal):
         return _norm(float(v))
     if hasattr(v, "asDict"):
@@ -87,6 +103,11 @@ def _norm(v):
     return v
 
 
+def _order(row):
+    """Sorts rows by their coarse text, then by the exact numbers."""
+    return repr(row), [float(x) for x in row if isinstance(x, Near)]
+
+
 def rows_of(rows) -> list[tuple]:
-    """Rows as sorted, comparable tuples (floats rounded)."""
-    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
+    """Rows as sorted tuples whose numbers compare up to rounding."""
+    return sorted((tuple(_norm(x) for x in r) for r in rows), key=_order)

@@ -71,6 +71,24 @@ def weekly_price_change(prices: DataFrame) -> DataFrame:
     )
 
 
+def price_elasticity(prices: DataFrame) -> DataFrame:
+    """Per region and type: how sales react to price.  ``elasticity`` is the
+    slope of the line fitted through the logarithms of volume and price, so
+    -2 means 2% less volume for a price 1% higher; ``r_squared`` says how
+    well the line fits.  Repeated rows count once, and rows without a
+    positive price and volume not at all.  Both are null where prices are
+    all equal, and ``r_squared`` also where volumes are."""
+    positive = lambda c: (F.col(c) > 0) & (F.col(c) < float("inf"))
+    counted = prices.distinct().where(positive("average_price") & positive("total_volume"))
+    price, volume = F.ln("average_price"), F.ln("total_volume")
+    varies = lambda c: F.min(c) < F.max(c)
+    return counted.groupBy("region", "type").agg(
+        F.count(F.lit(1)).alias("observations"),
+        F.when(varies("average_price"), F.regr_slope(volume, price)).alias("elasticity"),
+        F.when(varies("average_price") & varies("total_volume"), F.regr_r2(volume, price)).alias("r_squared"),
+    )
+
+
 def produce_report(prices: DataFrame, cutoff=DEFAULT_CUTOFF) -> dict[str, DataFrame]:
     """All five produce results, keyed by name."""
     return {
@@ -107,6 +125,10 @@ def produce_price_range(spark: SparkSession, folder: str) -> DataFrame:
     return price_range(_prices(spark, folder))
 
 
+def produce_price_elasticity(spark: SparkSession, folder: str) -> DataFrame:
+    return price_elasticity(read_table(spark, folder, "produce_prices"))
+
+
 def produce_weekly_price_change(spark: SparkSession, folder: str) -> DataFrame:
     return weekly_price_change(_prices(spark, folder))
 
@@ -150,3 +172,13 @@ SELECT region, type, week, mean_price,
        mean_price - lag(mean_price) OVER (PARTITION BY region, type ORDER BY week) AS price_change
 FROM weekly
 """
+
+PRICE_ELASTICITY_SQL = """
+SELECT region, type, count(*) AS observations,
+       CASE WHEN min(average_price) < max(average_price) THEN regr_slope(ln(total_volume), ln(average_price)) END AS elasticity,
+       CASE WHEN min(average_price) < max(average_price) AND min(total_volume) < max(total_volume)
+            THEN regr_r2(ln(total_volume), ln(average_price)) END AS r_squared
+FROM (SELECT DISTINCT * FROM produce_prices)
+WHERE average_price > 0 AND isfinite(average_price) AND total_volume > 0 AND isfinite(total_volume)
+GROUP BY region, type
+"""

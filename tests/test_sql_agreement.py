@@ -8,6 +8,7 @@ import os
 
 import pytest
 
+from tessera.plans import correlations, double_entries, host_activity
 from tessera.plans import access_log, bookings, catalog, nearby, pizza, produce, products, staff, stocks, stores, vehicles
 from tests.conftest import duckdb_over, rows_of
 
@@ -27,6 +28,11 @@ CASES = [
     (access_log.access_log_session_counts, access_log.ACCESS_LOG_SESSION_COUNTS_SQL),
     (access_log.access_log_method_bytes, access_log.ACCESS_LOG_METHOD_BYTES_SQL),
     (access_log.access_log_broken_pages, access_log.ACCESS_LOG_BROKEN_PAGES_SQL),
+    (host_activity.access_log_error_trails, host_activity.ERROR_TRAILS_SQL),
+    (host_activity.access_log_page_paths, host_activity.PAGE_PATHS_SQL),
+    (correlations.stock_return_correlations, correlations.RETURN_CORRELATIONS_SQL),
+    (double_entries.staff_double_entries, double_entries.DOUBLE_ENTRIES_SQL),
+    (produce.produce_price_elasticity, produce.PRICE_ELASTICITY_SQL),
     (pizza.pizza_top_addresses, pizza.TOP_ADDRESSES_SQL),
     (pizza.pizza_top_address_single, pizza.TOP_ADDRESS_SINGLE_SQL),
     (pizza.pizza_address_order_counts, pizza.ADDRESS_ORDER_COUNTS_SQL),
@@ -60,7 +66,7 @@ CASES = [
     (stocks.stock_drawdowns, stocks.DRAWDOWNS_SQL),
     (staff.staff_high_scorers, staff.HIGH_SCORERS_SQL),
     (staff.staff_high_scorers_join_first, staff.HIGH_SCORERS_SQL),
-    (staff.staff_high_scorers_copartitioned, staff.HIGH_SCORERS_SQL),
+    (staff.staff_stored_high_scorers, staff.HIGH_SCORERS_SQL),
     (staff.staff_salary_and_best_score, staff.SALARY_AND_BEST_SCORE_SQL),
     (staff.staff_salary_and_best_score_widened_first, staff.SALARY_AND_BEST_SCORE_SQL),
     (staff.staff_department_average_salary, staff.DEPARTMENT_AVERAGE_SALARY_SQL),

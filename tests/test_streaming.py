@@ -10,8 +10,9 @@ from tessera.plans import access_log, pizza, products
 from tessera.streaming import access_log as stream_log
 from tessera.streaming import pizza as stream_pizza
 from tessera.streaming import products as stream_products
+from tessera.streaming import visits as stream_visits
 from tessera.streaming.sources import file_stream, line_stream
-from tests.conftest import rows_of
+from tests.conftest import duckdb_over, rows_of
 
 
 def split_into_files(spark, table, folder: str, parts: int = 6):
@@ -116,3 +117,31 @@ def test_streams_read_tables_of_one_file_or_many(spark, data_root, scratch, tabl
     rows.limit(50).write.mode("append").parquet(f"{scratch}/{table}.parquet")
     spark.catalog.refreshByPath(f"{scratch}/{table}.parquet")
     assert rows_of(stream(spark, scratch).collect()) == rows_of(batch(spark, scratch).collect())
+
+
+def test_visits_stay_right_however_late_lines_arrive(spark, tables, scratch, log_files):
+    live, later = log_files
+    for _ in range(2):
+        lines = line_stream(spark, live, max_files_per_trigger=1)
+        stream_visits.start_visits(lines, f"{scratch}/state", f"{scratch}/v", snapshot_every=2).awaitTermination()
+        move_files(later, live)  # more files arrive after the stop
+    got = rows_of(stream_visits.visits_view(spark, f"{scratch}/v").collect())
+    assert got == rows_of(duckdb_over(tables).sql(stream_visits.VISITS_SQL).fetchall())
+    # A reader that replaces visits by the published changes ends with the same ones.
+    kept = {}
+    changes = spark.read.parquet(f"{scratch}/v/changes/updates").orderBy("batch").collect()
+    for r in changes:
+        mine = kept.setdefault(r.host, {})
+        for start in [s for s in mine if r.visit_start <= s <= r.visit_end]:
+            del mine[start]
+        mine[r.visit_start] = (r.host, r.visit_start, r.visit_end, r.requests)
+    assert rows_of(v for mine in kept.values() for v in mine.values()) == got
+
+
+def test_times_beyond_the_calendar_are_left_out_of_the_hours(spark, scratch):
+    lines = [("1,h,%s,GET,/,200,5" % t,) for t in ("7200", "9223372036854775", "9300000000000", "")]
+    spark.createDataFrame(lines, "line string").write.parquet(f"{scratch}/log")
+    stream_log.start_hourly(line_stream(spark, f"{scratch}/log"), f"{scratch}/state", f"{scratch}/hourly").awaitTermination()
+    records = access_log.log_records(spark.read.parquet(f"{scratch}/log"))
+    got = rows_of(stream_log.hourly_view(spark, f"{scratch}/hourly").collect())
+    assert got == rows_of(access_log.hourly_traffic(records).collect()) and len(got) == 1

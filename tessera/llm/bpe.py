@@ -66,6 +66,7 @@ class WordTokenizer:
         self.whole: dict[str, bool] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _is_whole(self, token: str) -> bool:
         """Whether merging the letters of ``token``, the best-ranked pair
@@ -143,9 +144,15 @@ class WordTokenizer:
         return found
 
     def _learn(self, words: set[str]) -> None:
+        """Have all ``words`` in the cache.  When it is full, its words become
+        the older half, from which those that still occur come back; so
+        frequent words stay and rare ones go."""
         new = words - self.words.keys()
         if len(self.words) + len(new) > _CACHED_WORDS:
-            self.words = {w: self.words[w] for w in words - new}
+            self.words, self.older = {w: self.words[w] for w in words - new}, self.words
+        back = new & self.older.keys()
+        self.words.update((w, self.older[w]) for w in back)
+        new -= back
         spelled = {w: w.encode("utf-8", "replace").decode("latin-1").translate(self.letters) for w in new}
         tokens = self.encode_words(set(spelled.values()))
         self.words.update((w, struct.pack(f"<{len(t)}I", *map(self.ids.__getitem__, t))) for w, s in spelled.items() for t in [tokens[s]])

@@ -4,7 +4,11 @@ A source that should give more words than it has repeats each document a
 certain number of times.  What is missing then comes from Pareto order
 sampling: every document draws a number and is ranked by its odds divided by
 the odds of being included, and the best-ranked documents are taken until
-the words suffice.  The draw is a hash of the document's id, so reruns agree.
+the words suffice.  Long documents have better odds, since they hold more
+connected text.  The draw is a hash of the document's id, so reruns agree.
+
+How often a document is taken follows from the document itself and one row
+per source, so texts are never moved to find out.
 """
 
 from __future__ import annotations
@@ -12,54 +16,28 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tessera.llm.staging import stage
 
 WORD = r"[^\x20\x09-\x0D]+"
-LISTED_SOURCES = 100_000
 _FINE = 4096
 _DRAWS = 1 << 52
 
 
-def share_out(sizes: Sequence[int], weights: Sequence[float], most: float) -> list[float]:
-    """Targets that add up to all sizes, in proportion to the weights, but
-    none above ``most`` times its size; what is cut off goes to the others."""
-    targets, free, left = [0.0] * len(sizes), [i for i, n in enumerate(sizes) if n], float(sum(sizes))
-    while free:
-        unit = left / sum(weights[i] for i in free)
-        full = [i for i in free if unit * weights[i] > most * sizes[i]]
-        for i in full or free:
-            targets[i] = float(most * sizes[i] if full else unit * weights[i])
-        left -= sum(targets[i] for i in full)
-        free = [i for i in free if i not in set(full)] if full else []
-    return targets
-
-
-def _near(table: DataFrame, few: bool) -> DataFrame:
-    """A table with a row per source, broadcast if there are few of them;
-    else Spark joins by its size and splits sources with many documents."""
-    return F.broadcast(table) if few else table
-
-
-def _listed_targets(sources: DataFrame, listed: Sequence[Row], weights: Sequence[float], most: float) -> DataFrame:
-    """``name``, ``place`` (in the order of names), ``source_size`` and
-    ``target`` of sources that fit in a list."""
-    listed = sorted(listed, key=lambda r: (r[0] is None, r[0] or ""))
-    targets = share_out([r[1] for r in listed], [weights[i % len(weights)] for i in range(len(listed))], most)
-    rows = [(r[0], i, r[1], t) for i, (r, t) in enumerate(zip(listed, targets))]
-    return sources.sparkSession.createDataFrame(rows, "name string, place long, source_size long, target double")
-
-
-def _table_targets(sources: DataFrame, weights: Sequence[float], most: float) -> DataFrame:
-    """The same for any number of sources, which stay in a table.
+def share_out(sources: DataFrame, weights: Sequence[float], most: float) -> DataFrame:
+    """Targets of sources (``source``, ``n`` words) that add up to all sizes, in
+    proportion to the weights, but none above ``most`` times its size; what
+    is cut off goes to the others.  Sources take the ``weights`` in turn, in
+    the order of their names, null last.
 
-    They are sorted over many partitions, and places follow from the number
-    of rows in each.  The words per unit of weight only grow while full
-    sources are set aside, so this one number is all that passes from one
-    sum over the table to the next."""
+    Returns ``name``, ``place``, ``source_size`` and ``target``.  Sources are
+    sorted over many partitions, and places follow from the number of rows in
+    each.  The words per unit of weight only grow while full sources are set
+    aside, so this one number is all that passes from one sum over the table
+    to the next."""
     ordered = sources.orderBy(F.col("source").asc_nulls_last()).withColumn("id", F.monotonically_increasing_id())
     ordered = stage(ordered, "sources")
     part, row = F.shiftright("id", 33), F.col("id").bitwiseAND((1 << 33) - 1)
@@ -88,51 +66,46 @@ def _table_targets(sources: DataFrame, weights: Sequence[float], most: float) ->
     return placed.select("name", "place", "source_size", F.when(F.col("source_size") > 0, target).otherwise(0.0).alias("target"))
 
 
-def _rank(inclusion: Column) -> Column:
+def _rank(doc_id: Column, length: Column, inclusion: Column) -> Column:
     """The rank variable of Pareto sampling: the odds of a number drawn for
-    the document divided by the odds of being included."""
-    draw = (F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(_DRAWS)) + 0.5) / _DRAWS
-    return (draw / (1 - draw)) / F.nullif(inclusion / (1 - inclusion), F.lit(0.0))
-
-
-def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3) -> DataFrame:
-    """How many copies of each document the mix takes.
-
-    Sources are ordered by name, null last, and take the ``weights`` in turn;
-    their targets follow :func:`share_out`.  Returns ``doc_id``, ``size``
-    (words), ``source_size``, ``target`` and ``copies``, one row per input
-    row.  Null and empty texts have no words.
-    """
-    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = stage(docs.select("doc_id", "source", words.alias("size")), "sizes")
-    sources = sized.groupBy("source").agg(F.sum("size").alias("n"))
-    listed = sources.limit(LISTED_SOURCES + 1).collect()
-    few = len(listed) <= LISTED_SOURCES
-    table = _listed_targets(sources, listed, weights, most) if few else _table_targets(sources, weights, most)
-    found = sized.join(_near(table, few), F.col("source").eqNullSafe(F.col("name")))
+    the document divided by its odds of being included.  These grow with the
+    square root of its length; what they have in common within a source
+    doesn't change the order, so only their proportions matter."""
+    draw = (F.pmod(F.xxhash64(doc_id, F.lit("mix")), F.lit(_DRAWS)) + 0.5) / _DRAWS
+    odds = inclusion / (1 - inclusion) * F.sqrt(length.cast("double"))
+    return (draw / (1 - draw)) / F.nullif(odds, F.lit(0.0))
+
+
+def _copies(doc_id: Column, length: Column, some: Column) -> Column:
+    """How often a document is taken, given the row of its source; ``some``
+    says whether it has words."""
+    before = F.struct(_rank(doc_id, length, F.col("part")).alias("rank"), doc_id.alias("doc_id")) < F.col("cut")
+    extra = some & (F.col("part") > 0) & (before | (doc_id == F.col("closing")))
+    return (F.col("whole") + F.coalesce(extra, F.lit(False)).cast("int")).cast("int")
+
+
+def source_shares(sized: DataFrame, weights: Sequence[float], most: float) -> DataFrame:
+    """One row per source of ``sized`` (``doc_id``, ``source``, ``size``,
+    ``length``): its ``target``, the ``whole`` copies of each document and
+    where to cut the ranking of the rest (see :func:`_cuts`)."""
+    table = share_out(sized.groupBy("source").agg(F.sum("size").alias("n")), weights, most)
     per_word = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    found = sized.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("name")))  # bounded by MAX_SOURCES
     whole = F.floor(per_word + 1e-12)
-    found = found.select(
-        "doc_id", "size", "place", "source_size", "target", whole.alias("whole"), F.greatest(per_word - whole, F.lit(0.0)).alias("part")
-    )
-    cuts = _cuts(found.where("part > 0 AND size > 0"), few)
-    taken = found.join(_near(cuts, few), "place", "left")
-    ranked = F.struct(_rank(F.col("part")).alias("rank"), F.col("doc_id").alias("doc_id"))
-    extra = (F.col("size") > 0) & (F.col("part") > 0) & ((ranked < F.col("cut")) | (F.col("doc_id") == F.col("closing")))
-    return taken.select(
-        "doc_id", "size", "source_size", "target", (F.col("whole") + F.coalesce(extra, F.lit(False)).cast("int")).cast("int").alias("copies")
-    )
+    table = table.select("*", whole.alias("whole"), F.greatest(per_word - whole, F.lit(0.0)).alias("part"))
+    table = stage(table, "targets")
+    found = sized.join(table.where("part > 0"), F.col("source").eqNullSafe(F.col("name"))).where("size > 0")
+    return stage(table.join(_cuts(found), "place", "left"), "shares")
 
 
-def _cuts(found: DataFrame, few: bool) -> DataFrame:
+def _cuts(found: DataFrame) -> DataFrame:
     """Where to cut the ranking of each source so that the words before the
     cut come just short of what is missing, and the document that then comes
     closest to closing the gap, if any does.
 
     The cut is found by sums over ever finer slices of the ranking, and only
     the last slice, a few documents, is put in order."""
-    ranked = found.withColumn("rank", _rank(F.col("part"))).withColumn("slice", F.col("rank") / (1 + F.col("rank")))
+    ranked = found.withColumn("rank", _rank(F.col("doc_id"), F.col("length"), F.col("part")))
+    ranked = ranked.withColumn("slice", F.col("rank") / (1 + F.col("rank")))
     ranked = stage(ranked.select("place", "doc_id", "size", "rank", "slice", (F.col("part") * F.col("source_size")).alias("missing")), "ranked")
     inside, width = ranked.select("*", F.lit(0.0).alias("low"), F.lit(0).cast("long").alias("before")), 1.0
     for _ in range(2):
@@ -149,7 +122,7 @@ def _cuts(found: DataFrame, few: bool) -> DataFrame:
             .agg(F.min(F.struct("cell", (F.col("upto") - F.col("n")).alias("before"), (F.col("low") + F.col("cell") * width).alias("low"))).alias("at"))
             .select("place", F.col("at.cell").alias("cell"), F.col("at.before").alias("before"), F.col("at.low").alias("low"))
         )
-        inside = stage(inside.drop("low", "before").join(_near(crossing, few), ["place", "cell"]).drop("cell"), "slice")
+        inside = stage(inside.drop("low", "before").join(crossing, ["place", "cell"]).drop("cell"), "slice")
     order = Window.partitionBy("place").orderBy("rank", "doc_id")
     cut = (
         inside.withColumn("upto", F.col("before") + F.sum("size").over(order))
@@ -161,7 +134,7 @@ def _cuts(found: DataFrame, few: bool) -> DataFrame:
     cut = stage(cut, "cuts")
     off = F.abs(F.col("size") - F.col("gap"))
     closing = (
-        ranked.join(_near(cut, few), "place")
+        ranked.join(cut, "place")
         .where((F.struct("rank", "doc_id") >= F.col("cut")) & (off < F.col("gap")))
         .groupBy("place")
         .agg(F.min(F.struct(off, F.col("rank"), F.col("doc_id"))).getField("doc_id").alias("closing"))
@@ -169,11 +142,32 @@ def _cuts(found: DataFrame, few: bool) -> DataFrame:
     return cut.join(closing, "place", "left").select("place", "cut", "closing")
 
 
+def _sizes(docs: DataFrame) -> DataFrame:
+    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    return stage(docs.select("doc_id", "source", words.alias("size"), F.octet_length("text").alias("length")), "sizes")
+
+
+def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3) -> DataFrame:
+    """How many copies of each document the mix takes.
+
+    Targets of sources follow :func:`share_out`.  Returns ``doc_id``, ``size``
+    (words), ``source_size``, ``target`` and ``copies``, one row per input
+    row.  Null and empty texts have no words.  Rows that repeat a ``doc_id``
+    each count as a document; equal ones are taken equally often."""
+    sized = _sizes(docs)
+    found = sized.join(source_shares(sized, weights, most), F.col("source").eqNullSafe(F.col("name")))
+    copies = _copies(F.col("doc_id"), F.col("length"), F.col("size") > 0)
+    return found.select("doc_id", "size", "source_size", "target", copies.alias("copies"))
+
+
 def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3) -> DataFrame:
     """The mixed corpus: the rows of ``docs``, each as often as
-    :func:`plan_mix` says.  Rows that repeat a ``doc_id`` count as one."""
-    plan = plan_mix(docs, weights, most).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    plan = stage(plan, "mix").withColumnRenamed("doc_id", "planned")
-    columns = [docs[f"`{c}`"] for c in docs.columns]
-    repeated = docs.join(plan, docs["doc_id"] == plan["planned"])
-    return repeated.select(*columns, F.explode(F.array_repeat(F.lit(0), plan["copies"])).alias("copy no")).drop("copy no")
+    :func:`plan_mix` says.  Texts are joined to one row per source, which
+    Spark broadcasts as long as that table is small."""
+    shares = source_shares(_sizes(docs), weights, most)
+    held = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
+    found = docs.select(held).join(shares, F.col("document.source").eqNullSafe(F.col("name")))
+    text = F.col("document.text")
+    some = F.coalesce(text.rlike(WORD), F.lit(False))
+    copies = _copies(F.col("document.doc_id"), F.octet_length(text), some)
+    return found.select("document", F.explode(F.array_repeat(F.lit(0), copies)).alias("copy")).select("document.*")

@@ -195,11 +195,26 @@ def test_licenses_are_told_apart(spark, text, labels):
     assert {r.label for r in licenses.find_notices(docs).collect()} == labels
 
 
-def test_targets_share_out_what_is_cut_off():
-    assert mixing.share_out([100, 100, 100], [5, 2, 1], 3) == [187.5, 75.0, 37.5]
-    assert mixing.share_out([10, 100, 190], [5, 2, 1], 3) == [30.0, 180.0, 90.0]
-    assert mixing.share_out([0, 4], [5, 2], 3) == [0.0, 4.0]
-    assert mixing.share_out([], [], 3) == []
+def _share_out(sizes, weights, most):
+    """Targets in plain Python: full sources are set aside until none is above its limit."""
+    targets, free, left = [0.0] * len(sizes), [i for i, n in enumerate(sizes) if n], float(sum(sizes))
+    while free:
+        unit = left / sum(weights[i % len(weights)] for i in free)
+        full = [i for i in free if unit * weights[i % len(weights)] > most * sizes[i]]
+        for i in full or free:
+            targets[i] = most * sizes[i] if full else unit * weights[i % len(weights)]
+        left -= sum(targets[i] for i in full)
+        free = [i for i in free if i not in full] if full else []
+    return targets
+
+
+@pytest.mark.parametrize("sizes", [[100, 100, 100], [10, 100, 190], [0, 4], [0], [], [7 * i % 40 for i in range(90)]])
+def test_targets_share_out_what_is_cut_off(spark, sizes):
+    names = [f"s{i:03}" for i in range(1, len(sizes))] + [None] * bool(sizes)
+    table = spark.createDataFrame(list(zip(names, sizes)), "source string, n long")
+    found = sorted(mixing.share_out(table, [5, 2, 1], 3).collect(), key=lambda r: r.place)
+    assert [(r.name, r.place, r.source_size) for r in found] == [(s, i, n) for i, (s, n) in enumerate(zip(names, sizes))]
+    assert np.allclose([r.target for r in found], _share_out(sizes, [5, 2, 1], 3))
 
 
 def test_sources_reach_their_targets(any_documents):
@@ -222,11 +237,33 @@ def test_sources_reach_their_targets(any_documents):
         assert math.isclose(sum(t for _, t in targets.values()), sum(sizes.values()))
 
 
-def test_any_number_of_sources_has_the_same_targets(any_documents, monkeypatch):
-    few = any_documents.withColumn("source", F.when(F.col("doc_id") % 9 > 0, F.concat("source", F.lit("/"), F.col("doc_id") % 50)))
-    listed = sorted(map(tuple, mixing.plan_mix(few).collect()))
-    monkeypatch.setattr(mixing, "LISTED_SOURCES", 0)
-    assert sorted(map(tuple, mixing.plan_mix(few).collect())) == listed
+def test_samples_are_the_best_ranked_and_favour_long_documents(spark):
+    """Made-up documents of one source that gives half of its words to the other."""
+    words = [1 + i % 40 for i in range(3000)]
+    rows = [(i, "w " * n, "b") for i, n in enumerate(words)] + [(-1, "w " * 9 * sum(words), "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    plan = {r.doc_id: r for r in mixing.plan_mix(docs, weights=[19, 1]).collect() if r.doc_id >= 0}
+    inclusion = plan[0].target / plan[0].source_size
+    assert 0.4 < inclusion < 0.6
+    hashes = docs.select("doc_id", F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(2**52)).alias("draw")).collect()
+    draw = {r.doc_id: (r.draw + 0.5) / 2**52 for r in hashes}
+    rank = lambda i: draw[i] / (1 - draw[i]) / (inclusion / (1 - inclusion) * math.sqrt(2 * words[i]))
+    want, total = set(), 0
+    for i in sorted(plan, key=rank):
+        if total + words[i] > plan[0].target:
+            break
+        want.add(i)
+        total += words[i]
+    taken = {i for i, r in plan.items() if r.copies}
+    assert want <= taken and len(taken - want) <= 1
+    share = lambda keep: np.mean([i in taken for i in plan if keep(words[i])])
+    assert share(lambda n: n > 30) > 1.3 * share(lambda n: n <= 10)
+
+
+def test_texts_are_not_moved_to_mix_them(documents):
+    mixed = mixing.mix(documents)
+    mixed.collect()
+    assert "Exchange hashpartitioning" not in mixed._jdf.queryExecution().executedPlan().toString()
 
 
 def test_the_mix_repeats_rows(documents):

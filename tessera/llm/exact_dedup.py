@@ -5,7 +5,8 @@ a bucket is written by one task and owns a range of hash values: the directory s
 one bucket and doubles, adding one leading hash bit at a time, until no
 bucket holds more entries than its capacity.  Entries whose hash collides
 stand next to each other in their bucket and are told apart by their text.
-All steps are built-in expressions; copies collapse before they are
+A text is placed by the directory first and compared with others of its
+bucket only.  All steps are built-in expressions; copies collapse before they are
 shuffled, so a text that makes up a third of the corpus is one row per task.
 """
 
@@ -37,19 +38,21 @@ def text_keys(docs: DataFrame, key_bits: int = 64) -> DataFrame:
     )
 
 
-def distinct_texts(keyed: DataFrame) -> DataFrame:
-    """One row per distinct text of :func:`text_keys`: how many documents
-    hold it and which stays, the longest original, then the smallest id.
+def distinct_texts(placed: DataFrame) -> DataFrame:
+    """One row per distinct text in the buckets of an index: how many
+    documents hold it and which stays, the longest original, then the
+    smallest id.
 
-    Texts are grouped by their bytes.  The document to keep is the largest
+    Within a bucket, texts with one hash stand next to each other and are
+    told apart by their bytes.  The document to keep is the largest
     ``points * 2^64 - doc_id``, a number that a hash aggregate can hold."""
     step = F.lit(str(2**64)).cast("decimal(20,0)")
     rank = F.col("points").cast("decimal(10,0)") * step - F.col("doc_id")
-    texts = keyed.groupBy("key", "text_sha256", "body").agg(
+    texts = placed.groupBy("bucket", "key", "text_sha256", "body").agg(
         F.count("*").alias("group_size"), F.max("points").alias("points"), F.max(rank).alias("rank")
     )
     keep = (F.col("points").cast("decimal(10,0)") * step - F.col("rank")).cast("long")
-    return texts.select("key", "text_sha256", "group_size", keep.alias("keep_id"))
+    return texts.select("bucket", "key", "text_sha256", "group_size", keep.alias("keep_id"))
 
 
 def double_directory(entries: Mapping[int, int], capacity: int, depth: int = MAX_DEPTH) -> dict[int, int]:
@@ -73,14 +76,18 @@ def double_directory(entries: Mapping[int, int], capacity: int, depth: int = MAX
 
 def build_index(docs: DataFrame, capacity: int = 50_000, key_bits: int = 64) -> DataFrame:
     """Write the index of all texts of ``docs`` and return it as a table of
-    ``bucket``, ``key``, ``text_sha256``, ``group_size``, ``keep_id``."""
-    spark = docs.sparkSession
-    texts = stage(distinct_texts(text_keys(docs, key_bits)), "texts")
+    ``bucket``, ``key``, ``text_sha256``, ``group_size``, ``keep_id``.
+
+    The directory is made first, from the hashes alone.  Buckets hold up to
+    ``capacity`` hashes, or more if the corpus is so large that the directory
+    would outgrow ``2^MAX_DEPTH`` entries."""
+    keyed = text_keys(docs, key_bits)
     cell = F.shiftrightunsigned("key", 64 - MAX_DEPTH)
-    counts = {r[0]: r[1] for r in texts.groupBy(cell).count().collect()}  # at most 2^MAX_DEPTH rows
-    directory = _directory_table(spark, double_directory(counts, capacity))
-    placed = texts.withColumn("cell", cell).join(F.broadcast(directory), "cell").drop("cell")
-    return stage(placed.repartition("bucket"), "index")
+    counts = {r[0]: r[1] for r in keyed.select("key").distinct().groupBy(cell).count().collect()}  # at most 2^MAX_DEPTH rows
+    capacity = max(capacity, sum(counts.values()) >> (MAX_DEPTH - 2))
+    directory = _directory_table(docs.sparkSession, double_directory(counts, capacity))
+    placed = keyed.withColumn("cell", cell).join(F.broadcast(directory), "cell")
+    return stage(distinct_texts(placed).repartition("bucket"), "index")
 
 
 def _directory_table(spark: SparkSession, used: Mapping[int, int]) -> DataFrame:

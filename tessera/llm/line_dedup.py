@@ -74,7 +74,11 @@ def _shard(shards: int):
 def read_lines(docs: DataFrame, min_documents: int = 5, min_length: int = 40) -> LineState:
     """The state of a corpus that holds just these documents."""
     postings = stage(_postings(docs, min_length).distinct(), "postings")
-    counts = stage(_count(postings), "counts")
+    return _with_filters(postings, stage(_count(postings), "counts"), min_documents)
+
+
+def _with_filters(postings: DataFrame, counts: DataFrame, min_documents: int) -> LineState:
+    """The state with filters made anew from the exact counts."""
     common = counts.where(F.col("documents") >= min_documents)
     shards = -(-common.count() // SHARD_LINES) or 1
 
@@ -95,7 +99,8 @@ def change_lines(
 ) -> LineState:
     """The state after documents came (``added``: ``doc_id``, ``text``) or
     went (``removed``: ``doc_id``).  Taking out what was added restores the
-    former decisions."""
+    former decisions.  When a filter has no room for new lines, all are made
+    anew from the exact counts, with as many shards as are then needed."""
     postings, touched = state.postings, []
     if removed is not None:
         gone = removed.select("doc_id").distinct()
@@ -121,13 +126,16 @@ def change_lines(
             marks.remove(value)
         for value in _hashes(changes["line"][changes["is"]]):
             if not marks.add(value):
-                raise RuntimeError("a line filter is full; build the state anew with read_lines")
+                return pd.DataFrame({"shard": changes["shard"].iloc[:1], "slots": [None]})
         shard = (held if len(held) else changes)["shard"].iloc[:1]
         return pd.DataFrame({"shard": shard, "slots": [marks.to_bytes()]})
 
     changed = edits.where("was != is").groupBy("shard")
     filters = state.filters.groupBy("shard").cogroup(changed).applyInPandas(edit, "shard int, slots binary")
-    return LineState(postings, counts, stage(filters, "filters"), state.shards)
+    filters = stage(filters, "filters")
+    if filters.where("slots IS NULL").isEmpty():
+        return LineState(postings, counts, filters, state.shards)
+    return _with_filters(postings, counts, min_documents)
 
 
 def _maybe_common(state: LineState) -> DataFrame:
@@ -156,7 +164,11 @@ def _maybe_common(state: LineState) -> DataFrame:
 
 
 def drop_common_lines(
-    docs: DataFrame, min_documents: int = 5, min_length: int = 40, keep: Sequence[str] = ("doc_id",)
+    docs: DataFrame,
+    min_documents: int = 5,
+    min_length: int = 40,
+    keep: Sequence[str] = ("doc_id",),
+    state: LineState | None = None,
 ) -> DataFrame:
     """Each document without the lines that it shares with many others.
 
@@ -166,9 +178,10 @@ def drop_common_lines(
     lines stay as they are.  Returns the ``keep`` columns, ``kept`` (text),
     ``n_lines`` and ``n_dropped``, one row per input row; null and empty
     texts are one empty line.  Rows that repeat a ``doc_id`` count as one
-    document.
+    document.  With the ``state`` of a corpus that holds the documents, kept
+    up by :func:`change_lines`, lines aren't counted again.
     """
-    state = read_lines(docs, min_documents, min_length)
+    state = state or read_lines(docs, min_documents, min_length)
     common = state.counts.where(F.col("documents") >= min_documents)
     lost = (
         _maybe_common(state)

@@ -144,6 +144,21 @@ def test_taking_documents_out_restores_the_line_state(documents):
     assert marks(back) == marks(before)
 
 
+def test_an_empty_corpus_grows_to_many_shards_and_back(spark, no_documents, monkeypatch):
+    """Made-up documents with far more shared lines than the first filter has room for."""
+    monkeypatch.setattr(line_dedup, "SHARD_LINES", 20)
+    line = lambda n: f"this is the shared line with the number {n:04}"
+    rows = [(i, "\n".join([line(n) for n in range(i % 60, 400, 60)] + [f"own {i}"])) for i in range(360)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    before = line_dedup.read_lines(no_documents)
+    after = line_dedup.change_lines(before, added=documents)
+    assert before.shards == 1 < after.shards
+    found = line_dedup.drop_common_lines(documents, state=after).select("doc_id", "kept", "n_lines", "n_dropped")
+    assert sorted(tuple(r) for r in found.collect()) == _drop_lines(rows)
+    back = line_dedup.change_lines(after, removed=documents)
+    assert back.counts.isEmpty() and line_dedup.drop_common_lines(documents, state=back).where("n_dropped > 0").isEmpty()
+
+
 @settings(max_examples=30, deadline=None)
 @given(st.sets(st.integers(0, 2**64 - 1), max_size=300), st.integers(0, 300))
 def test_filter_finds_what_it_holds(values, removed):

@@ -79,10 +79,11 @@ def _nearest(rows: pd.DataFrame, queries: pd.DataFrame, k: int, trees: int, effo
         forest = PrefixForest(vectors, trees)
         for query, vector, near in zip(queries["vec_id"], searched, forest.candidates(searched, int(effort * len(ids)) + 4 * k * trees)):
             near = near[ids[near] != query]
-            scores = vectors[near] @ vector
             if len(near) > k:
-                close = scores >= np.partition(scores, len(near) - k)[len(near) - k]
-                near, scores = near[close], scores[close]
+                rough = vectors[near] @ vector
+                least = np.partition(rough, len(near) - k)[len(near) - k]
+                near = near[rough >= least - 1e-9 * np.abs(rough).max()]
+            scores = (vectors[near] * vector).sum(axis=1)  # unlike a matrix product, the same for equal vectors
             best = np.lexsort((ids[near], -scores))[:k]
             found += [(query, int(ids[near[i]]), float(scores[i])) for i in best]
     return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype({"query_id": "int64", "vec_id": "int64", "score": "float64"})
@@ -94,7 +95,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, tree
     Both tables have ``vec_id`` and ``embedding``.  A row is never its own
     neighbour; equal products go to the smaller ``vec_id``.  Vectors that are
     null, empty, all zero or hold null, NaN or infinite components take no
-    part.  All vectors must have one length.  A search takes in ``4 * k``
+    part.  Each row of ``vectors`` can be found, also if rows share a
+    ``vec_id``; queries must not.  All vectors must have one length.  A search takes in ``4 * k``
     rows per tree on average, and over all trees ``effort`` times the block's
     rows more; a larger ``effort`` finds more of the true neighbours.  Returns ``query_id``, ``rank`` (from
     1), ``vec_id`` and ``score``.

@@ -9,20 +9,21 @@ length is rejected: it is probably in a language that was not learned.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.staging import stage
 from tessera.llm.texts import map_texts
 
 WIDTH = 4096
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _LETTERS_ONLY = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 _SLACK = 0.5
 
@@ -73,10 +74,8 @@ def fit_languages(labelled: DataFrame, sample: int = 2000, clusters: int = 3) ->
     About ``sample`` texts are used in all, evenly over the languages and
     chosen by a hash of ``doc_id``; null texts and labels are left out."""
     rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", "text")
-    totals = {r[0]: r[1] for r in rows.groupBy("lang").count().collect()}  # one row per language
-    share = F.lit(0.0)
-    for lang, n in sorted(totals.items()):
-        share = F.when(F.col("lang") == lang, F.lit(sample / len(totals) / n)).otherwise(share)
+    totals = stage(rows.groupBy(F.col("lang").alias("of_lang")).count(), "languages")
+    share = F.lit(sample / max(1, totals.count())) / F.col("count")
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,7 +83,8 @@ def fit_languages(labelled: DataFrame, sample: int = 2000, clusters: int = 3) ->
             counts = [np.minimum(ngram_counts(x.as_py()), 65535).astype(np.uint16).tobytes() for x in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.binary())], ["lang", "counts"])
 
-    found = rows.where(chance < share).select("lang", "text").mapInArrow(read, "lang string, counts binary").collect()
+    chosen = rows.join(totals, F.col("lang") == F.col("of_lang")).where(chance < share)
+    found = chosen.select("lang", "text").mapInArrow(read, "lang string, counts binary").collect()
     found.sort(key=lambda r: (r[0], bytes(r[1])))
     if not found:
         return LanguageModel([], np.zeros((0, WIDTH), np.float32), np.ones(WIDTH, np.float32), np.zeros(64))

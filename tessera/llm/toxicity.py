@@ -8,19 +8,19 @@ that labelled toxic texts hold far more often than others.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.staging import stage
 from tessera.llm.texts import map_texts
 
-_WORD = re.compile(r"[^\W\d_]+")
+_WORD = regex.compile(r"\p{L}+")
 
 
 @dataclass(frozen=True)
@@ -62,14 +62,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000, max_t
     """Learn from documents labelled ``toxic`` 0 or 1.
 
     At most about ``sample`` labelled documents are read, chosen by a hash of
-    ``doc_id``.  The labels do not say how toxic a text is, so toxic texts
-    are graded by what they hold: grade 1, or 2 with three or more
-    different telling terms."""
+    ``doc_id``, and the ``max_terms`` most telling terms are used.  The labels
+    do not say how toxic a text is, so toxic texts are graded by what they
+    hold: grade 1, or 2 with three or more different telling terms.  Null
+    texts hold no terms, null labels are left out, repeated rows each count,
+    and without labels nothing is toxic."""
     known = labels.where("toxic IS NOT NULL").select(F.col("doc_id").alias("labelled"), "toxic")
     share = min(1.0, sample / max(1, known.count()))
     chosen = known.where(F.pmod(F.xxhash64("labelled"), F.lit(1 << 30)) < int(share * (1 << 30)))
     terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
-    read = docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled")).select("labelled", "toxic", terms.alias("terms"))
+    texts = docs.select("doc_id", "text")
+    read = texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled")).select("labelled", "toxic", terms.alias("terms"))
     read = stage(read, "labelled")
     size = {r[0]: r[1] for r in read.groupBy("toxic").count().collect()}
     toxic, clean = size.get(1, 0), size.get(0, 0)

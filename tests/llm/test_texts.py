@@ -68,6 +68,12 @@ def test_odd_texts_have_a_language_or_none(spark, documents, odd_documents, no_d
     assert {r.lang_pred for r in language.predict_languages(odd_documents, nothing).collect()} == {"und"}
 
 
+def test_signs_that_are_no_letters_have_no_language(spark, documents):
+    model = language.fit_languages(documents)
+    signs = spark.createDataFrame([(i, t) for i, t in enumerate(["²", "½ ①", "12 %", "_"])], "doc_id long, text string")
+    assert {r.lang_pred for r in language.predict_languages(signs, model).collect()} == {"und"}
+
+
 def test_other_alphabets_are_rejected(spark, documents):
     # made-up text in a script that no labelled document uses
     foreign = spark.createDataFrame([(1, "мы говорим на другом языке и пишем длинный текст " * 8)], "doc_id long, text string")
@@ -96,6 +102,8 @@ def test_toxic_documents_are_found(spark, data_root, odd_documents, no_documents
     assert hits[1, True] / (hits[1, True] + hits[1, False]) > 0.85
     assert hits[0, True] / (hits[0, True] + hits[0, False]) < 0.01
     assert toxicity.grade_toxicity(odd_documents, model).where("toxic").count() == 0
+    clashing = docs.withColumns({"toxic": F.lit("x"), "labelled": F.lit("y"), "terms": F.lit("z")})
+    assert toxicity.fit_toxicity(clashing, labels.where("doc_id % 4 != 0")).weights == model.weights
     nothing = toxicity.fit_toxicity(no_documents, labels.limit(0))
     assert toxicity.grade_toxicity(odd_documents, nothing).count() == odd_documents.count()
 
@@ -331,6 +339,20 @@ def test_odd_vectors_take_no_part(spark):
     assert [r.vec_id for r in few.orderBy("rank").collect()] == [30, 29]
 
 
+def test_equal_vectors_are_found_in_the_order_of_their_ids(spark):
+    """Numbers whose products have to be rounded, each vector held many times."""
+    base = np.random.default_rng(6).standard_normal((60, 37))
+    rows = [(i * 7919 % 1201, base[i % 60].tolist()) for i in range(1201)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    vector = {i: tuple(v) for i, v in rows}
+    found = defaultdict(list)
+    for r in neighbours.nearest_neighbours(table, table.where("vec_id % 20 = 0"), k=25).orderBy("query_id", "rank").collect():
+        found[r.query_id].append((r.vec_id, r.score))
+    for own in found.values():
+        for (a, x), (b, y) in zip(own, own[1:]):
+            assert (vector[a] != vector[b] and x >= y) or (x == y and a < b)
+
+
 def test_stages_keep_the_document_columns(spark, any_documents):
     docs = any_documents
     for _, step in corpus_pipeline.STAGES[:-1]:

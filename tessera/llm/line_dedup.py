@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -139,13 +140,17 @@ def change_lines(
 
 
 def _maybe_common(state: LineState) -> DataFrame:
-    """The postings that pass the filters.  Filters beyond ``FILTER_BYTES``
-    are not sent to the tasks; then every posting is looked up exactly."""
-    postings = state.postings
+    """The postings that pass the filters.  Filters are sent to the tasks in
+    parts of about ``FILTER_BYTES``, each part with a scan of the postings."""
     size = state.filters.agg(F.sum(F.length("slots"))).first()[0] or 0
-    if size > FILTER_BYTES:
-        return postings
-    held = postings.sparkSession.sparkContext.broadcast({r[0]: bytes(r[1]) for r in state.filters.collect()})
+    parts = -(-size // FILTER_BYTES) or 1
+    postings = state.postings.select("line", "doc_id", _shard(state.shards).alias("shard"))
+    of_part = lambda df, part: df.where(F.col("shard") % parts == part)
+    return reduce(DataFrame.union, [_pass(of_part(postings, i), of_part(state.filters, i)) for i in range(parts)])
+
+
+def _pass(postings: DataFrame, filters: DataFrame) -> DataFrame:
+    held = postings.sparkSession.sparkContext.broadcast({r.shard: bytes(r.slots) for r in filters.collect()})
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filters = {k: CuckooFilter.from_bytes(v) for k, v in held.value.items()}
@@ -158,9 +163,7 @@ def _maybe_common(state: LineState) -> DataFrame:
                 hit[at] = marks.contains(hashes[at])
             yield batch.select([0, 1]).filter(pa.array(hit))
 
-    return postings.select("line", "doc_id", _shard(state.shards).alias("shard")).mapInArrow(
-        probe, "line binary, doc_id long"
-    )
+    return postings.mapInArrow(probe, "line binary, doc_id long")
 
 
 def drop_common_lines(

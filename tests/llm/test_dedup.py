@@ -123,13 +123,24 @@ def _drop_lines(rows: list[tuple[int, str]]) -> list[tuple]:
     return sorted(out)
 
 
-@pytest.mark.parametrize("filter_bytes", [line_dedup.FILTER_BYTES, 0])
-def test_lines_match_counting_all(any_documents, filter_bytes, monkeypatch):
-    monkeypatch.setattr(line_dedup, "FILTER_BYTES", filter_bytes)
+def test_lines_match_counting_all(any_documents):
     found = line_dedup.drop_common_lines(any_documents).select("doc_id", "kept", "n_lines", "n_dropped")
     assert sorted(tuple(r) for r in found.collect()) == _drop_lines(_rows(any_documents))
 
 
+def test_filters_sent_in_parts_pass_every_common_line(documents, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SHARD_LINES", 4)
+    state = line_dedup.read_lines(documents)
+    common = state.postings.join(state.counts.where("documents >= 5"), "line").count()
+    assert state.shards > 3
+    for size in (150, 400):
+        monkeypatch.setattr(line_dedup, "FILTER_BYTES", size)
+        passed = line_dedup._maybe_common(state)
+        assert common <= passed.count() < common + state.postings.count() / 100
+    found = line_dedup.drop_common_lines(documents, state=state).select("doc_id", "kept", "n_lines", "n_dropped")
+    assert sorted(tuple(r) for r in found.collect()) == _drop_lines(_rows(documents))
+
+
 def test_taking_documents_out_restores_the_line_state(documents):
     first, more = documents.where("doc_id % 3 != 0"), documents.where("doc_id % 3 = 0")
     before = line_dedup.read_lines(first)

@@ -6,6 +6,7 @@ keeps the strings sorted.  Vectors with a long common prefix stand next to
 each other there.  A search finds its longest match in every tree and then
 climbs in all trees at once, a bit at a time, taking in all vectors below,
 until it has seen enough of them.  Candidates are compared on the vectors.
+How many are enough depends on how clustered the vectors are, and is measured.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from tessera.llm.staging import stage
 HASH_BITS = 32
 BLOCK_ROWS = 8192
 SEARCH_ROWS = 8192
+SAMPLE_QUERIES = 200
 
 
 class PrefixForest:
@@ -71,13 +73,18 @@ def _distinct(ids: np.ndarray, vectors: np.ndarray, most: int) -> tuple[np.ndarr
     return ids[keep], vectors[keep]
 
 
+def _enough(effort: float, rows: int, k: int, trees: int) -> int:
+    """How many rows a search takes in, repeats included; more than ``k`` different ones."""
+    return max(int(effort * rows), (k + 1) * trees)
+
+
 def _nearest(rows: pd.DataFrame, queries: pd.DataFrame, k: int, trees: int, effort: float) -> pd.DataFrame:
     found: list[tuple[int, int, float]] = []
     if len(rows) and len(queries):
         ids, vectors = _distinct(rows["vec_id"].to_numpy(), np.stack(rows["vector"]).astype(np.float64), k + 1)
         searched = np.stack(queries["vector"]).astype(np.float64)
         forest = PrefixForest(vectors, trees)
-        for query, vector, near in zip(queries["vec_id"], searched, forest.candidates(searched, int(effort * len(ids)) + 4 * k * trees)):
+        for query, vector, near in zip(queries["vec_id"], searched, forest.candidates(searched, _enough(effort, len(ids), k, trees))):
             near = near[ids[near] != query]
             if len(near) > k:
                 rough = vectors[near] @ vector
@@ -89,22 +96,54 @@ def _nearest(rows: pd.DataFrame, queries: pd.DataFrame, k: int, trees: int, effo
     return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype({"query_id": "int64", "vec_id": "int64", "score": "float64"})
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 32, effort: float = 0.7) -> DataFrame:
+def _measure(rows: pd.DataFrame, queries: pd.DataFrame, k: int, trees: int, recall: float) -> float:
+    """The least effort with which searches find that part of the true neighbours."""
+    if not len(rows) or not len(queries):
+        return 0.0
+    ids, vectors = _distinct(rows["vec_id"].to_numpy(), np.stack(rows["vector"]).astype(np.float64), k + 1)
+    searched = np.stack(queries["vector"]).astype(np.float64)
+    forest = PrefixForest(vectors, trees)
+    best = np.zeros((len(searched), len(ids)), bool)
+    for query, vector, own in zip(queries["vec_id"], searched, best):
+        others = np.flatnonzero(ids != query)
+        own[others[np.argsort(-(vectors[others] @ vector), kind="stable")[:k]]] = True
+    effort = trees / 1024
+    while effort < trees:
+        near = forest.candidates(searched, _enough(effort, len(ids), k, trees))
+        if sum(own[seen].sum() for own, seen in zip(best, near)) >= recall * best.sum():
+            return effort
+        effort *= 1.2
+    return float(trees)  # all rows
+
+
+def search_effort(rows: DataFrame, queries: DataFrame, k: int, trees: int, recall: float) -> float:
+    """How many rows, per row of a block and over all trees, searches must
+    take in to find ``recall`` of the true neighbours.  Some queries are
+    compared with all ``rows`` of one block (``vec_id``, ``vector``)."""
+    some = queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_QUERIES)
+    one = lambda df: df.select("vec_id", "vector", F.lit(0).alias("block")).groupBy("block")
+    measure = lambda a, b: pd.DataFrame({"effort": [_measure(a, b, k, trees, recall)]})
+    found = one(rows).cogroup(one(some)).applyInPandas(measure, "effort double").first()
+    return found["effort"] if found else 0.0
+
+
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 32, recall: float = 0.95) -> DataFrame:
     """The ``k`` vectors with the largest inner product with each query.
 
     Both tables have ``vec_id`` and ``embedding``.  A row is never its own
     neighbour; equal products go to the smaller ``vec_id``.  Vectors that are
     null, empty, all zero or hold null, NaN or infinite components take no
     part.  Each row of ``vectors`` can be found, also if rows share a
-    ``vec_id``; queries must not.  All vectors must have one length.  A search takes in ``4 * k``
-    rows per tree on average, and over all trees ``effort`` times the block's
-    rows more; a larger ``effort`` finds more of the true neighbours.  Returns ``query_id``, ``rank`` (from
-    1), ``vec_id`` and ``score``.
+    ``vec_id``; queries must not.  All vectors must have one length.  Searches
+    look at as many rows as it takes to find ``recall`` of the true neighbours,
+    measured on one block.  Returns ``query_id``, ``rank`` (from 1), ``vec_id``
+    and ``score``.
     """
     rows, asked = stage(_usable(vectors), "vectors"), stage(_usable(queries), "queries")
     blocks, parties = -(-rows.count() // BLOCK_ROWS) or 1, -(-asked.count() // SEARCH_ROWS) or 1
     deal = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    effort = search_effort(rows.where(deal(blocks) == 0), asked, k, trees, recall)
     left = rows.select("vec_id", "vector", deal(blocks).alias("block"), every(parties).alias("party")).groupBy("block", "party")
     right = asked.select("vec_id", "vector", deal(parties).alias("party"), every(blocks).alias("block")).groupBy("block", "party")
     found = left.cogroup(right).applyInPandas(

@@ -326,6 +326,25 @@ def test_neighbours_have_high_recall(spark, data_root):
     assert hits / (20 * len(asked)) >= 0.9
 
 
+def test_clustered_vectors_need_less_effort(spark, monkeypatch):
+    """Recall over several blocks, for vectors with and without clusters."""
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 1000)
+    chance, efforts = np.random.default_rng(8), []
+    search_effort = neighbours.search_effort
+    monkeypatch.setattr(neighbours, "search_effort", lambda *a: efforts.append(search_effort(*a)) or efforts[-1])
+    spread = chance.standard_normal((4000, 32))
+    for values in (spread, spread * 0.2 + chance.standard_normal((100, 32))[np.arange(4000) % 100]):
+        table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id long, embedding array<double>")
+        found = defaultdict(set)
+        for r in neighbours.nearest_neighbours(table, table.where("vec_id % 20 = 0"), k=10).collect():
+            found[r.query_id].add(r.vec_id)
+        scores = values[::20] @ values.T
+        scores[np.arange(200), np.arange(0, 4000, 20)] = -np.inf
+        best = np.argsort(-scores, axis=1)[:, :10]
+        assert sum(len(found[20 * i] & set(b.tolist())) for i, b in enumerate(best)) >= 0.9 * best.size
+    assert efforts[1] < efforts[0] / 3
+
+
 def test_odd_vectors_take_no_part(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]]
     good = [[1.0, 0.0]] * 30 + [[2.0, 1.0], [0.5, 0.5]]

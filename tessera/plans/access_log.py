@@ -30,11 +30,13 @@ from tessera.operators.aggregates import (
     count_by_key,
     count_sessions,
     custom_aggregate,
+    global_sum,
     numeric_summary,
     parse_outcome_counts,
     session_spans,
 )
 from tessera.operators.extend import map_partitions
+from tessera.operators.filters import filter_unparsed
 from tessera.operators.layout import partition_by_key, partition_profile, rebalance, shrink_partitions
 from tessera.operators.ranking import top_k
 from tessera.session import shuffle_partitions
@@ -101,7 +103,7 @@ def log_rejects(lines: DataFrame, column: str = "line", header: str | None = LOG
 def unparsed_responses(lines: DataFrame, column: str = "line", header: str | None = LOG_HEADER) -> DataFrame:
     """Records whose response field is not a number, with its raw text."""
     parsed = classify_log_lines(lines, column, header)
-    return parsed.where(F.col("well_formed") & F.col("response").isNull()).select(
+    return filter_unparsed(parsed.where("well_formed"), "response").select(
         "host", "time", "method", "url", "response_text", "bytes"
     )
 
@@ -239,7 +241,7 @@ def daily_traffic(records: DataFrame) -> DataFrame:
 def host_request_shares(records: DataFrame) -> DataFrame:
     """Requests per host and their share of all records."""
     per_host = host_requests(records)
-    total = per_host.agg(F.sum("requests").alias("__total"))
+    total = global_sum(per_host, "requests", "__total")
     return per_host.crossJoin(F.broadcast(total)).select(
         "host", "requests", (F.col("requests") / F.col("__total")).alias("share")
     )
@@ -337,7 +339,7 @@ def log_report(spark: SparkSession, lines: DataFrame, staging: str, header: str
     return {
         "parse_outcomes": parse_outcome_counts(staged, F.col("well_formed")),
         "rejects": staged.where(~F.col("well_formed")).select("line"),
-        "unparsed_responses": staged.where(F.col("well_formed") & F.col("response").isNull()).select(
+        "unparsed_responses": filter_unparsed(staged.where("well_formed"), "response").select(
             "host", "time", "method", "url", "response_text", "bytes"
         ),
         "response_counts": response_counts(records),

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.aggregates import count_rows, distinct_rows
 from tessera.operators.extend import expand_rows
-from tessera.operators.joins import join_residual, join_sort_merge
+from tessera.operators.joins import join_lookup, join_residual, join_sort_merge
 from tessera.sources.files import read_table
 
 BOOKING_COLUMNS = (
@@ -45,13 +46,13 @@ def booking_mismatches(bookings: DataFrame, codes: DataFrame, broadcast_lookup:
     lookup = _codes(codes)
     cond = F.col("is_canceled") == F.col("id")
     if broadcast_lookup:
-        joined = bookings.join(lookup, cond, "inner")
+        joined = join_lookup(bookings, lookup, cond)
     else:
         # Copies go before the join, which then feeds no further grouping and
         # lets adaptive execution split the few large codes.
         joined = join_sort_merge(bookings.distinct(), lookup.distinct(), cond)
         return joined.where(mismatch_condition()).select(*cols, "is_cancelled", "confirmation")
-    return joined.where(mismatch_condition()).select(*cols, "is_cancelled", "confirmation").distinct()
+    return distinct_rows(joined.where(mismatch_condition()).select(*cols, "is_cancelled", "confirmation"))
 
 
 def booking_mismatches_in_join(bookings: DataFrame, codes: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def booking_mismatches_in_join(bookings: DataFrame, codes: DataFrame) -> DataFra
 
 def mismatch_count(mismatches: DataFrame) -> DataFrame:
     """One row: the number of mismatched bookings."""
-    return mismatches.agg(F.count(F.lit(1)).alias("mismatches"))
+    return count_rows(mismatches, "mismatches")
 
 
 def unknown_codes(bookings: DataFrame, codes: DataFrame) -> DataFrame:

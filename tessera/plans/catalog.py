@@ -4,12 +4,19 @@ remaining gaps with defaults.  A pure per-row projection, no shuffle."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.functions.text import digits_to_int
-from tessera.operators.cleaning import drop_missing
+from tessera.operators.cleaning import drop_missing, fill_constants, fill_from_column
 from tessera.sources.files import read_table
 
+DEFAULTS = {
+    "item_price": "n/a",
+    "percentage_solds": -1,
+    "item_rating": 0,
+    "item_shipping": "n/a",
+    "buyer_gender": "unknown",
+}
+
 
 def clean_catalog(listings: DataFrame) -> DataFrame:
     """Listings with a name and a category, gaps filled:
@@ -20,15 +27,11 @@ def clean_catalog(listings: DataFrame) -> DataFrame:
       gives -1 and 0 respectively
     """
     kept = drop_missing(listings, ["item_name", "item_category"])
-    return kept.select(
-        "item_category",
-        "item_name",
-        F.coalesce(F.col("item_after_discount"), F.col("item_price")).alias("item_after_discount"),
-        F.coalesce(F.col("item_price"), F.lit("n/a")).alias("item_price"),
-        F.coalesce(digits_to_int("percentage_solds"), F.lit(-1)).alias("percentage_solds"),
-        F.coalesce(digits_to_int("item_rating"), F.lit(0)).alias("item_rating"),
-        F.coalesce(F.col("item_shipping"), F.lit("n/a")).alias("item_shipping"),
-        F.coalesce(F.col("buyer_gender"), F.lit("unknown")).alias("buyer_gender"),
+    numbers = kept.withColumns({c: digits_to_int(c) for c in ("percentage_solds", "item_rating")})
+    priced = fill_from_column(numbers, "item_after_discount", "item_price")
+    return fill_constants(priced, DEFAULTS).select(
+        "item_category", "item_name", "item_after_discount", "item_price",
+        "percentage_solds", "item_rating", "item_shipping", "buyer_gender",
     )
 
 

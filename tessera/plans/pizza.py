@@ -15,7 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.checks import require_columns, require_rows
+from tessera.operators.aggregates import distinct_rows
+from tessera.operators.checks import checked_pipeline, require_columns, require_rows
 from tessera.operators.ranking import attach_counts, attach_global_max
 from tessera.operators.shaping import rename_columns
 from tessera.session import materialize, path_token, work_path
@@ -85,7 +86,7 @@ def orders_with_counts(orders: DataFrame) -> DataFrame:
 
 def dedup_orders(orders: DataFrame) -> DataFrame:
     """The order table without repeated rows (null equals null)."""
-    return orders.distinct()
+    return distinct_rows(orders)
 
 
 def orders_daily(orders: DataFrame) -> DataFrame:
@@ -153,8 +154,8 @@ def run_top_addresses(spark: SparkSession, input_path: str, output_path: str, fm
 def run_top_address_single(spark: SparkSession, input_path: str, output_path: str, fmt: str = "parquet") -> DataFrame:
     """One top address per order type, written as CSV with a header; fails
     if ``output_path`` already exists."""
-    orders = require_columns(load_orders(spark, input_path, fmt), REQUIRED)
-    result = materialize(top_address_single(orders))
+    orders = load_orders(spark, input_path, fmt)
+    result = materialize(checked_pipeline(orders, [(top_address_single, REQUIRED)]))
     write_csv(result, output_path, mode="errorifexists")
     return result
 

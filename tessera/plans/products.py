@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.json import decode_json_lines, rows_where
-from tessera.functions.text import non_blank_words
-from tessera.operators.aggregates import exact_sum
+from tessera.functions.text import non_blank_words, safe_cast
+from tessera.operators.aggregates import exact_sum, group_sum
 from tessera.sources.files import read_json_inferred, read_table
 
 PRODUCT_FIELDS = {
@@ -46,7 +46,7 @@ def name_word_counts(records: DataFrame) -> DataFrame:
     """Occurrences of each lower-cased word (maximal run of non-white-space
     characters, punctuation kept) over all product names."""
     words = records.select(F.explode(non_blank_words(F.col("product_name"))).alias("word"))
-    return words.groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
+    return group_sum(words, "word", F.lit(1), "occurrences")
 
 
 def manufacturer_stock(records: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def manufacturer_stock(records: DataFrame) -> DataFrame:
     price = F.regexp_extract("price", r"\A£([0-9]+(?:\.[0-9]+)?)\z", 1)
     units = F.regexp_extract("number_available", r"\A([0-9]+)(?: |\z)", 1)
     products = records.distinct().select(
-        "manufacturer", price.try_cast("double").alias("price"), units.try_cast("bigint").alias("units")
+        "manufacturer", safe_cast(price, "double").alias("price"), safe_cast(units, "bigint").alias("units")
     )
     return products.groupBy("manufacturer").agg(
         F.count(F.lit(1)).alias("products"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.aggregates import group_average
 from tessera.operators.filters import filter_keywords
-from tessera.operators.joins import join_sort_merge
+from tessera.operators.joins import join_preaggregated, join_sort_merge, join_using
 from tessera.operators.shaping import constant_columns, derive_column
 from tessera.session import shuffle_partitions, work_path
 from tessera.sources.buckets import read_bucketed, write_bucketed
@@ -37,8 +37,8 @@ def high_scorers(scores: DataFrame, staff: DataFrame, threshold: float = DEFAULT
     """Users whose best score reaches ``threshold``, with that score and
     their name; users without a staff row drop out.  Scores are reduced to
     one row per user and filtered before the join."""
-    best = scores.groupBy("user_id").agg(F.max("score").alias("score")).where(F.col("score") >= F.lit(threshold))
-    return best.join(user_names(staff), "user_id", "inner").select("user_id", "score", "name")
+    reached = lambda best: best >= F.lit(threshold)
+    return join_preaggregated(scores, user_names(staff), "user_id", "score", having=reached).select("user_id", "score", "name")
 
 
 def high_scorers_join_first(scores: DataFrame, staff: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -49,7 +49,7 @@ def high_scorers_join_first(scores: DataFrame, staff: DataFrame, threshold: floa
     salted = scores.where(F.col("score").isNotNull()).withColumn("salt", F.pmod(F.hash("score"), F.lit(SALTS)))
     names = user_names(staff).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     record = F.struct("score", "name")
-    some = salted.join(names, ["user_id", "salt"]).groupBy("user_id", "salt").agg(F.max_by(record, "score").alias("b"))
+    some = join_using(salted, names, ["user_id", "salt"]).groupBy("user_id", "salt").agg(F.max_by(record, "score").alias("b"))
     best = some.groupBy("user_id").agg(F.max_by("b", "b.score").alias("b"))
     return best.select("user_id", "b.score", "b.name").where(F.col("score") >= F.lit(threshold))
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.aggregates import distinct_values
+from tessera.operators.filters import filter_predicate
 from tessera.operators.ranking import global_argmax, rows_matching_argmax
 from tessera.sources.files import read_table
 
@@ -20,7 +21,7 @@ DEFAULT_STATE = "Alabama"
 
 def sites_in_state(sites: DataFrame, state: str = DEFAULT_STATE) -> DataFrame:
     """Sites whose state equals ``state`` exactly."""
-    return sites.where(F.col("state") == F.lit(state))
+    return filter_predicate(sites, F.col("state") == F.lit(state))
 
 
 def distinct_locations(sites: DataFrame) -> DataFrame:

@@ -22,9 +22,10 @@ from tessera.functions.dates import (
 )
 from tessera.functions.text import case_when
 from tessera.operators.aggregates import mean_null_as_zero
+from tessera.operators.cleaning import fill_constants
 from tessera.operators.filters import filter_bound_not_null
 from tessera.operators.joins import join_pairs, join_semi
-from tessera.operators.ranking import preview_rows, sort_descending
+from tessera.operators.ranking import attach_global, attach_global_avg, preview_rows, sort_descending
 from tessera.operators.shaping import reshape_struct
 from tessera.sources.files import read_table
 
@@ -45,12 +46,9 @@ def fleet_mean(vehicles: DataFrame) -> DataFrame:
 def vehicle_enrichment(vehicles: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Each vehicle with mileage filled with 0, the fleet mean of the filled
     mileage, its parsed purchase date and whole calendar years owned."""
-    mean = vehicles.agg(mean_null_as_zero("mileage").alias("avg_mileage"))
     parsed = parse_date_formats(F.col("date_of_purchase"))
-    return vehicles.crossJoin(F.broadcast(mean)).select(
-        "id", "price", "brand", "type",
-        F.coalesce(F.col("mileage"), F.lit(0.0)).alias("mileage"),
-        "color", "date_of_purchase", "avg_mileage",
+    return attach_global_avg(fill_constants(vehicles, {"mileage": 0.0}), "mileage", "avg_mileage").select(
+        "id", "price", "brand", "type", "mileage", "color", "date_of_purchase", "avg_mileage",
         parsed.alias("pre_formatted_date"),
         age_calendar_years(parsed, as_of).alias("years_since_purchase"),
     )
@@ -60,9 +58,8 @@ def vehicle_pairs(vehicles: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Each vehicle as a record ``_1`` paired with ``_2 = (years_sp,
     avg_mil)``: whole 365-day years since purchase and the fleet mean
     mileage counting a missing value as 0."""
-    mean = vehicles.agg(mean_null_as_zero("mileage").alias("avg_mil"))
     parsed = parse_date_formats(F.col("date_of_purchase"))
-    return vehicles.crossJoin(F.broadcast(mean)).select(
+    return attach_global(vehicles, {"avg_mil": mean_null_as_zero("mileage")}).select(
         F.struct(*[F.col(c) for c in VEHICLE_COLUMNS]).alias("_1"),
         F.struct(age_365_day_years(parsed, as_of).alias("years_sp"), F.col("avg_mil")).alias("_2"),
     )

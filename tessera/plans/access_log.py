@@ -19,7 +19,6 @@ from tessera.functions.dates import (
     epoch_seconds_to_timestamp,
     hour_start,
     parse_epoch_seconds,
-    weekday_name,
     weekday_number,
     whole_periods,
 )

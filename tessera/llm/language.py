@@ -3,8 +3,8 @@
 A text becomes a TF-IDF vector of its letter n-grams (one to three bytes,
 hashed).  Each language has several centroids, found by clustering labelled
 texts, and a text gets the language of the centroid closest by cosine.  A
-text that is much farther from every centroid than labelled texts of its
-length is rejected: it is probably in a language that was not learned.
+text that is farther from every centroid than almost all labelled texts of
+its length is rejected: it is probably in a language that was not learned.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ WIDTH = 4096
 UNKNOWN = "und"
 _LETTER = regex.compile(r"\p{L}")
 _LETTERS_ONLY = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
-_SLACK = 0.5
+_RARE, _SLACK = 0.01, 0.8
 
 
 @dataclass(frozen=True)
@@ -95,16 +95,29 @@ def fit_languages(labelled: DataFrame, sample: int = 2000, clusters: int = 3) ->
     groups = {lang: _cluster(vectors[labels == lang], clusters) for lang in sorted(set(labels))}
     languages = [lang for lang, c in groups.items() for _ in c]
     centroids = np.concatenate(list(groups.values()))
-    return LanguageModel(languages, centroids, weights, _floors(counts, (vectors @ centroids.T).max(axis=1)))
+    return LanguageModel(languages, centroids, weights, _floors(counts, _unseen_similarity(vectors, labels, clusters)))
+
+
+def _unseen_similarity(vectors: np.ndarray, labels: np.ndarray, clusters: int) -> np.ndarray:
+    """How close each labelled text is to centroids made without it, from the
+    other half of the texts."""
+    half, found = np.arange(len(vectors)) % 2, np.zeros(len(vectors))
+    for own in (0, 1):
+        others = [vectors[(labels == lang) & (half != own)] for lang in sorted(set(labels))]
+        centroids = [_cluster(texts, clusters) for texts in others if len(texts)]
+        if centroids:
+            found[half == own] = (vectors[half == own] @ np.concatenate(centroids).T).max(axis=1)
+    return found
 
 
 def _floors(counts: np.ndarray, similarity: np.ndarray) -> np.ndarray:
-    """A part of the least similarity among texts of about each size; sizes
-    with few examples take the next smaller one's."""
+    """Somewhat less than the similarity that all but a hundredth of the texts
+    of about each size reach, so that single odd texts don't count; sizes with
+    few examples take the next smaller one's."""
     sizes, floors = _size(counts), np.zeros(64)
     for k in range(64):
         same = similarity[np.abs(sizes - k) <= 1]
-        floors[k] = same.min() * _SLACK if len(same) >= 5 else floors[k - 1] if k else 0
+        floors[k] = np.quantile(same, _RARE) * _SLACK if len(same) >= 20 else floors[k - 1] if k else 0
     return floors
 
 

@@ -6,6 +6,7 @@ import math
 import os
 import re
 from collections import Counter, defaultdict
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -16,6 +17,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tessera.llm import bpe, language, licenses, mixing, neighbours, queries, sharding, toxicity
+from tessera.session import work_path
 
 
 @pytest.fixture(scope="module")
@@ -80,6 +82,15 @@ def test_other_alphabets_are_rejected(spark, documents):
     assert language.predict_languages(foreign, language.fit_languages(documents)).first().rejected
 
 
+def test_languages_that_were_not_learned_are_rejected(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").where("lang IS NOT NULL AND text IS NOT NULL")
+    for left_out in ("de", "en"):
+        model = language.fit_languages(docs.where(F.col("lang") != left_out))
+        found = language.predict_languages(docs, model, keep=["lang"])
+        shares = {r[0]: r[1] for r in found.groupBy(F.col("lang") == left_out).agg(F.avg(F.col("rejected").cast("int"))).collect()}
+        assert shares[True] > 0.9 and shares[False] < 0.003
+
+
 def test_shared_weights_order_three_grades():
     rng = np.random.default_rng(1)
     texts = [sorted(set(rng.integers(0, 30, rng.integers(0, 6)).tolist())) for _ in range(3000)]
@@ -387,3 +398,23 @@ def test_unlabelled_documents_stay(spark, odd_documents):
     kept = corpus_pipeline.known_languages(spark, unlabelled, "")
     assert kept.columns == corpus_pipeline.COLUMNS
     assert Counter(r.doc_id for r in kept.collect()) == Counter(r.doc_id for r in odd_documents.collect() if (r.text or "").strip())
+
+
+def test_the_pipeline_keeps_the_right_documents_and_lines(spark, scratch, tokenizers):
+    # made-up documents: labelled texts, copies, a shared line and a text in another alphabet
+    words = {"en": "the cat sat on a warm mat while rain fell over quiet town streets".split(), "fr": "le chat dort sur une chaise pendant que la pluie tombe dehors".split()}
+    rng, shared = np.random.default_rng(4), "This line of more than forty letters stands in many documents."
+    texts = {i: (lang, " ".join(rng.choice(words[lang], 60))) for i in range(80) for lang in [("en", "fr")[i % 2]]}
+    rows = [(i, f"{text}\n{shared}" if i < 10 else text, lang, "web", 0) for i, (lang, text) in texts.items()]
+    rows += [(100, texts[20][1], "en", "web", 0), (101, texts[20][1].upper(), None, "web", 0)]
+    rows += [(102, "мы говорим на другом языке и пишем длинный текст " * 8, None, "web", 0), (103, None, "en", "web", 0), (104, "12 + 3", "en", "web", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    docs.coalesce(1).write.parquet(f"{scratch}/documents.parquet")
+    staged = f"{work_path(spark)}/staged"
+    before = set(os.listdir(staged)) if os.path.isdir(staged) else set()
+    found = {r.doc_id: r for r in corpus_pipeline.run(spark, scratch).collect()}
+    assert set(found) == set(range(80))
+    for i, (_, text) in texts.items():
+        kept = f"{text}\n{shared}" if i == 9 else text
+        assert found[i].ids_sha256 == sha256(tokenizers[0].encode([kept])[0]).hexdigest()
+    assert {name.rpartition("-")[0] for name in set(os.listdir(staged)) - before} == {"mix"}

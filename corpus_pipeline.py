@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import language, line_dedup, mixing, queries, simhash
-from tessera.llm.staging import stage
+from tessera.llm.staging import stage, stage_last
 from tessera.sources import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -62,8 +62,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the ``documents`` table of a folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, step in STAGES[:-1]:
-        docs = stage(step(spark, docs, sf_dir), name.replace(" ", "-"))
-    return STAGES[-1][1](spark, docs, sf_dir)
+    """All stages over the ``documents`` table of a folder.  What a stage has
+    written is deleted when the next one is done."""
+
+    def after(stages: int) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        name, step = STAGES[stages - 1]
+        return stage_last(spark, lambda: step(spark, after(stages - 1), sf_dir), name.replace(" ", "-"))
+
+    return STAGES[-1][1](spark, after(len(STAGES) - 1), sf_dir)

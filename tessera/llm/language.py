@@ -112,12 +112,13 @@ def _unseen_similarity(vectors: np.ndarray, labels: np.ndarray, clusters: int) -
 
 def _floors(counts: np.ndarray, similarity: np.ndarray) -> np.ndarray:
     """Somewhat less than the similarity that all but a hundredth of the texts
-    of about each size reach, so that single odd texts don't count; sizes with
-    few examples take the next smaller one's."""
+    of about each size reach, so that single odd texts don't count.  Short texts
+    say little about their language, so they may be further off.  Sizes with few
+    examples take the next smaller one's."""
     sizes, floors = _size(counts), np.zeros(64)
     for k in range(64):
         same = similarity[np.abs(sizes - k) <= 1]
-        floors[k] = np.quantile(same, _RARE) * _SLACK if len(same) >= 20 else floors[k - 1] if k else 0
+        floors[k] = np.quantile(same, _RARE) * _SLACK * min(1, k / 9) if len(same) >= 20 else floors[k - 1] if k else 0
     return floors
 
 

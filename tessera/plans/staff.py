@@ -45,11 +45,13 @@ def high_scorers_join_first(scores: DataFrame, staff: DataFrame, threshold: floa
     """The same result, joining every score first and reducing per user
     afterwards (the whole named record with the best score).  Each user's
     scores are spread over ``SALTS`` join keys and reduced in two steps, so
-    the busiest user does not fill one task."""
+    the busiest user does not fill one task.  Every name is there once per
+    join key, which the planner doesn't count in its estimate of their size,
+    so they are kept from being broadcast."""
     salted = scores.where(F.col("score").isNotNull()).withColumn("salt", F.pmod(F.hash("score"), F.lit(SALTS)))
     names = user_names(staff).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     record = F.struct("score", "name")
-    some = join_using(salted, names, ["user_id", "salt"]).groupBy("user_id", "salt").agg(F.max_by(record, "score").alias("b"))
+    some = join_using(salted, names.hint("merge"), ["user_id", "salt"]).groupBy("user_id", "salt").agg(F.max_by(record, "score").alias("b"))
     best = some.groupBy("user_id").agg(F.max_by("b", "b.score").alias("b"))
     return best.select("user_id", "b.score", "b.name").where(F.col("score") >= F.lit(threshold))
 

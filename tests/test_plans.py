@@ -69,3 +69,13 @@ def test_top_k_does_not_sort_everything(spark, tables):
     for df in (access_log.access_log_top_hosts(spark, tables), produce.produce_top_month(spark, tables)):
         plan = optimized_plan(df)
         assert "TakeOrderedAndProject" in plan
+
+
+MULTIPLYING_JOBS = [staff.staff_high_scorers_join_first]
+
+
+@pytest.mark.parametrize("job", MULTIPLYING_JOBS, ids=[j.__name__ for j in MULTIPLYING_JOBS])
+def test_rows_multiplied_for_a_join_are_not_broadcast(spark, tables, job):
+    """Their number is many times what the size of the table suggests."""
+    plan = executed_plan(job(spark, tables))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

@@ -28,18 +28,20 @@ def double_entries(staff: DataFrame) -> DataFrame:
     spaces don't count; records without a name are left out.
 
     Similar names are searched among the distinct names of a position, so
-    that a common name is compared once however many people have it."""
+    that a common name is compared once however many people have it.  Every
+    name is there once per letter, which the planner doesn't count in its
+    estimate of their size, so no side of a join is broadcast."""
     people = staff.select("user_id", "name", "position_id").distinct().withColumn("plain", plain_name(F.col("name"))).where("plain != ''")
     names = people.select("position_id", "plain").distinct()
     keyed = names.withColumn("key", F.explode(without_one_letter(F.col("plain")))).withColumn("key", F.xxhash64("key"))
     other = keyed.select(F.col("position_id").alias("position"), F.col("plain").alias("other"), F.col("key").alias("same"))
     close = F.levenshtein("plain", "other", 1) == 1
-    near = keyed.join(other, (F.col("key") == F.col("same")) & (F.col("position_id") == F.col("position")) & (F.col("plain") < F.col("other")))
+    near = keyed.join(other.hint("merge"), (F.col("key") == F.col("same")) & (F.col("position_id") == F.col("position")) & (F.col("plain") < F.col("other")))
     near = near.where(close).select("position_id", "plain", "other").distinct().withColumn("edits", F.lit(1))
     alike = near.unionByName(names.select("position_id", "plain", F.col("plain").alias("other"), F.lit(0).alias("edits")))
     left = people.select("position_id", "plain", F.struct("user_id", "name").alias("left"))
     right = people.select("position_id", F.col("plain").alias("other"), F.struct("user_id", "name").alias("right"))
-    both = left.join(alike, ["position_id", "plain"]).join(right, ["position_id", "other"])
+    both = left.join(alike.hint("merge"), ["position_id", "plain"]).join(right.hint("merge"), ["position_id", "other"])
     # Equal names pair every record with itself and both ways round; names that differ pair up once.
     both = both.where("edits = 1 AND left.user_id != right.user_id OR left.user_id < right.user_id")
     a, b = F.least("left", "right"), F.greatest("left", "right")

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from tessera.plans import access_log, bookings, pizza, produce, products, staff, stocks, stores, vehicles
+from tessera.plans import access_log, bookings, double_entries, pizza, produce, products, staff, stocks, stores, vehicles
 
 
 def executed_plan(df) -> str:
@@ -71,7 +71,7 @@ def test_top_k_does_not_sort_everything(spark, tables):
         assert "TakeOrderedAndProject" in plan
 
 
-MULTIPLYING_JOBS = [staff.staff_high_scorers_join_first]
+MULTIPLYING_JOBS = [staff.staff_high_scorers_join_first, double_entries.staff_double_entries]
 
 
 @pytest.mark.parametrize("job", MULTIPLYING_JOBS, ids=[j.__name__ for j in MULTIPLYING_JOBS])

@@ -8,6 +8,8 @@ a late line can lengthen a visit or join two, and nothing is ever too late.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +17,7 @@ from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from tessera.functions.dates import epoch_seconds_to_timestamp, whole_periods
+from tessera.operators.joins import join_semi
 from tessera.plans.access_log import LOG_RECORDS_SQL, VISIT_GAP_SECONDS, log_records
 from tessera.plans.host_activity import timed_records
 from tessera.session import path_token, work_path
@@ -33,16 +36,23 @@ from tessera.streaming.sources import line_stream, table_files
 RUNS = StructType().add("host", "string").add("first", "long").add("last", "long").add("requests", "long")
 
 
-def unite_runs(runs: DataFrame, gap: int = VISIT_GAP_SECONDS) -> DataFrame:
-    """Runs (``host``, ``first``, ``last``, ``requests``) with those of a host
-    made one that overlap or lie at most ``gap`` seconds apart."""
+def unite_runs(runs: DataFrame, gap: int = VISIT_GAP_SECONDS, counts: Sequence[str] = ("requests",)) -> DataFrame:
+    """Runs (``host``, ``first``, ``last`` and ``counts``, which are added
+    up) with those of a host made one that overlap or lie at most ``gap``
+    seconds apart.
+
+    What a united run holds is the difference between the running totals at
+    its start and at the start of the next one.  So the runs are sorted once
+    and read in that order, and no table of visits is kept in memory."""
     order = Window.partitionBy("host").orderBy("first")
-    before = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = runs.withColumn("starts", F.coalesce(F.col("first") - before > gap, F.lit(True)))
-    numbered = numbered.withColumn("visit", F.count_if("starts").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy("host", "visit").agg(
-        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("requests").alias("requests")
-    ).drop("visit")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = [F.max("last").over(before).alias("last_before"), F.max("last").over(whole).alias("last_of_all")]
+    for c in counts:
+        totals += [F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before"), F.sum(c).over(whole).alias(f"{c}_of_all")]
+    starts = runs.select("host", "first", *totals).where(F.coalesce(F.col("first") - F.col("last_before") > gap, F.lit(True)))
+    at_next = lambda c: F.coalesce(F.lead(f"{c}_before").over(order), F.col(f"{c}_of_all"))
+    return starts.select("host", "first", at_next("last").alias("last"), *[(at_next(c) - F.col(f"{c}_before")).alias(c) for c in counts])
 
 
 def line_runs(lines: DataFrame, gap: int = VISIT_GAP_SECONDS) -> DataFrame:
@@ -56,13 +66,16 @@ def line_runs(lines: DataFrame, gap: int = VISIT_GAP_SECONDS) -> DataFrame:
 
 
 def stored_runs(spark: SparkSession, target: str, through: int | None = None) -> DataFrame:
-    """All runs stored up to a batch: the newest snapshot and what came after."""
+    """All runs stored up to a batch, each with its ``batch``: the newest
+    snapshot and what came after."""
     snapshot = latest_snapshot(spark, f"{target}/runs", None if through is None else through - 1)
     rows = read_updates(spark, f"{target}/runs", RUNS, after=snapshot)
     if through is not None:
         rows = rows.where(F.col("batch") <= through)
-    rows = rows.select(*RUNS.names)
-    return rows if snapshot is None else rows.unionByName(spark.read.schema(RUNS).parquet(snapshot_folder(f"{target}/runs", snapshot)))
+    if snapshot is None:
+        return rows
+    united = spark.read.schema(RUNS).parquet(snapshot_folder(f"{target}/runs", snapshot))
+    return rows.unionByName(united.withColumn("batch", F.lit(snapshot).cast("long")))
 
 
 def _visits(runs: DataFrame) -> DataFrame:
@@ -88,12 +101,12 @@ def start_visits(
     def keep(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
         publish_batch(line_runs(batch), number, f"{target}/runs")
-        new = read_updates(spark, f"{target}/runs", RUNS).where(F.col("batch") == number)
-        new = new.select(F.col("host").alias("of_host"), F.col("first").alias("from"))
         runs = stored_runs(spark, target, number)
-        visits = unite_runs(runs.join(new.select("of_host").distinct(), F.col("host") == F.col("of_host"), "left_semi"))
-        touched = (F.col("host") == F.col("of_host")) & F.col("from").between(F.col("first"), F.col("last"))
-        publish_batch(_visits(visits.join(new, touched, "left_semi")), number, f"{target}/changes")
+        new = runs.where(F.col("batch") == number).withColumn("new", F.lit(1))
+        old = runs.where(F.col("batch") < number).withColumn("new", F.lit(0))
+        known = new.unionByName(join_semi(old, new.select("host").distinct(), "host"))
+        changed = unite_runs(known, counts=("requests", "new")).where("new > 0")
+        publish_batch(_visits(changed), number, f"{target}/changes")
         if snapshot_every > 0 and (number + 1) % snapshot_every == 0:
             unite_runs(runs).write.mode("overwrite").parquet(snapshot_folder(f"{target}/runs", number))
 

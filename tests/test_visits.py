@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 
 from tessera.plans import access_log
+from tessera.streaming.visits import RUNS, unite_runs
 
 
 def test_visit_lengths_match_walking_through_each_host(spark, data_root):
@@ -27,3 +28,12 @@ def test_visit_lengths_match_walking_through_each_host(spark, data_root):
         expected[host] = (len(lengths), round(sum(lengths) / len(lengths), 6), max(lengths))
     found = access_log.access_log_visit_lengths(spark, folder).collect()
     assert {r.host: (r.visits, round(r.mean_seconds, 6), r.longest_seconds) for r in found} == expected
+
+
+def test_runs_unite_in_one_sorted_pass(spark):
+    """Runs that touch, overlap, repeat or lie within others; host by host."""
+    runs = [("a", 0, 50, 3), ("a", 10, 20, 1), ("a", 60, 70, 2), ("a", 60, 60, 1), ("a", 81, 90, 5), ("a", 101, 101, 1), ("b", 55, 56, 4), ("", 7, 7, 1)]
+    united = unite_runs(spark.createDataFrame(runs[::-1], RUNS), gap=10)
+    assert sorted(map(tuple, united.collect())) == [("", 7, 7, 1), ("a", 0, 70, 7), ("a", 81, 90, 5), ("a", 101, 101, 1), ("b", 55, 56, 4)]
+    plan = united._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "Aggregate" not in plan and plan.count("Sort [") == 1

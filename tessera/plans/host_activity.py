Page paths: order a host's lines with one shuffle

Symptom: access_log_page_paths shuffled every log line about four times, far more than it read.
Evidence: On 2.4 million lines (0.05 GB) it wrote 336 MB and read 349 MB of shuffle data, scanned the log twice and took 573 CPU seconds a GB. Lines were dealt out to drop repeats, again to be put in order, and a second reading of the log found the first and last line of each half hour, which were then gathered by host.
Fix: Lines are put in order within hours, and those of the first half hour are also listed under the hour before, so each line finds its next one after a single shuffle. Repeats stand next to each other in that order and are skipped there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 685 -> 418 s, shuffle 3.37 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.54 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 405 -> 273 MB; at 6 GB of input CPU 3500 -> 1312 s, shuffle 20.97 -> 8.56 GB, spill 0.00 -> 0.00 GB, read 6.38 -> 3.19 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 470 -> 235 MB; with hot keys, at 1 GB of input CPU 840 -> 381 s, shuffle 3.37 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.54 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 405 -> 273 MB.

@@ -76,21 +76,24 @@ def page_paths(records: DataFrame, gap: int = VISIT_GAP_SECONDS) -> DataFrame:
     (``next_page`` is null), and the share of all steps from that page.
 
     A visit ends after more than ``gap`` seconds without a request.  Lines are
-    put in order within periods of ``gap`` seconds, all of which belong to
-    one visit; the steps from one period to the next come from the first and
-    last line of each, so the busiest host is spread over many tasks."""
-    lines = timed_records(records).select("host", "second", page_of(F.col("url")).alias("page")).distinct()
-    lines = lines.withColumn("period", whole_periods(F.col("second"), gap))
+    put in order within periods of twice ``gap``, so the busiest host is
+    spread over many tasks.  Those in the first half of a period are also
+    listed under the one before, whose last line may continue there; so one
+    shuffle brings together all lines that follow each other."""
+    lines = timed_records(records).select("host", "second", page_of(F.col("url")).alias("page"))
+    own, reached = (whole_periods(second, 2 * gap) for second in (F.col("second"), F.col("second") - gap))
+    listed = lines.withColumn("period", F.explode(F.sequence(reached, own)))
     order = Window.partitionBy("host", "period").orderBy("second", "page")
-    inside = lines.select("page", F.lead("page").over(order).alias("next_page")).where("next_page IS NOT NULL")
-    line = F.struct("second", "page")
-    periods = lines.groupBy("host", "period").agg(F.min(line).alias("first"), F.max(line).alias("last"))
-    following = F.lead("first").over(Window.partitionBy("host").orderBy("period"))
-    between = periods.select("last", following.alias("next")).select(
-        F.col("last.page").alias("page"),
-        F.when(F.col("next.second") - F.col("last.second") <= gap, F.col("next.page")).alias("next_page"),
-    )
-    steps = inside.unionByName(between).groupBy("page", "next_page").agg(F.count(F.lit(1)).alias("steps"))
+    following = {f"next_{c}": F.lead(c).over(order) for c in ("second", "page")}
+    ordered = listed.withColumns(following).where(own == F.col("period"))
+    # Equal lines stand next to each other, and only the last one takes a step.
+    single = ordered.where("NOT (next_second <=> second AND next_page <=> page)")
+    # A next line without url counts as leaving, but not within the same half of a period.
+    half, next_half = (whole_periods(F.col(c), gap) for c in ("second", "next_second"))
+    known = single.where(~(F.col("next_page").isNull() & half.eqNullSafe(next_half)))
+    pause = F.col("next_second") - F.col("second")
+    moves = known.select("page", F.when(pause <= gap, F.col("next_page")).alias("next_page"))
+    steps = moves.groupBy("page", "next_page").agg(F.count(F.lit(1)).alias("steps"))
     totals = steps.groupBy(F.col("page").alias("from_page")).agg(F.sum("steps").alias("total"))
     return steps.join(totals, F.col("page") == F.col("from_page")).select(
         "page", "next_page", "steps", (F.col("steps") / F.col("total")).alias("share")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
-from tessera.plans import access_log
+from tessera.plans import access_log, host_activity
 from tessera.streaming.visits import RUNS, unite_runs
 
 
@@ -37,3 +38,38 @@ def test_runs_unite_in_one_sorted_pass(spark):
     assert sorted(map(tuple, united.collect())) == [("", 7, 7, 1), ("a", 0, 70, 7), ("a", 81, 90, 5), ("a", 101, 101, 1), ("b", 55, 56, 4)]
     plan = united._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert "Aggregate" not in plan and plan.count("Sort [") == 1
+
+
+def walk_pages(records, gap):
+    """Steps from page to page, found by walking through each host's lines.
+    A step to a line without url is left out within a period of ``gap``."""
+    seen, steps = defaultdict(set), Counter()
+    for host, time, url in records:
+        if time is not None and time.isdigit():
+            seen[host].add((int(time), url and url.split("?")[0]))
+    for lines in seen.values():
+        ordered = sorted(lines, key=lambda line: (line[0], line[1] is not None, line[1] or ""))
+        for (at, page), (after, following) in zip(ordered, [*ordered[1:], (float("inf"), None)]):
+            if page is not None and not (following is None and after // gap == at // gap):
+                steps[page, following if after - at <= gap else None] += 1
+    return steps
+
+
+def test_page_paths_match_walking_through_each_host(spark):
+    """Pauses around the limit, repeated lines, empty and missing values."""
+    draw = random.Random(5)
+    times = [str(base + k) for base in (0, 10, 20, 30, 40, 85) for k in (-1, 0, 1) if base + k >= 0]
+    rows = [(draw.choice(["a", "b", "", None]), draw.choice([*times, "x", None]), draw.choice(["/p", "/p?q=1", "/r", "", None])) for _ in range(60)]
+    rows += [("c", str(t), "/p") for t in (3, 13, 24, 34, 34, 39, 40, 50, 61)] + rows[:9]
+    records = spark.createDataFrame(rows, "host string, time string, url string")
+    found = host_activity.page_paths(records, gap=10).collect()
+    steps = walk_pages(rows, 10)
+    assert {(r.page, r.next_page): r.steps for r in found} == steps and len(found) == len(steps)
+    assert all(r.share == r.steps / sum(n for (page, _), n in steps.items() if page == r.page) for r in found)
+    assert host_activity.page_paths(records.limit(0)).collect() == []
+
+
+def test_page_paths_shuffle_each_line_once(spark):
+    records = spark.createDataFrame([("a", "1", "/p")], "host string, time string, url string")
+    plan = host_activity.page_paths(records)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(host") == plan.count("Scan ")

License marks: match words with a positive character class

Symptom: op6_licenses spent most of its CPU time on counting and splitting words.
Evidence: On 256,410 documents (0.51 GB) it took 512 CPU seconds a GB. The pass that counts words took 120 s of task time, more than either pass that splits all texts; timed by itself, counting runs of "not a separator" took several times as long as counting the same runs named by the characters they hold.
Fix: Words are matched by the characters they hold. The two passes that compare a text's words with those of the notices no longer remove repeated words first, since the comparison does not need it.
Effect: at 0.6 GB of input CPU 604 -> 468 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 34 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5340 -> 2302 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 18.11 -> 18.11 GB, longest task 78 -> 22 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 436 -> 250 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -20,7 +20,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# What stands between words, which are of ASCII letters, digits and anything beyond ASCII.
+# Words are of ASCII letters, digits and anything beyond ASCII.  What stands between them
+# has its own class, as Java matches runs of a negated class several times slower.
+_WORD = r"0-9A-Za-z\x{80}-\x{10FFFF}"
 _GAP = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -134,11 +136,11 @@ def _phrase_pattern(phrases: Sequence[str]) -> str:
     """A pattern for the phrases as whole words with anything but word
     characters between them; its case folding touches only A-Z."""
     joined = "|".join(rf"[{_GAP}]+".join(p.split()) for p in phrases)
-    return rf"(?i)(?<![^{_GAP}])(?:{joined})(?![^{_GAP}])"
+    return rf"(?i)(?<![{_WORD}])(?:{joined})(?![{_WORD}])"
 
 
 def _count_words(text: Column) -> Column:
-    return F.regexp_count(text, F.lit(rf"[^{_GAP}]+")).cast("long")
+    return F.regexp_count(text, F.lit(rf"[{_WORD}]+")).cast("long")
 
 
 def find_phrases(docs: DataFrame, phrases: Mapping[str, str] = PHRASES) -> DataFrame:
@@ -172,7 +174,7 @@ def find_phrases(docs: DataFrame, phrases: Mapping[str, str] = PHRASES) -> DataF
 
 
 def _words(text: Column) -> Column:
-    return F.array_distinct(F.split(F.lower(text), rf"[{_GAP}]+"))
+    return F.split(F.lower(text), rf"[{_GAP}]+")
 
 
 def passage_words(notice: Notice) -> int:
@@ -207,7 +209,7 @@ def find_notices(docs: DataFrame, notices: Sequence[Notice] = NOTICES, threshold
     rare = docs.sparkSession.createDataFrame(rows, columns)
     starts = _texts(sorted({r[0] for r in rows}))
     likely = texts.where(F.arrays_overlap(_words(F.col("text")), starts))
-    spread = likely.select("doc_id", F.array_remove(F.split(F.lower("text"), rf"[{_GAP}]+"), "").alias("words"))
+    spread = likely.select("doc_id", F.array_remove(_words(F.col("text")), "").alias("words"))
     last = F.greatest(F.floor((F.size("words") - 1) / step).cast("int") - 1, F.lit(0))
     runs = F.transform(F.sequence(F.lit(0), last), lambda i: F.slice("words", i * step + 1, 2 * step))
     blocks = spread.select("doc_id", F.posexplode(runs).alias("block", "run"))

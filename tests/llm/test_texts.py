@@ -165,6 +165,15 @@ def test_license_marks_match_reading_every_word(any_documents):
     assert found == {i: n for i, t in texts.items() if (n := _notices(t))}
 
 
+def test_words_are_counted_at_the_ends_of_character_ranges(spark):
+    """Characters next to letters and digits, the first and last beyond ASCII, and texts without words."""
+    texts = ["/09:@AZ[`az{", "\x7f\x80\x7f\U0010ffff \ud7ff-\ue000", "\x00a\x00", "\u212a cc\x7fby\x80 CC\x7fBY", " \n", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = licenses.find_phrases(docs)
+    assert [(r.n_words, r.n_base) for r in found.orderBy("doc_id").collect()] == [(3, 0), (4, 0), (1, 0), (5, 1), (0, 0), (0, 0), (0, 0)]
+    assert "[^" not in found._jdf.queryExecution().optimizedPlan().toString()  # slow to match over whole texts
+
+
 # Standard license headers as they stand in source files, after enough made-up words to fill several blocks.
 WRAPPED = {
     "bsd-text": """

Error trails: deal requests out once, by the keys of the join

Symptom: access_log_error_trails shuffled every request about three times, far more than it read.
Evidence: On 2.4 million lines (0.05 GB) it wrote and read 306 MB of shuffle data and took 438 CPU seconds a GB. All requests were first dealt out to drop repeats (90 MB) and then again for the join, where nearly each one was listed under two minutes (212 MB).
Fix: Requests are dealt out once, by host and period, and repeats are dropped in the order that the join needs anyway. Periods are two minutes long, so only every second request is listed twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 627 -> 441 s, shuffle 3.22 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 2609 -> 1524 s, shuffle 19.43 -> 10.10 GB, spill 0.00 -> 0.00 GB, read 6.38 -> 6.38 GB, longest task 32 -> 18 s, peak JVM execution memory of a task 537 -> 202 MB; with hot keys, at 1 GB of input CPU 621 -> 395 s, shuffle 3.22 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -37,24 +37,28 @@ def error_trails(records: DataFrame, seconds: int = 60) -> DataFrame:
     the ``seconds`` before it; nulls if there was none.  Equal requests of
     one second count once.
 
-    This is a join on a range of times.  Time is cut into periods of
+    This is a join on a range of times.  Time is cut into periods of twice
     ``seconds``, and a request is listed under the one or two periods in
     which an error could follow it, so that the join has equal keys (host
     and period) and no host's requests meet in one place."""
-    requests = timed_records(records).select("host", "second", "method", "url", "response").distinct()
-    errors = requests.where("response BETWEEN 500 AND 599").select(
+    requests = timed_records(records).select("host", "second", "method", "url", "response")
+    period = lambda second: whole_periods(second, 2 * seconds)
+    errors = requests.where("response BETWEEN 500 AND 599").distinct().select(
         F.col("host").alias("of_host"),
         F.col("second").alias("at"),
         F.col("method").alias("error_method"),
         F.col("url").alias("error_url"),
         F.col("response").alias("error_response"),
-        whole_periods(F.col("second"), seconds).alias("of_period"),
+        period(F.col("second")).alias("of_period"),
     )
-    ahead = F.array(whole_periods(F.col("second") + 1, seconds), whole_periods(F.col("second") + seconds, seconds))
-    listed = requests.withColumn("period", F.explode(F.array_distinct(ahead)))
+    ahead = F.sequence(period(F.col("second") + 1), period(F.col("second") + seconds))
+    # Dealt out once, by the keys of the join; equal requests meet there too, and the first one stays.
+    listed = requests.withColumn("period", F.explode(ahead)).repartition("host", "period")
+    equal = Window.partitionBy("host", "period", "second", "method", "url", "response").orderBy("second")
+    single = listed.withColumn("copy_of", F.lag("second").over(equal)).where("copy_of IS NULL")
     before = F.col("at") - F.col("second")
     same = (F.col("of_host") == F.col("host")) & (F.col("of_period") == F.col("period"))
-    return errors.join(listed, same & before.between(1, seconds), "left").select(
+    return errors.join(single, same & before.between(1, seconds), "left").select(
         F.col("of_host").alias("host"),
         epoch_seconds_to_timestamp(F.col("at")).alias("error_time"),
         "error_method",

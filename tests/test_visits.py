@@ -73,3 +73,32 @@ def test_page_paths_shuffle_each_line_once(spark):
     records = spark.createDataFrame([("a", "1", "/p")], "host string, time string, url string")
     plan = host_activity.page_paths(records)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(host") == plan.count("Scan ")
+
+
+REQUESTS = "host string, time string, method string, url string, response int"
+
+
+def test_error_trails_match_comparing_all_requests(spark):
+    """Pauses around the limit, repeated requests, missing values, and an error before another."""
+    draw = random.Random(7)
+    times = [str(base + k) for base in (0, 10, 20, 30, 40, 85) for k in (-1, 0, 1) if base + k >= 0]
+    rows = [
+        (draw.choice(["a", "b", "", None]), draw.choice([*times, "x", None]), draw.choice(["GET", None]), draw.choice(["/p", None]), draw.choice([200, 500, 599, 600, None]))
+        for _ in range(120)
+    ]
+    rows += rows[:30]
+    seen = {(host, int(time), *rest) for host, time, *rest in rows if time is not None and time.isdigit()}
+    expected = Counter()
+    for host, at, method, url, response in seen:
+        if response in (500, 599):
+            earlier = [(at - r[1], *r[2:]) for r in seen if host is not None and r[0] == host and 1 <= at - r[1] <= 10]
+            expected.update((host, at, method, url, response, *r) for r in earlier or [(None,) * 4])
+    found = host_activity.error_trails(spark.createDataFrame(rows, REQUESTS), seconds=10)
+    second = "timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', error_time) AS error_time"
+    assert Counter(map(tuple, found.selectExpr("host", second, *found.columns[2:]).collect())) == expected
+
+
+def test_error_trails_shuffle_each_request_once(spark):
+    trails = host_activity.error_trails(spark.createDataFrame([("a", "1", "GET", "/p", 500)], REQUESTS))
+    plan = trails._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") == 3  # the other two are for the errors alone
